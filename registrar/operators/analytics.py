@@ -69,7 +69,7 @@ counts AS (
 ),
 tot AS (SELECT sum(companies) AS total FROM counts)
 SELECT category, companies,
-       CAST((200000 * companies + total) // (2 * total) AS DOUBLE) / 10 AS share_pct
+       CAST((2000 * companies + total) // (2 * total) AS DOUBLE) / 10 AS share_pct
 FROM counts, tot
 ORDER BY companies DESC, category
 LIMIT 5

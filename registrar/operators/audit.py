@@ -120,6 +120,13 @@ def reject_listing(reject_log: DataFrame, file: str) -> DataFrame:
     )
 
 
+REJECT_LISTING_SQL = """
+SELECT row_number, external_id, reason_code, reason FROM reject_log
+WHERE source_file = (SELECT min(source_file) FROM reject_log)
+ORDER BY row_number NULLS LAST, external_id NULLS LAST, reason_code NULLS LAST
+"""
+
+
 def fix_listing(fix_log: DataFrame, file: str) -> DataFrame:
     """Journaled fixes of one file by fix code and company id."""
     return (
@@ -134,6 +141,13 @@ def fix_listing(fix_log: DataFrame, file: str) -> DataFrame:
     )
 
 
+FIX_LISTING_SQL = """
+SELECT external_id, field, fix_code, old_value, new_value FROM fix_log
+WHERE source_file = (SELECT min(source_file) FROM fix_log)
+ORDER BY fix_code NULLS LAST, external_id NULLS LAST, row_number NULLS LAST, fix_index NULLS LAST
+"""
+
+
 def run_listing(load_ledger: DataFrame) -> DataFrame:
     """Every load run in id order, stopped runs included."""
     return load_ledger.select(

@@ -55,3 +55,12 @@ def companies_full(directory: DataFrame, cities: DataFrame, categories: DataFram
     )
     out = directory.join(cat, "category_id", "left").join(city, "city_id", "left")
     return out.select(*COMPANIES_FULL_COLUMNS)
+
+
+COMPANIES_FULL_SQL = """
+SELECT d.id, d.name, c.name AS category, ci.name AS city, d.address, d.rating, d.reviews_count,
+       d.site, d.phone, d.source, d.source_file, d.created_at, d.updated_at
+FROM directory d
+LEFT JOIN (SELECT id, min(name) AS name FROM category_names GROUP BY id) c ON c.id = d.category_id
+LEFT JOIN (SELECT id, min(name) AS name FROM city_names GROUP BY id) ci ON ci.id = d.city_id
+"""

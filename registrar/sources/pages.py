@@ -72,8 +72,12 @@ def parsed_pages(page_files: DataFrame) -> DataFrame:
     Files not named ``page_<digits>.json`` are left out before parsing, so a
     stray temporary file never stops a load.
     """
-    docs = page_files.filter(is_page_file(F.col("file_name"))).select(
-        F.col("file_name"), F.parse_json(F.col("body")).alias("doc")
+    # The name test also guards the parse itself: Catalyst may infer and
+    # reorder filters (for example from the explode of items), and a stray
+    # file must never reach the strict parser.
+    matching = is_page_file(F.col("file_name"))
+    docs = page_files.filter(matching).select(
+        F.col("file_name"), F.when(matching, F.parse_json(F.col("body"))).alias("doc")
     )
     return docs.select(
         "file_name",
