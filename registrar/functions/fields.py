@@ -53,6 +53,39 @@ def well_formed_id(c: Column) -> Column:
     return F.coalesce(c.rlike(rules.ID_PATTERN), F.lit(False))
 
 
+def parse_rating_columns(df, raw_col: str, prefix: str = "rating"):
+    """Add ``{prefix}``, ``{prefix}_error`` and ``{prefix}_fixes`` from a raw rating column.
+
+    Same rules as :func:`parse_rating`; the trimmed text, the comma repair and
+    the exact value are staged as columns so each is computed once.
+    """
+    raw = F.col(raw_col)
+    df = df.withColumn("__rt", trim_whitespace(raw))
+    t = F.col("__rt")
+    df = df.withColumns(
+        {
+            "__rph": raw.isNotNull() & is_placeholder(t),
+            "__rc": F.regexp_replace(t, "^([^,]*),", "$1."),
+        }
+    )
+    comma = F.col("__rc")
+    df = df.withColumn("__rp", F.when(comma.rlike(DECIMAL_TEXT), comma.try_cast(RATING_EXACT)))
+    placeholder, parsed = F.col("__rph"), F.col("__rp")
+    in_range = F.coalesce(parsed.between(0, 5), F.lit(False))
+    checked = raw.isNotNull() & ~placeholder
+    df = df.withColumns(
+        {
+            prefix: F.when(checked & in_range, F.round(parsed, 1).cast("decimal(2,1)")),
+            prefix + "_error": F.when(checked & ~in_range, F.lit(rules.BAD_RATING)),
+            prefix + "_fixes": fixes_when(
+                (placeholder & (t != ""), fix("rating", rules.PLACEHOLDER_TO_NULL, t, F.lit(None))),
+                (checked & (comma != t), fix("rating", rules.DECIMAL_COMMA_FIXED, t, comma)),
+            ),
+        }
+    )
+    return df.drop("__rt", "__rph", "__rc", "__rp")
+
+
 def parse_rating(raw: Column, field: str = "rating"):
     """Parse a raw rating into (value DECIMAL(2,1), error, fixes).
 
@@ -124,6 +157,22 @@ def _strip_key_part(c: Column) -> Column:
     return F.regexp_replace(c, "[^a-zа-я0-9]", "")
 
 
+def match_key_name(name: Column, legal_forms=rules.LEGAL_FORMS) -> Column:
+    """The name part of the match key: folded, one legal form dropped, stripped."""
+    forms = "|".join(legal_forms)
+    n = F.regexp_replace(
+        _fold_key_part(name), "^(" + forms + ")" + rules.WHITESPACE_CLASS, ""
+    )
+    return _strip_key_part(n)
+
+
+def match_key_from_name_part(name_part: Column, city: Column, address: Column) -> Column:
+    """``name|city|address`` or NULL when the name part is NULL or empty."""
+    c = _strip_key_part(_fold_key_part(F.coalesce(city, F.lit(""))))
+    a = _strip_key_part(_fold_key_part(F.coalesce(address, F.lit(""))))
+    return F.when(name_part != "", F.concat(name_part, F.lit("|"), c, F.lit("|"), a))
+
+
 def match_key(name: Column, city: Column, address: Column, legal_forms=rules.LEGAL_FORMS) -> Column:
     """The same-company key ``name|city|address`` or NULL without a usable name.
 
@@ -131,11 +180,4 @@ def match_key(name: Column, city: Column, address: Column, legal_forms=rules.LEG
     form followed by white space; then everything outside a-z, а-я and 0-9 is
     removed. A NULL city or address counts as empty.
     """
-    forms = "|".join(legal_forms)
-    n = F.regexp_replace(
-        _fold_key_part(name), "^(" + forms + ")" + rules.WHITESPACE_CLASS, ""
-    )
-    n = _strip_key_part(n)
-    c = _strip_key_part(_fold_key_part(F.coalesce(city, F.lit(""))))
-    a = _strip_key_part(_fold_key_part(F.coalesce(address, F.lit(""))))
-    return F.when(n.isNotNull() & (n != ""), F.concat_ws("|", n, c, a))
+    return match_key_from_name_part(match_key_name(name, legal_forms), city, address)

@@ -94,14 +94,13 @@ def cyrillic_count(c: Column) -> Column:
     return F.regexp_count(c, F.lit(rules.CYRILLIC_LETTERS_CLASS))
 
 
-def repair_mojibake(c: Column, markers: str = rules.MOJIBAKE_MARKERS) -> Column:
-    """Undo UTF-8 text that was decoded as CP1251, when that clearly helps.
+def mojibake_candidate(c: Column, markers: str = rules.MOJIBAKE_MARKERS) -> Column:
+    """The CP1251-to-UTF-8 reading of a value, or NULL when it cannot apply.
 
-    The value is replaced only when it holds a marker character, every
-    character exists in CP1251, those bytes are valid UTF-8, and the share of
-    Cyrillic letters among non-white-space characters strictly rises. Values
-    failing any test come back unchanged. The byte conversion sits behind the
-    character test, so text with characters outside CP1251 never reaches it.
+    Only values holding a marker character, made only of characters that
+    exist in CP1251, and whose CP1251 bytes are valid UTF-8 get a candidate.
+    The byte conversion sits behind the character test, so text with
+    characters outside CP1251 never reaches it.
     """
     cp_chars, latin = cp1251_high_table()
     in_cp1251 = "^[\\x{00}-\\x{7F}" + regex_class_escape(cp_chars) + "]*\\z"
@@ -109,35 +108,66 @@ def repair_mojibake(c: Column, markers: str = rules.MOJIBAKE_MARKERS) -> Column:
     decoded = F.try_validate_utf8(
         F.encode(F.translate(c, cp_chars, latin), "ISO-8859-1").cast("string")
     )
-    candidate = F.when(c.rlike(has_marker) & c.rlike(in_cp1251), decoded)
+    return F.when(c.rlike(has_marker) & c.rlike(in_cp1251), decoded)
+
+
+def mojibake_accepted(c: Column, candidate: Column) -> Column:
+    """The candidate when it strictly raises the share of Cyrillic letters, else the value.
+
+    The share is counted among non-white-space characters and compared
+    without division; a marker is never white space, so the original has at
+    least one such character whenever a candidate exists.
+    """
     old_cyr = cyrillic_count(c).cast("long")
     old_len = non_whitespace_length(c).cast("long")
     new_cyr = cyrillic_count(candidate).cast("long")
     new_len = non_whitespace_length(candidate).cast("long")
-    # share(new) > share(old), compared without division; a marker is never
-    # white space, so old_len is at least one whenever a candidate exists.
     rises = (new_len > 0) & (new_cyr * old_len > old_cyr * new_len)
     return F.when(candidate.isNotNull() & rises, candidate).otherwise(c)
 
 
+def repair_mojibake(c: Column, markers: str = rules.MOJIBAKE_MARKERS) -> Column:
+    """Undo UTF-8 text that was decoded as CP1251, when that clearly helps.
+
+    The value is replaced only when it holds a marker character, every
+    character exists in CP1251, those bytes are valid UTF-8, and the share of
+    Cyrillic letters among non-white-space characters strictly rises. For
+    tables, prefer :func:`clean_text_columns`, which stages the candidate so
+    it is decoded once per value.
+    """
+    return mojibake_accepted(c, mojibake_candidate(c, markers))
+
+
 def clean_text_columns(df, field: str, source: str | None = None, prefix: str = ""):
     """Add the clean_text stages of one field as named columns.
 
     Adds ``{prefix}{field}`` (the cleaned value) and ``{prefix}{field}_fixes``.
-    Encoding is repaired first, then white-space runs are collapsed and the
-    ends trimmed; an empty result becomes NULL. The stages are staged as
-    columns so later expressions reuse them instead of re-deriving them.
+    See :func:`clean_text_fields`.
     """
-    src = F.col(source or field)
-    m_col = f"__{field}_m"
-    w_col = f"__{field}_w"
-    df = df.withColumn(m_col, repair_mojibake(src))
-    df = df.withColumn(w_col, collapse_whitespace(F.col(m_col)))
-    m, w = F.col(m_col), F.col(w_col)
-    fixes = fixes_when(
-        (src.isNotNull() & (m != src), fix(field, rules.MOJIBAKE_FIXED, src, m)),
-        (src.isNotNull() & (w != m), fix(field, rules.WHITESPACE_TRIMMED, m, w)),
-    )
-    df = df.withColumn(prefix + field, F.when(w != "", w))
-    df = df.withColumn(prefix + field + "_fixes", fixes)
-    return df.drop(m_col, w_col)
+    return clean_text_fields(df, {field: source or field}, prefix)
+
+
+def clean_text_fields(df, sources: dict[str, str], prefix: str = ""):
+    """Clean several text fields at once: encoding, then white space, then empty to NULL.
+
+    ``sources`` maps each field name to its input column. Adds
+    ``{prefix}{field}`` and ``{prefix}{field}_fixes`` per field. Each stage
+    (candidate decoding, repair, white space) is one projection over all
+    fields, so intermediate values are computed once and rows are copied a
+    few times rather than once per field and stage.
+    """
+    fields = list(sources)
+    src = {f: F.col(sources[f]) for f in fields}
+    df = df.withColumns({f"__{f}_c": mojibake_candidate(src[f]) for f in fields})
+    df = df.withColumns({f"__{f}_m": mojibake_accepted(src[f], F.col(f"__{f}_c")) for f in fields})
+    df = df.withColumns({f"__{f}_w": collapse_whitespace(F.col(f"__{f}_m")) for f in fields})
+    out = {}
+    for f in fields:
+        m, w = F.col(f"__{f}_m"), F.col(f"__{f}_w")
+        out[prefix + f] = F.when(w != "", w)
+        out[prefix + f + "_fixes"] = fixes_when(
+            (src[f].isNotNull() & (m != src[f]), fix(f, rules.MOJIBAKE_FIXED, src[f], m)),
+            (src[f].isNotNull() & (w != m), fix(f, rules.WHITESPACE_TRIMMED, m, w)),
+        )
+    df = df.withColumns(out)
+    return df.drop(*[f"__{f}_{k}" for f in fields for k in ("c", "m", "w")])

@@ -15,7 +15,7 @@ from registrar import rules
 from registrar.functions import fields as fx
 from registrar.functions.text import (
     FIXES_TYPE,
-    clean_text_columns,
+    clean_text_fields,
     concat_fixes,
     fix,
     fixes_when,
@@ -61,15 +61,19 @@ def clean_records(raw: DataFrame, aliases: DataFrame) -> DataFrame:
         *[F.col(f).alias("raw_" + f) for f in RAW_FIELDS],
         *keep,
     )
-    for f in TEXT_FIELDS + ("city", "site", "phone"):
-        df = clean_text_columns(df, f, source="raw_" + f, prefix="text_")
+    df = clean_text_fields(
+        df, {f: "raw_" + f for f in TEXT_FIELDS + ("city", "site", "phone")}, prefix="text_"
+    )
 
     # City: address-like values are dropped, known spellings canonicalised.
     text_city = F.col("text_city")
     df = df.withColumn("city_is_address", F.coalesce(fx.looks_like_address(text_city), F.lit(False)))
-    df = df.withColumn(
-        "__city_key", F.when(~F.col("city_is_address"), fx.fold_city_key(text_city))
-    ).withColumn("__cat_key", fx.fold_city_key(F.col("text_category")))
+    df = df.withColumns(
+        {
+            "__city_key": F.when(~F.col("city_is_address"), fx.fold_city_key(text_city)),
+            "__cat_key": fx.fold_city_key(F.col("text_category")),
+        }
+    )
     lookup = broadcast_if_small(alias_lookup(aliases))
     df = df.join(
         lookup.withColumnRenamed("alias_key", "__city_key"), "__city_key", "left"
@@ -94,7 +98,7 @@ def clean_records(raw: DataFrame, aliases: DataFrame) -> DataFrame:
         ),
     )
 
-    rating, rating_error, rating_fixes = fx.parse_rating(F.col("raw_rating"))
+    df = fx.parse_rating_columns(df, "raw_rating", "rating")
     reviews, reviews_error = fx.parse_review_count(F.col("raw_reviews_count"))
 
     # Site: placeholders, then scheme repair, then the address test.
@@ -128,9 +132,6 @@ def clean_records(raw: DataFrame, aliases: DataFrame) -> DataFrame:
         F.coalesce(F.col("__cat_is_city"), F.lit(False)).alias("category_is_city"),
         city.alias("city"),
         city_fixes.alias("city_fixes"),
-        rating.alias("rating"),
-        rating_error.alias("rating_error"),
-        rating_fixes.alias("rating_fixes"),
         reviews.alias("reviews_count"),
         reviews_error.alias("reviews_error"),
         F.when(site_valid, cand).alias("site"),
@@ -147,8 +148,12 @@ def clean_records(raw: DataFrame, aliases: DataFrame) -> DataFrame:
         F.col("text_address").alias("address"),
         fx.phone_digits(F.col("phone")).alias("phone_norm"),
         fx.phone_warning(F.col("phone")).alias("phone_warning"),
-        fx.match_key(F.col("text_name"), F.col("city"), F.col("text_address")).alias("dedup_key"),
+        fx.match_key_name(F.col("text_name")).alias("__key_name"),
     )
+    df = df.withColumn(
+        "dedup_key",
+        fx.match_key_from_name_part(F.col("__key_name"), F.col("city"), F.col("text_address")),
+    ).drop("__key_name")
     df = df.withColumn(
         "shifted",
         F.col("category_is_city") & F.col("category").isNotNull() & F.col("city").isNull(),
@@ -163,7 +168,14 @@ def clean_records(raw: DataFrame, aliases: DataFrame) -> DataFrame:
         "site": "site_fixes",
         "phone": "phone_fixes",
     }
-    return df.withColumn("fixes", concat_fixes(*[F.col(journal[f]) for f in JOURNAL_FIELD_ORDER]))
+    fix_cols = [journal[f] for f in JOURNAL_FIELD_ORDER]
+    df = df.withColumn("fixes", concat_fixes(*[F.col(c) for c in fix_cols]))
+    return df.drop(*fix_cols)
+
+
+def fixes_for(fields: tuple[str, ...]):
+    """The fixes of some fields, in journal order (each field's fixes in the order made)."""
+    return F.filter(F.col("fixes"), lambda f: f["field"].isin(*fields))
 
 
 def _cleaned(page_files: DataFrame, feed_files: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -179,21 +191,13 @@ def clean_text(cleaned: DataFrame) -> DataFrame:
         "name",
         "category",
         "address",
-        concat_fixes(
-            F.col("text_id_fixes"),
-            F.col("text_name_fixes"),
-            F.col("text_category_fixes"),
-            F.col("text_address_fixes"),
-        ).alias("fixes"),
+        fixes_for(TEXT_FIELDS).alias("fixes"),
     )
 
 
 def repair_mojibake(cleaned: DataFrame) -> DataFrame:
     """Every repaired encoding: record, field, the original and the repaired text."""
-    cols = ["text_" + f + "_fixes" for f in ("id", "name", "category", "city", "address", "site", "phone")]
-    exploded = cleaned.select(
-        "source_file", "row_number", F.explode(F.concat(*[F.col(c) for c in cols])).alias("f")
-    )
+    exploded = cleaned.select("source_file", "row_number", F.explode("fixes").alias("f"))
     return exploded.filter(F.col("f.fix_code") == rules.MOJIBAKE_FIXED).select(
         "source_file",
         "row_number",
@@ -204,7 +208,7 @@ def repair_mojibake(cleaned: DataFrame) -> DataFrame:
 
 
 def canonicalize_cities(cleaned: DataFrame) -> DataFrame:
-    return cleaned.select("source_file", "row_number", "city", F.col("city_fixes").alias("fixes"))
+    return cleaned.select("source_file", "row_number", "city", fixes_for(("city",)).alias("fixes"))
 
 
 def null_placeholders(cleaned: DataFrame) -> DataFrame:
@@ -232,7 +236,7 @@ def clean_ratings(cleaned: DataFrame) -> DataFrame:
         "row_number",
         "rating",
         F.col("rating_error").alias("error"),
-        F.col("rating_fixes").alias("fixes"),
+        fixes_for(("rating",)).alias("fixes"),
     )
 
 
@@ -248,7 +252,7 @@ def clean_sites(cleaned: DataFrame) -> DataFrame:
         "row_number",
         "site",
         F.col("site_warning").alias("warning"),
-        F.col("site_fixes").alias("fixes"),
+        fixes_for(("site",)).alias("fixes"),
     )
 
 
@@ -259,7 +263,7 @@ def audit_phones(cleaned: DataFrame) -> DataFrame:
         "phone",
         "phone_norm",
         F.col("phone_warning").alias("warning"),
-        F.col("phone_fixes").alias("fixes"),
+        fixes_for(("phone",)).alias("fixes"),
     )
 
 

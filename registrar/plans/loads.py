@@ -63,7 +63,8 @@ def plan_page_load(
 ) -> LoadOutcome:
     """Plan a JSON page load on ``state``; upserts accepted records by id."""
     raw = read_json_pages(page_files)
-    classified = stage(classify_json(clean_records(raw, aliases)), "classified")
+    cleaned = stage(clean_records(raw, aliases), "cleaned")
+    classified = stage(classify_json(cleaned), "classified")
     accepted = classified.filter(F.col("reason_code").isNull())
     names = _accepted_names(accepted)
     cities = stage(extend_dimension(state["city_names"], names, "city"), "city_names")
@@ -122,7 +123,8 @@ def plan_feed_load(
     """Plan a CSV feed load on ``state``; replaces the feed source's companies."""
     raw = feed_records(feed_files)
     directory = state["directory"]
-    classified = stage(classify_feed(clean_records(raw, aliases), directory), "classified")
+    cleaned = stage(clean_records(raw, aliases), "cleaned")
+    classified = stage(classify_feed(cleaned, directory), "classified")
     accepted = classified.filter(F.col("reason_code").isNull())
     names = _accepted_names(accepted)
     cities = stage(extend_dimension(state["city_names"], names, "city"), "city_names")

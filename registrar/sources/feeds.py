@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from registrar import rules
 from registrar.functions.text import trim_whitespace
+from registrar.sources.tables import spread_files
 
 _QUOTED = '"(?:[^"]|"")*"'
 # One record: fields separated by commas, ended by CR LF, LF, CR or the end.
@@ -56,7 +57,7 @@ def feed_file_records(feed_files: DataFrame) -> DataFrame:
     records = F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 1)
     # The regex always ends with one empty match at the end of the body.
     records = F.slice(records, 1, F.greatest(F.size(records) - 1, F.lit(0)))
-    staged = feed_files.select("file_name", records.alias("records"))
+    staged = spread_files(feed_files).select("file_name", records.alias("records"))
     return staged.select(
         "file_name",
         F.when(F.size("records") > 0, split_fields(F.col("records")[0]))

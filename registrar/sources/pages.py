@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrar import rules
+from registrar.sources.tables import spread_files
 
 # Declared page envelope: member path -> Spark type it is read as.
 PAGE_ENVELOPE = {
@@ -76,7 +77,7 @@ def parsed_pages(page_files: DataFrame) -> DataFrame:
     # reorder filters (for example from the explode of items), and a stray
     # file must never reach the strict parser.
     matching = is_page_file(F.col("file_name"))
-    docs = page_files.filter(matching).select(
+    docs = spread_files(page_files.filter(matching)).select(
         F.col("file_name"), F.when(matching, F.parse_json(F.col("body"))).alias("doc")
     )
     return docs.select(

@@ -25,3 +25,17 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One stored table, ``<folder>/<name>.parquet``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread landing files over the cluster before they are expanded into records.
+
+    A landing table is small on disk (a few file bodies per block) but every
+    body becomes many records, so its scan alone would give one busy task.
+    Hashing by file name over an explicit partition count (twice the
+    cluster's default parallelism) keeps each file whole in one task while
+    every core gets files; an explicit count is not coalesced away by
+    adaptive execution.
+    """
+    n = max(2 * files.sparkSession.sparkContext.defaultParallelism, 1)
+    return files.repartition(n, "file_name")
