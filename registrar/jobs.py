@@ -509,3 +509,16 @@ def reload_consistency_check(spark, folder, run_ts=None, store_root=None):
         out = rows if out is None else out.unionByName(rows)
     return out
 
+
+
+# ---------------------------------------------------------------- logged searches
+
+
+def search_match_totals(spark, folder):
+    t = _tables(spark, folder)
+    return search.search_match_totals(t.full(), t["search_requests"])
+
+
+def search_request_batch(spark, folder):
+    t = _tables(spark, folder)
+    return search.search_request_batch(t.full(), t["search_requests"])

@@ -149,3 +149,187 @@ SELECT name FROM category_names
 WHERE id IN (SELECT category_id FROM directory WHERE category_id IS NOT NULL)
 ORDER BY name
 """
+
+
+# ---------------------------------------------------------------- every logged request
+
+
+def js_number(text: Column) -> Column:
+    """Text read as a number the way the search endpoint reads it.
+
+    Surrounding white space is ignored, empty text is 0, decimal or exponent
+    notation is parsed, ``Infinity`` is infinite and anything else is NaN.
+    """
+    from registrar.functions.fields import DECIMAL_TEXT
+    from registrar.functions.text import trim_whitespace
+
+    t = trim_whitespace(text)
+    return (
+        F.when(t == "", F.lit(0.0))
+        .when(t.rlike("^[+]?Infinity\\z"), F.lit(float("inf")))
+        .when(t == "-Infinity", F.lit(float("-inf")))
+        .when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+        .otherwise(F.lit(float("nan")))
+    )
+
+
+def _finite(x: Column) -> Column:
+    return ~F.isnan(x) & (F.abs(x) != float("inf"))
+
+
+def _trunc_clamp(x: Column, low, high: Column | int) -> Column:
+    """Truncate toward zero and clamp to [low, high]; non-finite gives 1."""
+    high_c = high if isinstance(high, Column) else F.lit(high)
+    clamped = F.least(F.greatest(x, F.lit(float(low))), high_c.cast("double"))
+    truncated = F.when(clamped >= 0, F.floor(clamped)).otherwise(F.ceil(clamped))
+    return F.when(_finite(x), truncated).otherwise(F.lit(1)).cast("long")
+
+
+def parse_requests(requests: DataFrame) -> DataFrame:
+    """One row per request id with its normalised filters and raw paging values.
+
+    term is the trimmed, lower-cased search ('' = no name filter); city and
+    category are NULL when empty (no filter) and kept untrimmed otherwise.
+    qkey identifies the distinct filter combination.
+    """
+    from registrar.functions.text import trim_whitespace
+
+    once = requests.dropDuplicates(["request_id"])
+    term = F.lower(F.coalesce(trim_whitespace(F.col("search")), F.lit("")))
+    city = F.when(F.col("city") != "", F.col("city"))
+    category = F.when(F.col("category") != "", F.col("category"))
+    per_page = F.when(F.col("per_page").isNull(), F.lit(float(rules.DEFAULT_PER_PAGE))).otherwise(
+        js_number(F.col("per_page"))
+    )
+    page = F.when(F.col("page").isNull(), F.lit(1.0)).otherwise(js_number(F.col("page")))
+    out = once.select(
+        "request_id",
+        term.alias("term"),
+        city.alias("q_city"),
+        category.alias("q_category"),
+        _trunc_clamp(per_page, 1, rules.MAX_PER_PAGE).alias("per_page"),
+        page.alias("page_value"),
+    )
+    return out.withColumn("qkey", F.to_json(F.struct("term", "q_city", "q_category")))
+
+
+def _grams(text: Column, k: Column) -> Column:
+    """Distinct substrings of length k of a text (none when it is shorter)."""
+    n = F.length(text) - k + 1
+    return F.array_distinct(
+        F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.substring(text, i, k))
+    )
+
+
+def query_matches(full: DataFrame, queries: DataFrame) -> DataFrame:
+    """(qkey, company) pairs for every distinct filter combination.
+
+    Without a name filter a company joins the four combinations of its city
+    and category (each present or absent). With one, candidates come from an
+    index of name substrings of the term's length (capped at three): each
+    term looks up its least frequent substring, and candidates are then
+    checked with the exact containment test. No pair is formed that a join
+    key does not justify.
+    """
+    companies = full.select(*PAGE_COLUMNS, F.lower(F.col("name")).alias("lname"))
+    q = queries.select("qkey", "term", "q_city", "q_category").distinct()
+    filters_ok = (F.col("q_city").isNull() | (F.col("city") == F.col("q_city"))) & (
+        F.col("q_category").isNull() | (F.col("category") == F.col("q_category"))
+    )
+
+    # No name filter: equi-join on the filter combination.
+    cities = F.array(F.lit(None).cast("string"))
+    combos = companies.select(
+        "*",
+        F.explode(
+            F.when(F.col("city").isNull(), cities).otherwise(F.array(F.lit(None).cast("string"), F.col("city")))
+        ).alias("c_city"),
+    ).select(
+        "*",
+        F.explode(
+            F.when(F.col("category").isNull(), cities).otherwise(
+                F.array(F.lit(None).cast("string"), F.col("category"))
+            )
+        ).alias("c_category"),
+    )
+    combos = combos.withColumn("qkey", F.to_json(F.struct(F.lit("").alias("term"), F.col("c_city").alias("q_city"), F.col("c_category").alias("q_category"))))
+    plain = combos.join(q.filter(F.col("term") == "").select("qkey"), "qkey").select("qkey", *PAGE_COLUMNS)
+
+    # Name filter: substring index on the term's gram length.
+    named = q.filter(F.col("term") != "").withColumn("k", F.least(F.length("term"), F.lit(3)))
+    index = companies.select(
+        "id", F.explode(F.array(F.lit(1), F.lit(2), F.lit(3))).alias("k"), "lname"
+    ).select("id", "k", F.explode(_grams(F.col("lname"), F.col("k"))).alias("gram"))
+    index = index.filter(F.length("gram") == F.col("k"))
+    freq = index.groupBy("k", "gram").agg(F.count(F.lit(1)).alias("n"))
+    term_grams = named.select("qkey", "k", F.explode(_grams(F.col("term"), F.col("k"))).alias("gram"))
+    rarest = term_grams.join(freq, ["k", "gram"]).groupBy("qkey", "k").agg(F.min_by("gram", "n").alias("gram"))
+    candidates = rarest.join(index, ["k", "gram"]).select("qkey", "id").distinct()
+    named_rows = (
+        candidates.join(named.select("qkey", "term", "q_city", "q_category"), "qkey")
+        .join(companies, "id")
+        .filter(F.contains(F.col("lname"), F.col("term")) & filters_ok)
+        .select("qkey", *PAGE_COLUMNS)
+    )
+    return plain.unionByName(named_rows)
+
+
+def _answered(full: DataFrame, requests: DataFrame):
+    parsed = parse_requests(requests)
+    matches = query_matches(full, parsed)
+    totals = matches.groupBy("qkey").agg(F.count(F.lit(1)).alias("total"))
+    with_totals = parsed.join(totals, "qkey", "left").withColumn(
+        "total", F.coalesce(F.col("total"), F.lit(0)).cast("long")
+    )
+    pp = F.col("per_page")
+    total_pages = F.greatest(F.lit(1), F.ceil(F.col("total") / pp)).cast("long")
+    with_totals = with_totals.withColumn("total_pages", total_pages).withColumn(
+        "page", _trunc_clamp(F.col("page_value"), 1, F.col("total_pages"))
+    )
+    return with_totals, matches
+
+
+def search_match_totals(full: DataFrame, requests: DataFrame) -> DataFrame:
+    """For every logged request: matches, and the page and page size it would get."""
+    answered, _ = _answered(full, requests)
+    return answered.select(
+        "request_id",
+        "total",
+        F.col("page").cast("int"),
+        F.col("per_page").cast("int"),
+        F.col("total_pages").cast("int"),
+    )
+
+
+def search_request_batch(full: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every logged request answered with its page of companies.
+
+    Matches are ranked within their filter combination by a distributed sort
+    (no combination is gathered into one task), and each request fetches its
+    page by joining on (combination, rank) for the positions it needs.
+    """
+    answered, matches = _answered(full, requests)
+    ranked = number_rows(
+        matches.withColumn("__desc", -F.col("reviews_count").cast("long")),
+        ["qkey", "__desc", "name", "id"],
+        1,
+        "seq",
+    ).drop("__desc")
+    firsts = ranked.groupBy("qkey").agg(F.min("seq").alias("first_seq"))
+    ranked = ranked.join(firsts, "qkey").withColumn("rank", F.col("seq") - F.col("first_seq") + 1)
+    lo = (F.col("page") - 1) * F.col("per_page") + 1
+    hi = F.least(F.col("page") * F.col("per_page"), F.col("total"))
+    wanted = answered.filter(F.col("total") > 0).select(
+        "request_id", "qkey", "total", "page", "per_page", "total_pages",
+        lo.alias("lo"), F.explode(F.sequence(lo, hi)).alias("rank"),
+    )
+    rows = wanted.join(ranked.select("qkey", "rank", *PAGE_COLUMNS), ["qkey", "rank"])
+    return rows.select(
+        "request_id",
+        (F.col("rank") - F.col("lo") + 1).cast("int").alias("position"),
+        *PAGE_COLUMNS,
+        "total",
+        F.col("page").cast("int"),
+        F.col("per_page").cast("int"),
+        F.col("total_pages").cast("int"),
+    )
