@@ -522,3 +522,39 @@ def search_match_totals(spark, folder):
 def search_request_batch(spark, folder):
     t = _tables(spark, folder)
     return search.search_request_batch(t.full(), t["search_requests"])
+
+
+# ---------------------------------------------------------------- streams
+
+
+def streaming_page_ingest(spark, folder, store_root=None):
+    """Load landed page files as a stream, one run per file; return the final directory."""
+    from registrar.streaming import ingest
+
+    t = _tables(spark, folder)
+    store = DirectoryStore(spark, store_root)
+    ingest.run_page_stream(spark, folder, store, t.state(), t["city_aliases"])
+    published = store.read()
+    return (published or t.state())["directory"]
+
+
+def streaming_feed_ingest(spark, folder, store_root=None):
+    """Load landed CSV feeds as a stream; return the final directory."""
+    from registrar.streaming import ingest
+
+    t = _tables(spark, folder)
+    store = DirectoryStore(spark, store_root)
+    ingest.run_feed_stream(spark, folder, store, t.state(), t["city_aliases"])
+    published = store.read()
+    return (published or t.state())["directory"]
+
+
+def streaming_reject_counts(spark, folder, sink=None):
+    """Running counts of rejected page records per file and reason, from a stream."""
+    from registrar.operators.joins import checkpoint_dir
+    from registrar.streaming import ingest
+    import uuid
+
+    t = _tables(spark, folder)
+    sink = sink or f"{checkpoint_dir(spark).rstrip('/')}/reject-counts-{uuid.uuid4().hex}"
+    return ingest.run_reject_count_stream(spark, folder, sink, t["city_aliases"])

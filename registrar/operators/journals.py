@@ -112,7 +112,11 @@ def fix_journal(classified: DataFrame, run_ts: datetime | Column) -> DataFrame:
     """One journal row per change made to an accepted record, in journal order."""
     accepted = classified.filter(F.col("reason_code").isNull())
     exploded = accepted.select(
-        "source_file", "row_number", "external_id", F.posexplode("fixes").alias("fix_index", "f")
+        "source_file",
+        "row_number",
+        "external_id",
+        _ts(run_ts).alias("__created"),
+        F.posexplode("fixes").alias("fix_index", "f"),
     )
     return exploded.select(
         "source_file",
@@ -123,7 +127,7 @@ def fix_journal(classified: DataFrame, run_ts: datetime | Column) -> DataFrame:
         F.col("f.fix_code").alias("fix_code"),
         F.col("f.old_value").alias("old_value"),
         F.col("f.new_value").alias("new_value"),
-        _ts(run_ts).alias("created_at"),
+        F.col("__created").alias("created_at"),
     )
 
 

@@ -44,24 +44,26 @@ def json_pre_reason() -> Column:
     )
 
 
-def _first_claims(df: DataFrame, eligible: Column, extra: list[str]) -> DataFrame:
-    """Per id, the first eligible record's position and chosen columns."""
+def _first_claims(df: DataFrame, eligible: Column, extra: list[str], scope: tuple = ()) -> DataFrame:
+    """Per id (within ``scope``), the first eligible record's position and chosen columns."""
+    inner = [c for c in POSITION if c not in scope]
     return (
         df.filter(eligible)
-        .groupBy("id")
-        .agg(F.min(F.struct(*POSITION, *extra)).alias("c"))
-        .select("id", *[F.col("c." + c).alias(c) for c in (*POSITION, *extra)])
+        .groupBy("id", *scope)
+        .agg(F.min(F.struct(*inner, *extra)).alias("c"))
+        .select("id", *scope, *[F.col("c." + c).alias(c) for c in (*inner, *extra)])
     )
 
 
-def _first_per_key(claims: DataFrame) -> DataFrame:
-    """Per non-NULL match key, the first claim's position and id."""
+def _first_per_key(claims: DataFrame, scope: tuple = ()) -> DataFrame:
+    """Per non-NULL match key (within ``scope``), the first claim's position and id."""
     return (
         claims.filter(F.col("dedup_key").isNotNull())
-        .groupBy("dedup_key")
+        .groupBy("dedup_key", *scope)
         .agg(F.min(F.struct(*POSITION, "id")).alias("k"))
         .select(
             "dedup_key",
+            *scope,
             F.col("k.source_file").alias("key_file"),
             F.col("k.row_number").alias("key_row"),
             F.col("k.id").alias("key_id"),
@@ -69,19 +71,21 @@ def _first_per_key(claims: DataFrame) -> DataFrame:
     )
 
 
-def classify_json(cleaned: DataFrame) -> DataFrame:
+def classify_json(cleaned: DataFrame, scope: tuple = ()) -> DataFrame:
     """Attach reason_code and twin_id to cleaned page records (page loader order).
 
     1 BAD_ID, 2 MISSING_NAME, 3 BAD_RATING, 4 BAD_REVIEWS_COUNT,
     5 DUPLICATE_ID_IN_SOURCE (an earlier record with the id passed 1-4; it
     keeps the claim even if rule 6 rejects it), 6 DUPLICATE_COMPANY (an
     earlier accepted record of the batch has the same non-NULL match key;
-    twin_id names it). Stored companies are not compared.
+    twin_id names it). Stored companies are not compared. With ``scope``
+    (for example ``("source_file",)``) ids and keys are only compared within
+    each scope, as when every file is loaded as its own batch.
     """
     base = cleaned.withColumn("pre_reason", json_pre_reason())
-    claims = _first_claims(base, F.col("pre_reason").isNull(), ["dedup_key"])
-    keys = _first_per_key(claims)
-    verdicts = claims.join(keys, "dedup_key", "left").select(
+    claims = _first_claims(base, F.col("pre_reason").isNull(), ["dedup_key"], scope)
+    keys = _first_per_key(claims, scope)
+    verdicts = claims.join(keys, ["dedup_key", *scope], "left").select(
         *POSITION,
         F.lit(True).alias("is_claim"),
         F.when(

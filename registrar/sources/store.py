@@ -34,6 +34,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("folder", T.StringType()),
         T.StructField("tables", T.ArrayType(T.StringType())),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -61,11 +62,15 @@ class Attempt:
             df.write.mode("errorifexists").parquet(f"{self.folder}/{name}")
             self.written.append(name)
 
-    def commit(self) -> int:
-        """Publish the attempt as the next version; the commit record is written last."""
+    def commit(self, batch_id: int | None = None) -> int:
+        """Publish the attempt as the next version; the commit record is written last.
+
+        ``batch_id`` records which stream micro-batch the version came from, so
+        a replayed micro-batch can see that it was already published.
+        """
         version = self.store.latest_version() + 1
         record = self.store.spark.createDataFrame(
-            [(version, self.folder, list(self.written), datetime.now())], COMMIT_SCHEMA
+            [(version, self.folder, list(self.written), datetime.now(), batch_id)], COMMIT_SCHEMA
         )
         name = f"{version:012d}-{uuid.uuid4().hex}"
         record.coalesce(1).write.mode("errorifexists").json(f"{self.store.root}/commits/{name}")
@@ -97,6 +102,10 @@ class DirectoryStore:
         c = self.latest_commit()
         return 0 if c is None else int(c["version"])
 
+    def has_batch(self, batch_id: int) -> bool:
+        commits = self.commits()
+        return commits is not None and not commits.filter(F.col("batch_id") == batch_id).isEmpty()
+
     def begin(self) -> Attempt:
         return Attempt(self)
 
