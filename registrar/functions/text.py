@@ -1,7 +1,10 @@
-"""Column expressions for text repair: encoding, white space and fix records.
+"""Expressions for text repair: encoding, white space and fix records.
 
-Everything here builds native Spark expressions, so the cleaning jobs stay
-inside whole-stage code generation and never call Python per row.
+Rules are written as Spark SQL expression text over column names and turned
+into columns with one ``F.expr`` each. A cleaning pass has a few hundred
+nested expressions; building them as text costs one call into the JVM per
+column instead of one per function, and the result is the same native,
+code-generated expression tree.
 """
 
 from __future__ import annotations
@@ -23,6 +26,20 @@ FIX_TYPE = T.StructType(
     ]
 )
 FIXES_TYPE = T.ArrayType(FIX_TYPE)
+FIXES_DDL = "array<struct<field:string,fix_code:string,old_value:string,new_value:string>>"
+EMPTY_FIXES = f"cast(array() as {FIXES_DDL})"
+
+
+def raw_literal(text: str) -> str:
+    """A SQL raw string literal (no escape processing), for regular expressions."""
+    if "'" in text:
+        raise ValueError("raw literals cannot hold a single quote")
+    return "r'" + text + "'"
+
+
+def literal(text: str) -> str:
+    """A SQL string literal with quotes and backslashes escaped."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def regex_class_escape(chars: str) -> str:
@@ -54,47 +71,49 @@ def cp1251_high_table() -> tuple[str, str]:
     return "".join(cp), latin
 
 
-def fix(field: str, code: str, old: Column, new: Column) -> Column:
+# ---------------------------------------------------------------- SQL text builders
+
+
+def fix_sql(field: str, code: str, old: str, new: str) -> str:
     """One fix record: which field changed, how, and its value before and after."""
-    return F.struct(
-        F.lit(field).alias("field"),
-        F.lit(code).alias("fix_code"),
-        old.cast("string").alias("old_value"),
-        new.cast("string").alias("new_value"),
+    return (
+        f"named_struct('field', {literal(field)}, 'fix_code', {literal(code)}, "
+        f"'old_value', cast({old} as string), 'new_value', cast({new} as string))"
     )
 
 
-def fixes_when(*pairs: tuple[Column, Column]) -> Column:
+def fixes_when_sql(*pairs: tuple[str, str]) -> str:
     """An array holding each fix whose condition is true, in the given order."""
     if not pairs:
-        return F.array().cast(FIXES_TYPE)
-    return F.array_compact(F.array(*[F.when(cond, value) for cond, value in pairs]))
+        return EMPTY_FIXES
+    items = ", ".join(f"CASE WHEN {cond} THEN {value} END" for cond, value in pairs)
+    return f"array_compact(array({items}))"
 
 
-def concat_fixes(*arrays: Column) -> Column:
-    return F.concat(*[F.coalesce(a, F.array().cast(FIXES_TYPE)) for a in arrays])
+def concat_fixes_sql(*arrays: str) -> str:
+    return "concat(" + ", ".join(f"coalesce({a}, {EMPTY_FIXES})" for a in arrays) + ")"
 
 
-def collapse_whitespace(c: Column) -> Column:
+def collapse_whitespace_sql(x: str) -> str:
     """Replace every run of white space by one space and trim the ends."""
-    return F.trim(F.regexp_replace(c, rules.WHITESPACE_CLASS + "+", " "))
+    return f"trim(regexp_replace({x}, {raw_literal(rules.WHITESPACE_CLASS + '+')}, ' '))"
 
 
-def trim_whitespace(c: Column) -> Column:
+def trim_whitespace_sql(x: str) -> str:
     """Trim white space (the full class, not only spaces) from both ends."""
     ws = rules.WHITESPACE_CLASS
-    return F.regexp_replace(c, "^" + ws + "+|" + ws + "+\\z", "")
+    return f"regexp_replace({x}, {raw_literal('^' + ws + '+|' + ws + '+' + chr(92) + 'z')}, '')"
 
 
-def non_whitespace_length(c: Column) -> Column:
-    return F.length(c) - F.regexp_count(c, F.lit(rules.WHITESPACE_CLASS))
+def non_whitespace_length_sql(x: str) -> str:
+    return f"(length({x}) - regexp_count({x}, {raw_literal(rules.WHITESPACE_CLASS)}))"
 
 
-def cyrillic_count(c: Column) -> Column:
-    return F.regexp_count(c, F.lit(rules.CYRILLIC_LETTERS_CLASS))
+def cyrillic_count_sql(x: str) -> str:
+    return f"regexp_count({x}, {raw_literal(rules.CYRILLIC_LETTERS_CLASS)})"
 
 
-def mojibake_candidate(c: Column, markers: str = rules.MOJIBAKE_MARKERS) -> Column:
+def mojibake_candidate_sql(x: str, markers: str = rules.MOJIBAKE_MARKERS) -> str:
     """The CP1251-to-UTF-8 reading of a value, or NULL when it cannot apply.
 
     Only values holding a marker character, made only of characters that
@@ -105,46 +124,64 @@ def mojibake_candidate(c: Column, markers: str = rules.MOJIBAKE_MARKERS) -> Colu
     cp_chars, latin = cp1251_high_table()
     in_cp1251 = "^[\\x{00}-\\x{7F}" + regex_class_escape(cp_chars) + "]*\\z"
     has_marker = "[" + regex_class_escape(markers) + "]"
-    decoded = F.try_validate_utf8(
-        F.encode(F.translate(c, cp_chars, latin), "ISO-8859-1").cast("string")
+    decoded = (
+        f"try_validate_utf8(cast(encode(translate({x}, {raw_literal(cp_chars)}, "
+        f"{raw_literal(latin)}), 'ISO-8859-1') as string))"
+    )
+    return (
+        f"CASE WHEN {x} RLIKE {raw_literal(has_marker)} AND {x} RLIKE {raw_literal(in_cp1251)} "
+        f"THEN {decoded} END"
     )
-    return F.when(c.rlike(has_marker) & c.rlike(in_cp1251), decoded)
 
 
-def mojibake_accepted(c: Column, candidate: Column) -> Column:
+def mojibake_accepted_sql(x: str, candidate: str) -> str:
     """The candidate when it strictly raises the share of Cyrillic letters, else the value.
 
     The share is counted among non-white-space characters and compared
     without division; a marker is never white space, so the original has at
     least one such character whenever a candidate exists.
     """
-    old_cyr = cyrillic_count(c).cast("long")
-    old_len = non_whitespace_length(c).cast("long")
-    new_cyr = cyrillic_count(candidate).cast("long")
-    new_len = non_whitespace_length(candidate).cast("long")
-    rises = (new_len > 0) & (new_cyr * old_len > old_cyr * new_len)
-    return F.when(candidate.isNotNull() & rises, candidate).otherwise(c)
+    old_cyr = f"cast({cyrillic_count_sql(x)} as bigint)"
+    old_len = f"cast({non_whitespace_length_sql(x)} as bigint)"
+    new_cyr = f"cast({cyrillic_count_sql(candidate)} as bigint)"
+    new_len = f"cast({non_whitespace_length_sql(candidate)} as bigint)"
+    rises = f"({new_len} > 0 AND {new_cyr} * {old_len} > {old_cyr} * {new_len})"
+    return f"CASE WHEN {candidate} IS NOT NULL AND {rises} THEN {candidate} ELSE {x} END"
+
 
+# ---------------------------------------------------------------- column forms
 
-def repair_mojibake(c: Column, markers: str = rules.MOJIBAKE_MARKERS) -> Column:
-    """Undo UTF-8 text that was decoded as CP1251, when that clearly helps.
+
+def fix(field: str, code: str, old: Column, new: Column) -> Column:
+    """One fix record as a column (for fixes built outside the cleaning pass)."""
+    return F.struct(
+        F.lit(field).alias("field"),
+        F.lit(code).alias("fix_code"),
+        old.cast("string").alias("old_value"),
+        new.cast("string").alias("new_value"),
+    )
+
+
+def trim_whitespace(c: Column) -> Column:
+    """Trim white space (the full class, not only spaces) from both ends."""
+    ws = rules.WHITESPACE_CLASS
+    return F.regexp_replace(c, "^" + ws + "+|" + ws + "+\\z", "")
+
+
+def repair_mojibake(column: str, markers: str = rules.MOJIBAKE_MARKERS) -> Column:
+    """Undo UTF-8 text that was decoded as CP1251 in one column, when that clearly helps.
 
     The value is replaced only when it holds a marker character, every
     character exists in CP1251, those bytes are valid UTF-8, and the share of
     Cyrillic letters among non-white-space characters strictly rises. For
-    tables, prefer :func:`clean_text_columns`, which stages the candidate so
-    it is decoded once per value.
+    tables, prefer :func:`clean_text_fields`, which decodes each value once.
     """
-    return mojibake_accepted(c, mojibake_candidate(c, markers))
-
+    return F.expr(mojibake_accepted_sql(column, mojibake_candidate_sql(column, markers)))
 
-def clean_text_columns(df, field: str, source: str | None = None, prefix: str = ""):
-    """Add the clean_text stages of one field as named columns.
 
-    Adds ``{prefix}{field}`` (the cleaned value) and ``{prefix}{field}_fixes``.
-    See :func:`clean_text_fields`.
-    """
-    return clean_text_fields(df, {field: source or field}, prefix)
+def with_sql(df, exprs: dict[str, str]):
+    """Add or replace columns given as SQL expression text, in one projection."""
+    return df.withColumns({name: F.expr(sql) for name, sql in exprs.items()})
 
 
 def clean_text_fields(df, sources: dict[str, str], prefix: str = ""):
@@ -153,21 +190,27 @@ def clean_text_fields(df, sources: dict[str, str], prefix: str = ""):
     ``sources`` maps each field name to its input column. Adds
     ``{prefix}{field}`` and ``{prefix}{field}_fixes`` per field. Each stage
     (candidate decoding, repair, white space) is one projection over all
-    fields, so intermediate values are computed once and rows are copied a
-    few times rather than once per field and stage.
+    fields, so intermediate values are computed once. A NULL input stays NULL
+    with no fix; an input that was already '' becomes NULL with no fix.
     """
     fields = list(sources)
-    src = {f: F.col(sources[f]) for f in fields}
-    df = df.withColumns({f"__{f}_c": mojibake_candidate(src[f]) for f in fields})
-    df = df.withColumns({f"__{f}_m": mojibake_accepted(src[f], F.col(f"__{f}_c")) for f in fields})
-    df = df.withColumns({f"__{f}_w": collapse_whitespace(F.col(f"__{f}_m")) for f in fields})
+    df = with_sql(df, {f"__{f}_c": mojibake_candidate_sql(f"`{sources[f]}`") for f in fields})
+    df = with_sql(
+        df, {f"__{f}_m": mojibake_accepted_sql(f"`{sources[f]}`", f"__{f}_c") for f in fields}
+    )
+    df = with_sql(df, {f"__{f}_w": collapse_whitespace_sql(f"__{f}_m") for f in fields})
     out = {}
     for f in fields:
-        m, w = F.col(f"__{f}_m"), F.col(f"__{f}_w")
-        out[prefix + f] = F.when(w != "", w)
-        out[prefix + f + "_fixes"] = fixes_when(
-            (src[f].isNotNull() & (m != src[f]), fix(f, rules.MOJIBAKE_FIXED, src[f], m)),
-            (src[f].isNotNull() & (w != m), fix(f, rules.WHITESPACE_TRIMMED, m, w)),
+        src, m, w = f"`{sources[f]}`", f"__{f}_m", f"__{f}_w"
+        out[prefix + f] = f"CASE WHEN {w} != '' THEN {w} END"
+        out[prefix + f + "_fixes"] = fixes_when_sql(
+            (f"{src} IS NOT NULL AND {m} != {src}", fix_sql(f, rules.MOJIBAKE_FIXED, src, m)),
+            (f"{src} IS NOT NULL AND {w} != {m}", fix_sql(f, rules.WHITESPACE_TRIMMED, m, w)),
         )
-    df = df.withColumns(out)
+    df = with_sql(df, out)
     return df.drop(*[f"__{f}_{k}" for f in fields for k in ("c", "m", "w")])
+
+
+def clean_text_columns(df, field: str, source: str | None = None, prefix: str = ""):
+    """Add the clean_text stages of one field; see :func:`clean_text_fields`."""
+    return clean_text_fields(df, {field: source or field}, prefix)

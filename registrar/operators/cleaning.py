@@ -16,10 +16,12 @@ from registrar.functions import fields as fx
 from registrar.functions.text import (
     FIXES_TYPE,
     clean_text_fields,
-    concat_fixes,
-    fix,
-    fixes_when,
+    concat_fixes_sql,
+    fix_sql,
+    fixes_when_sql,
+    literal,
     trim_whitespace,
+    with_sql,
 )
 from registrar.operators.joins import broadcast_if_small
 from registrar.sources import feeds, pages
@@ -28,6 +30,17 @@ RAW_FIELDS = rules.FEED_COLUMNS
 TEXT_FIELDS = ("id", "name", "category", "address")
 # Order of fields in the fix journal.
 JOURNAL_FIELD_ORDER = ("id", "name", "city", "category", "address", "rating", "site", "phone")
+# The fix array each field's fixes are collected in while cleaning.
+JOURNAL_FIXES = {
+    "id": "text_id_fixes",
+    "name": "text_name_fixes",
+    "city": "city_fixes",
+    "category": "text_category_fixes",
+    "address": "text_address_fixes",
+    "rating": "rating_fixes",
+    "site": "site_fixes",
+    "phone": "phone_fixes",
+}
 
 
 def all_raw_records(page_files: DataFrame, feed_files: DataFrame) -> DataFrame:
@@ -49,9 +62,10 @@ def clean_records(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     optionally reviews_is_number and all_blank. Output keeps those (raw
     fields renamed ``raw_<field>``) and adds cleaned id, name, category,
     address, city, rating, reviews_count, site, phone, phone_norm, dedup_key,
-    per-field fix arrays, rating_error, reviews_error, site_warning,
-    phone_warning, shifted (category holds a known city while city is empty),
-    and ``fixes``: every fix in journal field order.
+    rating_error, reviews_error, site_warning, phone_warning, shifted
+    (category holds a known city while city is empty), and ``fixes``: every
+    fix in journal field order. Each stage is one projection written as SQL
+    text; the only other operators are two broadcast lookups of the alias table.
     """
     keep = [c for c in ("reviews_is_number", "all_blank") if c in raw.columns]
     df = raw.select(
@@ -66,13 +80,13 @@ def clean_records(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
     # City: address-like values are dropped, known spellings canonicalised.
-    text_city = F.col("text_city")
-    df = df.withColumn("city_is_address", F.coalesce(fx.looks_like_address(text_city), F.lit(False)))
-    df = df.withColumns(
+    df = with_sql(df, {"city_is_address": fx.looks_like_address_sql("text_city")})
+    df = with_sql(
+        df,
         {
-            "__city_key": F.when(~F.col("city_is_address"), fx.fold_city_key(text_city)),
-            "__cat_key": fx.fold_city_key(F.col("text_category")),
-        }
+            "__city_key": f"CASE WHEN NOT city_is_address THEN {fx.fold_city_key_sql('text_city')} END",
+            "__cat_key": fx.fold_city_key_sql("text_category"),
+        },
     )
     lookup = broadcast_if_small(alias_lookup(aliases))
     df = df.join(
@@ -82,95 +96,87 @@ def clean_records(raw: DataFrame, aliases: DataFrame) -> DataFrame:
         "__cat_key",
         "left",
     )
-    canonical = F.col("canonical")
-    city = (
-        F.when(text_city.isNull() | F.col("city_is_address"), F.lit(None))
-        .when(canonical.isNotNull(), canonical)
-        .otherwise(text_city)
-    )
-    city_fixes = concat_fixes(
-        F.col("text_city_fixes"),
-        fixes_when(
-            (
-                ~F.col("city_is_address") & canonical.isNotNull() & (canonical != text_city),
-                fix("city", rules.CITY_CANONICALIZED, text_city, canonical),
-            )
-        ),
-    )
-
     df = fx.parse_rating_columns(df, "raw_rating", "rating")
-    reviews, reviews_error = fx.parse_review_count(F.col("raw_reviews_count"))
-
-    # Site: placeholders, then scheme repair, then the address test.
-    text_site = F.col("text_site")
-    site_placeholder = text_site.isNotNull() & fx.is_placeholder(text_site)
-    df = df.withColumn("site_candidate", F.when(~site_placeholder, fx.scheme_repaired(text_site)))
-    cand = F.col("site_candidate")
-    site_valid = F.coalesce(fx.is_site(cand), F.lit(False))
-    site_fixes = concat_fixes(
-        F.col("text_site_fixes"),
-        fixes_when(
-            (site_placeholder, fix("site", rules.PLACEHOLDER_TO_NULL, text_site, F.lit(None))),
-            (cand.isNotNull() & (cand != text_site), fix("site", rules.SITE_SCHEME_FIXED, text_site, cand)),
-            (cand.isNotNull() & ~site_valid, fix("site", rules.PLACEHOLDER_TO_NULL, cand, F.lit(None))),
-        ),
-    )
-
-    # Phone: kept as written unless it is a placeholder.
-    text_phone = F.col("text_phone")
-    phone_placeholder = text_phone.isNotNull() & fx.is_placeholder(text_phone)
-    phone = F.when(~phone_placeholder, text_phone)
-    phone_fixes = concat_fixes(
-        F.col("text_phone_fixes"),
-        fixes_when(
-            (phone_placeholder, fix("phone", rules.PLACEHOLDER_TO_NULL, text_phone, F.lit(None)))
-        ),
+    reviews, reviews_error = fx.review_count_sql("raw_reviews_count")
+    df = with_sql(
+        df,
+        {
+            "site_placeholder": f"(text_site IS NOT NULL AND {fx.is_placeholder_sql('text_site')})",
+            "phone_placeholder": f"(text_phone IS NOT NULL AND {fx.is_placeholder_sql('text_phone')})",
+        },
     )
-
-    df = df.select(
-        *[c for c in df.columns if not c.startswith("__") and c not in ("canonical",)],
-        F.coalesce(F.col("__cat_is_city"), F.lit(False)).alias("category_is_city"),
-        city.alias("city"),
-        city_fixes.alias("city_fixes"),
-        reviews.alias("reviews_count"),
-        reviews_error.alias("reviews_error"),
-        F.when(site_valid, cand).alias("site"),
-        F.when(cand.isNotNull() & ~site_valid, F.lit(rules.INVALID_SITE)).alias("site_warning"),
-        site_fixes.alias("site_fixes"),
-        phone.alias("phone"),
-        phone_fixes.alias("phone_fixes"),
+    df = with_sql(
+        df, {"site_candidate": f"CASE WHEN NOT site_placeholder THEN {fx.scheme_repaired_sql('text_site')} END"}
     )
-    df = df.select(
-        "*",
-        F.col("text_id").alias("id"),
-        F.col("text_name").alias("name"),
-        F.col("text_category").alias("category"),
-        F.col("text_address").alias("address"),
-        fx.phone_digits(F.col("phone")).alias("phone_norm"),
-        fx.phone_warning(F.col("phone")).alias("phone_warning"),
-        fx.match_key_name(F.col("text_name")).alias("__key_name"),
+    df = with_sql(df, {"__site_valid": fx.is_site_sql("site_candidate")})
+    null = "NULL"
+    df = with_sql(
+        df,
+        {
+            "category_is_city": "coalesce(__cat_is_city, false)",
+            "city": (
+                "CASE WHEN text_city IS NULL OR city_is_address THEN NULL "
+                "WHEN canonical IS NOT NULL THEN canonical ELSE text_city END"
+            ),
+            "city_fixes": concat_fixes_sql(
+                "text_city_fixes",
+                fixes_when_sql(
+                    (
+                        "NOT city_is_address AND canonical IS NOT NULL AND canonical != text_city",
+                        fix_sql("city", rules.CITY_CANONICALIZED, "text_city", "canonical"),
+                    )
+                ),
+            ),
+            "reviews_count": reviews,
+            "reviews_error": reviews_error,
+            "site": "CASE WHEN __site_valid THEN site_candidate END",
+            "site_warning": (
+                f"CASE WHEN site_candidate IS NOT NULL AND NOT __site_valid "
+                f"THEN {literal(rules.INVALID_SITE)} END"
+            ),
+            "site_fixes": concat_fixes_sql(
+                "text_site_fixes",
+                fixes_when_sql(
+                    ("site_placeholder", fix_sql("site", rules.PLACEHOLDER_TO_NULL, "text_site", null)),
+                    (
+                        "site_candidate IS NOT NULL AND site_candidate != text_site",
+                        fix_sql("site", rules.SITE_SCHEME_FIXED, "text_site", "site_candidate"),
+                    ),
+                    (
+                        "site_candidate IS NOT NULL AND NOT __site_valid",
+                        fix_sql("site", rules.PLACEHOLDER_TO_NULL, "site_candidate", null),
+                    ),
+                ),
+            ),
+            "phone": "CASE WHEN NOT phone_placeholder THEN text_phone END",
+            "phone_fixes": concat_fixes_sql(
+                "text_phone_fixes",
+                fixes_when_sql(
+                    ("phone_placeholder", fix_sql("phone", rules.PLACEHOLDER_TO_NULL, "text_phone", null))
+                ),
+            ),
+            "id": "text_id",
+            "name": "text_name",
+            "category": "text_category",
+            "address": "text_address",
+            "__key_name": fx.match_key_name_sql("text_name"),
+        },
     )
-    df = df.withColumn(
-        "dedup_key",
-        fx.match_key_from_name_part(F.col("__key_name"), F.col("city"), F.col("text_address")),
-    ).drop("__key_name")
-    df = df.withColumn(
-        "shifted",
-        F.col("category_is_city") & F.col("category").isNotNull() & F.col("city").isNull(),
+    fix_cols = [JOURNAL_FIXES[f] for f in JOURNAL_FIELD_ORDER]
+    df = with_sql(
+        df,
+        {
+            "phone_norm": fx.phone_digits_sql("phone"),
+            "phone_warning": fx.phone_warning_sql("phone"),
+            "dedup_key": fx.match_key_from_name_part_sql("__key_name", "city", "text_address"),
+            "shifted": "(category_is_city AND category IS NOT NULL AND city IS NULL)",
+            "fixes": concat_fixes_sql(*fix_cols),
+        },
     )
-    journal = {
-        "id": "text_id_fixes",
-        "name": "text_name_fixes",
-        "city": "city_fixes",
-        "category": "text_category_fixes",
-        "address": "text_address_fixes",
-        "rating": "rating_fixes",
-        "site": "site_fixes",
-        "phone": "phone_fixes",
-    }
-    fix_cols = [journal[f] for f in JOURNAL_FIELD_ORDER]
-    df = df.withColumn("fixes", concat_fixes(*[F.col(c) for c in fix_cols]))
-    return df.drop(*fix_cols)
+    drop = [c for c in df.columns if c.startswith("__")] + [
+        "canonical", "site_placeholder", "phone_placeholder", *fix_cols,
+    ]
+    return df.drop(*drop)
 
 
 def fixes_for(fields: tuple[str, ...]):
