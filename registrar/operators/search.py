@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrar import rules
+from registrar.operators.joins import broadcast_if_small
 from registrar.operators.numbering import number_rows
 
 # The white-space class of the cleaning rules, for trimming search terms.
@@ -213,64 +214,105 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return out.withColumn("qkey", F.to_json(F.struct("term", "q_city", "q_category")))
 
 
-def _grams(text: Column, k: Column) -> Column:
-    """Distinct substrings of length k of a text (none when it is shorter)."""
-    n = F.length(text) - k + 1
-    return F.array_distinct(
-        F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.substring(text, i, k))
-    )
+def _grams_sql(text: str, k: int) -> str:
+    """Distinct overlapping substrings of length k, found by one regular expression."""
+    return f"array_distinct(regexp_extract_all({text}, r'(?s)(?=(.{{{k}}}))', 1))"
 
 
 def query_matches(full: DataFrame, queries: DataFrame) -> DataFrame:
-    """(qkey, company) pairs for every distinct filter combination.
+    """(qkey, company page columns) for every distinct filter combination and match.
 
     Without a name filter a company joins the four combinations of its city
     and category (each present or absent). With one, candidates come from an
-    index of name substrings of the term's length (capped at three): each
-    term looks up its least frequent substring, and candidates are then
-    checked with the exact containment test. No pair is formed that a join
-    key does not justify.
+    index of name substrings of the term's length (capped at three), keeping
+    only substrings some term contains: each term looks up its least
+    frequent substring, and candidates are then checked with the exact
+    containment test. No pair is formed that a join key does not justify.
     """
     companies = full.select(*PAGE_COLUMNS, F.lower(F.col("name")).alias("lname"))
     q = queries.select("qkey", "term", "q_city", "q_category").distinct()
     filters_ok = (F.col("q_city").isNull() | (F.col("city") == F.col("q_city"))) & (
         F.col("q_category").isNull() | (F.col("category") == F.col("q_category"))
     )
+    out_cols = ["qkey", *PAGE_COLUMNS]
 
     # No name filter: equi-join on the filter combination.
-    cities = F.array(F.lit(None).cast("string"))
-    combos = companies.select(
-        "*",
+    none = F.array(F.lit(None).cast("string"))
+    with_city = companies.select(
+        *PAGE_COLUMNS,
         F.explode(
-            F.when(F.col("city").isNull(), cities).otherwise(F.array(F.lit(None).cast("string"), F.col("city")))
-        ).alias("c_city"),
-    ).select(
-        "*",
+            F.when(F.col("city").isNull(), none).otherwise(F.array(F.lit(None).cast("string"), F.col("city")))
+        ).alias("q_city"),
+    )
+    combos = with_city.select(
+        *PAGE_COLUMNS, "q_city",
         F.explode(
-            F.when(F.col("category").isNull(), cities).otherwise(
+            F.when(F.col("category").isNull(), none).otherwise(
                 F.array(F.lit(None).cast("string"), F.col("category"))
             )
-        ).alias("c_category"),
+        ).alias("q_category"),
+    ).withColumn("qkey", F.to_json(F.struct(F.lit("").alias("term"), "q_city", "q_category")))
+    plain = combos.join(q.filter(F.col("term") == "").select("qkey"), "qkey").select(*out_cols)
+
+    # Name filter: an index of name substrings of the term's length, keyed by
+    # the filter combination too, over a narrow projection; page columns are
+    # joined back only for verified matches.
+    narrow = companies.select("id", "name", "city", "category", "lname").distinct()
+    named = q.filter(F.col("term") != "").select(
+        "qkey", "term", "q_city", "q_category",
+        F.least(F.length("term"), F.lit(3)).alias("k"),
+        F.to_json(F.struct("q_city", "q_category")).alias("fkey"),
     )
-    combos = combos.withColumn("qkey", F.to_json(F.struct(F.lit("").alias("term"), F.col("c_city").alias("q_city"), F.col("c_category").alias("q_category"))))
-    plain = combos.join(q.filter(F.col("term") == "").select("qkey"), "qkey").select("qkey", *PAGE_COLUMNS)
-
-    # Name filter: substring index on the term's gram length.
-    named = q.filter(F.col("term") != "").withColumn("k", F.least(F.length("term"), F.lit(3)))
-    index = companies.select(
-        "id", F.explode(F.array(F.lit(1), F.lit(2), F.lit(3))).alias("k"), "lname"
-    ).select("id", "k", F.explode(_grams(F.col("lname"), F.col("k"))).alias("gram"))
-    index = index.filter(F.length("gram") == F.col("k"))
-    freq = index.groupBy("k", "gram").agg(F.count(F.lit(1)).alias("n"))
-    term_grams = named.select("qkey", "k", F.explode(_grams(F.col("term"), F.col("k"))).alias("gram"))
-    rarest = term_grams.join(freq, ["k", "gram"]).groupBy("qkey", "k").agg(F.min_by("gram", "n").alias("gram"))
-    candidates = rarest.join(index, ["k", "gram"]).select("qkey", "id").distinct()
-    named_rows = (
+    filter_combos = narrow.select(
+        "id", "lname",
+        F.explode(F.when(F.col("city").isNull(), none).otherwise(F.array(F.lit(None).cast("string"), F.col("city")))).alias("q_city"),
+        "category",
+    ).select(
+        "id", "lname", "q_city",
+        F.explode(
+            F.when(F.col("category").isNull(), none).otherwise(F.array(F.lit(None).cast("string"), F.col("category")))
+        ).alias("q_category"),
+    ).select("id", "lname", F.to_json(F.struct("q_city", "q_category")).alias("fkey"))
+    term_grams = None
+    index = None
+    for k in (1, 2, 3):
+        tg = named.filter(F.col("k") == k).select(
+            "qkey", "fkey", F.lit(k).alias("k"), F.explode(F.expr(_grams_sql("term", k))).alias("gram")
+        )
+        ix = filter_combos.select(
+            "id", "lname", "fkey", F.lit(k).alias("k"),
+            F.explode(F.expr(_grams_sql("lname", k))).alias("gram"),
+        )
+        term_grams = tg if term_grams is None else term_grams.unionByName(tg)
+        index = ix if index is None else index.unionByName(ix)
+    keys = ["k", "gram", "fkey"]
+    needed = broadcast_if_small(term_grams.select(*keys).distinct())
+    index = index.join(needed, keys, "left_semi")
+    freq = index.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    rarest = term_grams.join(freq, keys).groupBy("qkey", "k", "fkey").agg(
+        F.min_by("gram", "n").alias("gram")
+    )
+    candidates = rarest.join(index, keys).select("qkey", "id", "lname")
+    verified = (
         candidates.join(named.select("qkey", "term", "q_city", "q_category"), "qkey")
-        .join(companies, "id")
-        .filter(F.contains(F.col("lname"), F.col("term")) & filters_ok)
-        .select("qkey", *PAGE_COLUMNS)
+        .filter(F.contains(F.col("lname"), F.col("term")))
+        .join(narrow.drop("lname"), "id")
+        .filter(filters_ok)
+        .select(
+            "qkey",
+            F.col("id").alias("m_id"),
+            F.col("name").alias("m_name"),
+            F.col("city").alias("m_city"),
+            F.col("category").alias("m_category"),
+        )
+    )
+    same = (
+        (F.col("id") == F.col("m_id"))
+        & (F.col("name") == F.col("m_name"))
+        & F.col("city").eqNullSafe(F.col("m_city"))
+        & F.col("category").eqNullSafe(F.col("m_category"))
     )
+    named_rows = verified.join(companies.drop("lname"), same).select("qkey", *PAGE_COLUMNS)
     return plain.unionByName(named_rows)
 
 
