@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrar import rules
-from registrar.operators.lists import ordered_join
+from registrar.operators.lists import ordered_joins
 
 
 def _floor_div(x: Column, y: Column) -> Column:
@@ -185,9 +185,10 @@ def _shared(directory: DataFrame, key: Column, key_name: str) -> DataFrame:
         F.col("companies") > 1
     )
     shared_rows = rows.join(counts.select(key_name), key_name, "left_semi")
-    ids = ordered_join(shared_rows, [key_name], "id", "id", ", ", "ids")
-    members = ordered_join(shared_rows, [key_name], "id", "member", "; ", "members")
-    out = counts.join(ids, key_name).join(members, key_name)
+    lists = ordered_joins(
+        shared_rows, [key_name], "id", [("id", ", ", "ids"), ("member", "; ", "members")]
+    )
+    out = counts.join(lists, key_name)
     return out.select(key_name, F.col("companies").cast("long"), "ids", "members").orderBy(
         F.col("companies").desc(), F.col(key_name)
     )

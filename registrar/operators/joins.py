@@ -42,3 +42,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
         conf = tempfile.mkdtemp(prefix="registrar-checkpoint-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
+
+
+def left_join_nullable(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on a key that may be NULL on the left, without a NULL hot spot.
+
+    Rows whose key is NULL can never match, but a shuffled join would still
+    send all of them to one partition. They bypass the join and get NULL
+    right-hand columns instead.
+    """
+    has_key = F.col(key).isNotNull()
+    joined = left.filter(has_key).join(right, key, "left")
+    missing = [
+        F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key
+    ]
+    bypass = left.filter(~has_key).select("*", *missing)
+    return joined.unionByName(bypass)

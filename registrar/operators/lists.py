@@ -15,37 +15,64 @@ from pyspark.sql import functions as F
 PREFIX_LENGTH = 9
 
 
-def ordered_join(
+def _field(name: str):
+    return lambda x: x[name]
+
+
+def ordered_joins(
     df: DataFrame,
     group_cols: list[str],
     key_col: str,
-    text_col: str,
-    sep: str,
-    out_col: str,
+    lists: list[tuple[str, str, str]],
     distinct: bool = False,
     prefix_length: int = PREFIX_LENGTH,
 ) -> DataFrame:
-    """Per group, ``text_col`` values joined by ``sep`` in ``key_col`` order.
+    """Per group, several delimited lists in ``key_col`` order, built in one pass.
 
-    Ties on the key are ordered by the text. With ``distinct`` each (key, text)
-    appears once. Keys compare in binary order; a fixed-length prefix of a
-    key orders buckets exactly as the keys themselves.
+    ``lists`` holds (text column, separator, output column). Items sharing a
+    key are ordered by their texts. With ``distinct`` each (key, texts) row
+    appears once. Keys compare in binary order; a fixed-length prefix of a key
+    orders buckets exactly as the keys themselves.
     """
-    items = df.select(*group_cols, F.col(key_col).alias("__k"), F.col(text_col).alias("__t"))
+    texts = [t for t, _, _ in lists]
+    items = df.select(
+        *group_cols,
+        F.col(key_col).alias("__k"),
+        *[F.col(t).alias(f"__t{i}") for i, t in enumerate(texts)],
+    )
     if distinct:
         items = items.distinct()
     items = items.withColumn("__b", F.substring("__k", 1, prefix_length))
-    pieces = items.groupBy(*group_cols, "__b").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("__k", "__t"))), lambda x: x["__t"]),
-            sep,
-        ).alias("__piece")
+    entry = F.struct("__k", *[f"__t{i}" for i in range(len(texts))])
+    pieces = items.groupBy(*group_cols, "__b").agg(F.array_sort(F.collect_list(entry)).alias("__s"))
+    pieces = pieces.select(
+        *group_cols,
+        "__b",
+        *[
+            F.array_join(F.transform("__s", _field(f"__t{i}")), sep).alias(f"__p{i}")
+            for i, (_, sep, _) in enumerate(lists)
+        ],
     )
-    return pieces.groupBy(*group_cols).agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("__b", "__piece"))), lambda x: x["__piece"]
-            ),
-            sep,
-        ).alias(out_col)
+    bucket = F.struct("__b", *[f"__p{i}" for i in range(len(lists))])
+    grouped = pieces.groupBy(*group_cols).agg(F.array_sort(F.collect_list(bucket)).alias("__g"))
+    return grouped.select(
+        *group_cols,
+        *[
+            F.array_join(F.transform("__g", _field(f"__p{i}")), sep).alias(out)
+            for i, (_, sep, out) in enumerate(lists)
+        ],
     )
+
+
+def ordered_join(
+    df: DataFrame,
+    group_cols: list[str],
+    key_col: str,
+    text_col: str,
+    sep: str,
+    out_col: str,
+    distinct: bool = False,
+    prefix_length: int = PREFIX_LENGTH,
+) -> DataFrame:
+    """Per group, ``text_col`` values joined by ``sep`` in ``key_col`` order."""
+    return ordered_joins(df, group_cols, key_col, [(text_col, sep, out_col)], distinct, prefix_length)

@@ -14,8 +14,21 @@ from pyspark.sql import functions as F
 from registrar.operators.joins import checkpoint_dir
 
 
+# Largest row count numbered by one window in one task; beyond it the rows
+# are numbered by the distributed sort below.
+SMALL_LIMIT = 100_000
+
+
 def number_rows(df: DataFrame, order_cols: list[str], start: int = 1, name: str = "seq") -> DataFrame:
-    """Add ``name`` = start, start+1, ... following ``order_cols`` (a total order)."""
+    """Add ``name`` = start, start+1, ... following ``order_cols`` (a total order).
+
+    A frame counted to hold at most ``SMALL_LIMIT`` rows is numbered by one
+    window; larger frames by a range-partitioned sort with per-partition
+    offsets.
+    """
+    if df.limit(SMALL_LIMIT + 1).count() <= SMALL_LIMIT:
+        order = Window.orderBy(*order_cols)
+        return df.withColumn(name, F.row_number().over(order) + F.lit(start - 1))
     checkpoint_dir(df.sparkSession)
     ordered = (
         df.repartitionByRange(*order_cols)

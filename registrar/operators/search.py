@@ -351,9 +351,11 @@ def search_request_batch(full: DataFrame, requests: DataFrame) -> DataFrame:
     page by joining on (combination, rank) for the positions it needs.
     """
     answered, matches = _answered(full, requests)
+    # Ties beyond (reviews, name, id) only occur for repeated stored rows; the
+    # remaining columns make the order total so a rank always names one row.
     ranked = number_rows(
         matches.withColumn("__desc", -F.col("reviews_count").cast("long")),
-        ["qkey", "__desc", "name", "id"],
+        ["qkey", "__desc", "name", "id", "category", "city", "address", "rating", "site", "phone"],
         1,
         "seq",
     ).drop("__desc")

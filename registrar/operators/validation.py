@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from registrar import rules
 from registrar.functions.fields import well_formed_id
-from registrar.operators.joins import checkpoint_dir
+from registrar.operators.joins import checkpoint_dir, left_join_nullable
 
 POSITION = ("source_file", "row_number")
 
@@ -85,7 +85,11 @@ def classify_json(cleaned: DataFrame, scope: tuple = ()) -> DataFrame:
     base = cleaned.withColumn("pre_reason", json_pre_reason())
     claims = _first_claims(base, F.col("pre_reason").isNull(), ["dedup_key"], scope)
     keys = _first_per_key(claims, scope)
-    verdicts = claims.join(keys, ["dedup_key", *scope], "left").select(
+    verdicts = (
+        claims.join(keys, ["dedup_key", *scope], "left")
+        if scope
+        else left_join_nullable(claims, keys, "dedup_key")
+    ).select(
         *POSITION,
         F.lit(True).alias("is_claim"),
         F.when(
@@ -156,14 +160,14 @@ def classify_feed(cleaned: DataFrame, directory: DataFrame) -> DataFrame:
     )
     claims = _first_claims(staged, F.col("pre_reason").isNull(), ["dedup_key", "record_reason"])
     claims = claims.join(base_ids.select("id", F.lit(True).alias("in_base")), "id", "left")
-    claims = claims.join(base_keys, "dedup_key", "left")
+    claims = left_join_nullable(claims, base_keys, "dedup_key")
     open_claims = claims.filter(
         F.col("record_reason").isNull()
         & F.col("in_base").isNull()
         & F.col("base_twin_id").isNull()
     )
     keys = _first_per_key(open_claims)
-    claims = claims.join(keys, "dedup_key", "left")
+    claims = left_join_nullable(claims, keys, "dedup_key")
     first_of_key = (F.col("key_file") == F.col("source_file")) & (
         F.col("key_row") == F.col("row_number")
     )
@@ -263,3 +267,33 @@ def check_constraints(directory: DataFrame, cities: DataFrame, categories: DataF
     return directory_rows.unionByName(dim_checks(cities, "city_names")).unionByName(
         dim_checks(categories, "category_names")
     )
+
+
+CHECK_CONSTRAINTS_SQL = r"""
+WITH d AS (SELECT *, coalesce(id, 'NULL') AS ref FROM directory),
+v AS (
+  SELECT ref, 'BAD_ID' AS chk FROM d WHERE id IS NULL OR NOT regexp_full_match(id, 'c_[0-9]{10}')
+  UNION ALL SELECT ref, 'BLANK_NAME' FROM d
+    WHERE name IS NULL OR regexp_replace(name, '[\t\n\x{0B}\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]', '', 'g') = ''
+  UNION ALL SELECT ref, 'BAD_RATING' FROM d WHERE rating IS NOT NULL AND (rating < 0 OR rating > 5)
+  UNION ALL SELECT ref, 'BAD_REVIEWS' FROM d WHERE reviews_count IS NULL OR reviews_count < 0
+  UNION ALL SELECT ref, 'NULL_SOURCE' FROM d WHERE source IS NULL
+  UNION ALL SELECT ref, 'NULL_TIME' FROM d WHERE created_at IS NULL OR updated_at IS NULL
+  UNION ALL SELECT ref, 'DUPLICATE_ID' FROM d GROUP BY ref HAVING count(*) > 1
+  UNION ALL SELECT ref, 'BAD_CITY' FROM d
+    WHERE city_id IS NOT NULL AND city_id NOT IN (SELECT id FROM city_names WHERE id IS NOT NULL)
+  UNION ALL SELECT ref, 'BAD_CATEGORY' FROM d
+    WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT id FROM category_names WHERE id IS NOT NULL)
+),
+dims AS (
+  SELECT 'city_names' AS t, * FROM city_names UNION ALL SELECT 'category_names', * FROM category_names
+),
+w AS (
+  SELECT t, 'DUPLICATE_ID' AS chk, CAST(id AS VARCHAR) AS ref FROM dims GROUP BY t, id HAVING count(*) > 1
+  UNION ALL SELECT t, 'DUPLICATE_NAME', name FROM dims WHERE name IS NOT NULL GROUP BY t, name HAVING count(*) > 1
+  UNION ALL SELECT DISTINCT t, 'NULL_NAME', coalesce(CAST(id AS VARCHAR), 'NULL') FROM dims WHERE name IS NULL
+)
+SELECT DISTINCT 'directory' AS table_name, chk AS "check", ref AS row_ref FROM v
+UNION ALL
+SELECT t, chk, ref FROM w
+"""

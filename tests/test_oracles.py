@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from registrar import jobs
-from registrar.operators import analytics, audit, dimensions, search
+from registrar.operators import analytics, audit, dimensions, search, validation
 from tests.oracle import assert_same
 
 CASES = [
@@ -28,6 +28,7 @@ CASES = [
     (jobs.search_companies, search.SEARCH_COMPANIES_SQL),
     (jobs.city_facets, search.CITY_FACETS_SQL),
     (jobs.category_facets, search.CATEGORY_FACETS_SQL),
+    (jobs.check_constraints, validation.CHECK_CONSTRAINTS_SQL),
 ]
 
 
