@@ -8,7 +8,7 @@ store under the session's checkpoint folder unless given another root.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -492,7 +492,7 @@ def reload_consistency_check(spark, folder, run_ts=None, store_root=None):
     store = DirectoryStore(spark, store_root)
     first_ts = run_ts or t.default_run_ts()
     first = _full_load(t, store, t.state(), first_ts)
-    second = _full_load(t, store, loads.initial_state(first), first_ts.replace(year=first_ts.year + 1))
+    second = _full_load(t, store, loads.initial_state(first), first_ts + timedelta(days=1))
     out = None
     for name in COMPARED_TABLES:
         a = first[name].drop("created_at", "updated_at")
