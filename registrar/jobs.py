@@ -25,6 +25,7 @@ from registrar.operators import (
     search,
     validation,
 )
+from registrar.operators.joins import attach_row
 from registrar.plans import loads
 from registrar.sources import feeds, pages
 from registrar.sources.store import STATE_TABLES, DirectoryStore
@@ -454,7 +455,7 @@ def full_directory_load(spark, folder, run_ts=None, store_root=None):
     before = t["load_ledger"].agg(F.max("id").alias("m"))
     published = _full_load(t, store, t.state(), run_ts or t.default_run_ts())
     ledger = published["load_ledger"]
-    return ledger.crossJoin(before).filter(F.col("id") > F.coalesce(F.col("m"), F.lit(0))).drop("m").orderBy("id")
+    return attach_row(ledger, before).filter(F.col("id") > F.coalesce(F.col("m"), F.lit(0))).drop("m").orderBy("id")
 
 
 def restart_interrupted_load(spark, folder, run_ts=None, end_ts=None, store_root=None):

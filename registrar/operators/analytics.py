@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrar import rules
+from registrar.operators.joins import attach_row
 from registrar.operators.lists import ordered_joins
 
 
@@ -49,7 +50,7 @@ def top_categories(full: DataFrame, n: int = 5) -> DataFrame:
         F.count(F.lit(1)).alias("companies")
     )
     total = counts.agg(F.sum("companies").alias("total"))
-    ranked = counts.crossJoin(total).select(
+    ranked = attach_row(counts, total).select(
         "category",
         F.col("companies").cast("long"),
         round_ratio(F.col("companies") * 100, F.col("total"), 1).alias("share_pct"),
@@ -232,7 +233,7 @@ def directory_totals(directory: DataFrame, cities: DataFrame, categories: DataFr
     )
     c = cities.agg(F.count(F.lit(1)).alias("cities"))
     k = categories.agg(F.count(F.lit(1)).alias("categories"))
-    out = d.crossJoin(c).crossJoin(k)
+    out = attach_row(attach_row(d, c), k)
     return out.select(*[F.col(x).cast("long") for x in ("companies", "from_json", "from_csv", "cities", "categories")])
 
 

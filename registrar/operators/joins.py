@@ -58,3 +58,12 @@ def left_join_nullable(left: DataFrame, right: DataFrame, key: str) -> DataFrame
     ]
     bypass = left.filter(~has_key).select("*", *missing)
     return joined.unionByName(bypass)
+
+
+def attach_row(df: DataFrame, single_row: DataFrame) -> DataFrame:
+    """Attach the one row of a global aggregate (an ``agg`` without grouping) to every row.
+
+    The right side holds exactly one row by construction, so this adds
+    columns without multiplying rows; it is broadcast to avoid a shuffle.
+    """
+    return df.crossJoin(F.broadcast(single_row))

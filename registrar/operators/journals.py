@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrar import rules
-from registrar.operators.joins import broadcast_if_small
+from registrar.operators.joins import attach_row, broadcast_if_small
 
 REJECT_COLUMNS = (
     "source_file", "row_number", "external_id", "reason_code", "reason", "twin_id", "raw",
@@ -209,7 +209,7 @@ def ledger_row(
     and rows_rejected (plus whatever ``notes`` refers to).
     """
     next_id = ledger.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).cast("long").alias("id"))
-    return next_id.crossJoin(counts).select(
+    return attach_row(next_id, counts).select(
         "id",
         F.lit(source).alias("source"),
         _ts(run_ts).alias("started_at"),

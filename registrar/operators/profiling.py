@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from registrar import rules
 from registrar.functions.fields import HOUSE_NUMBER, well_formed_id
+from registrar.operators.joins import attach_row
 from registrar.operators.validation import feed_base
 
 COMPARED_FIELDS = ("name", "category", "city", "address", "rating", "reviews_count", "site", "phone")
@@ -104,8 +105,8 @@ def feed_id_ranges(cleaned_feed: DataFrame, feed_files: DataFrame, directory: Da
     out = (
         files.join(per_file, "source_file", "left")
         .join(per_file_distinct, "source_file", "left")
-        .crossJoin(base_range)
     )
+    out = attach_row(out, base_range)
     return out.select(
         "source_file",
         "min_id",

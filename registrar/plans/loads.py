@@ -27,6 +27,7 @@ from registrar.operators.journals import (
     quarantine_rows,
     replace_journals,
 )
+from registrar.operators.joins import attach_row
 from registrar.operators.matching import flag_contact_collisions
 from registrar.operators.merge import directory_rows, replace_source, upsert_companies
 from registrar.operators.validation import classify_feed, classify_json
@@ -77,17 +78,19 @@ def plan_page_load(
     reject_log = replace_journals(state["reject_log"], quarantine_rows(classified, run_ts), loaded)
     fix_log = replace_journals(state["fix_log"], fix_journal(classified, run_ts), loaded)
     counts = (
-        classified.agg(
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(F.col("reason_code").isNotNull()).alias("rows_rejected"),
+        attach_row(
+            attach_row(
+                classified.agg(
+                    F.count(F.lit(1)).alias("rows_read"),
+                    F.count_if(F.col("reason_code").isNotNull()).alias("rows_rejected"),
+                ),
+                merged.agg(
+                    F.count_if(F.col("action") == "inserted").alias("rows_inserted"),
+                    F.count_if(F.col("action") == "updated").alias("rows_updated"),
+                ),
+            ),
+            reconcile_declared_total(page_files).select("declared_total", "declared_in"),
         )
-        .crossJoin(
-            merged.agg(
-                F.count_if(F.col("action") == "inserted").alias("rows_inserted"),
-                F.count_if(F.col("action") == "updated").alias("rows_updated"),
-            )
-        )
-        .crossJoin(reconcile_declared_total(page_files).select("declared_total", "declared_in"))
     )
     notes = F.when(
         F.col("declared_total").isNotNull(),
@@ -136,13 +139,16 @@ def plan_feed_load(
     loaded = feed_files.select(F.col("file_name").alias("source_file"))
     reject_log = replace_journals(state["reject_log"], quarantine_rows(classified, run_ts), loaded)
     fix_log = replace_journals(state["fix_log"], fix_journal(classified, run_ts), loaded)
-    counts = classified.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("reason_code").isNull()).alias("rows_inserted"),
-        F.lit(0).alias("rows_updated"),
-        F.count_if(F.col("reason_code").isNotNull()).alias("rows_rejected"),
-        F.count_if(F.col("reason_code") == rules.ALREADY_IN_DB).alias("id_matches"),
-    ).crossJoin(headers.agg(F.count_if(~F.col("ok")).alias("bad_headers")))
+    counts = attach_row(
+        classified.agg(
+            F.count(F.lit(1)).alias("rows_read"),
+            F.count_if(F.col("reason_code").isNull()).alias("rows_inserted"),
+            F.lit(0).alias("rows_updated"),
+            F.count_if(F.col("reason_code").isNotNull()).alias("rows_rejected"),
+            F.count_if(F.col("reason_code") == rules.ALREADY_IN_DB).alias("id_matches"),
+        ),
+        headers.agg(F.count_if(~F.col("ok")).alias("bad_headers")),
+    )
     notes = F.concat(
         F.col("id_matches").cast("string"),
         F.lit(" ids already stored; "),
