@@ -151,4 +151,7 @@ def plan_page_arrivals(
         "fix_log": replace_journals(state["fix_log"], fix_journal(classified, F.col("arrived_at")), loaded),
         "load_ledger": append_run_ledger(state["load_ledger"], ledger_rows),
     }
-    return LoadOutcome(tables, ledger_rows, classified, directory)
+    batch_ids = per_id.select("id")
+    return LoadOutcome(
+        tables, ledger_rows, classified, directory, lambda d: d.join(batch_ids, "id", "left_semi")
+    )

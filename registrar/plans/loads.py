@@ -30,7 +30,7 @@ from registrar.operators.journals import (
 from registrar.operators.joins import attach_row
 from registrar.operators.matching import flag_contact_collisions
 from registrar.operators.merge import directory_rows, replace_source, upsert_companies
-from registrar.operators.validation import classify_feed, classify_json
+from registrar.operators.validation import check_constraints, classify_feed, classify_json
 from registrar.sources.feeds import check_feed_columns, feed_records
 from registrar.sources.pages import is_page_file, read_json_pages, reconcile_declared_total
 from registrar.sources.store import STATE_TABLES, DirectoryStore
@@ -46,6 +46,7 @@ class LoadOutcome:
     ledger_row: DataFrame
     classified: DataFrame
     merged: DataFrame
+    written: Callable[[DataFrame], DataFrame]
 
 
 def _accepted_names(accepted: DataFrame) -> DataFrame:
@@ -112,7 +113,10 @@ def plan_page_load(
         "fix_log": fix_log,
         "load_ledger": append_run_ledger(state["load_ledger"], row),
     }
-    return LoadOutcome(tables, row, classified, merged)
+    batch_ids = accepted.select("id")
+    return LoadOutcome(
+        tables, row, classified, merged, lambda d: d.join(batch_ids, "id", "left_semi")
+    )
 
 
 def plan_feed_load(
@@ -166,7 +170,9 @@ def plan_feed_load(
         "load_warnings": warnings,
         "feed_headers": headers,
     }
-    return LoadOutcome(tables, row, classified, merged)
+    return LoadOutcome(
+        tables, row, classified, merged, lambda d: d.filter(F.col("source") == rules.SOURCE_FEED)
+    )
 
 
 def initial_state(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -197,10 +203,36 @@ def run_load(
     ordered = {k: v for k, v in outcome.tables.items() if k != "load_ledger"}
     ordered["load_ledger"] = outcome.tables["load_ledger"]
     attempt.write(ordered)
+    published = attempt.read(("directory", "city_names", "category_names"))
+    guard_constraints(state, published, outcome.written(published["directory"]))
     version = attempt.commit()
     return version, store.read()
 
 
+class ConstraintViolation(RuntimeError):
+    """A load would publish rows that break the declared table rules."""
+
+
+def guard_constraints(
+    before: dict[str, DataFrame], after: dict[str, DataFrame], written: DataFrame
+) -> None:
+    """Refuse to publish when the rows a load writes break a declared table rule.
+
+    ``written`` holds the directory rows this load inserts or overwrites;
+    they are checked against the new dimensions, and the new dimensions
+    against the old ones. Violations already present in untouched stored rows
+    are reported by the constraint audit but do not block later loads. Any
+    violation a load would add stops it before its commit, so nothing of it
+    becomes visible.
+    """
+    new = check_constraints(written, after["city_names"], after["category_names"])
+    old_dims = check_constraints(written.limit(0), before["city_names"], before["category_names"])
+    added = new.exceptAll(old_dims).limit(20).collect()
+    if added:
+        found = ", ".join(f"{r.table_name}.{r.check}={r.row_ref}" for r in added)
+        raise ConstraintViolation(f"the load would add constraint violations: {found}")
+
+
 def last_ledger_row(tables: dict[str, DataFrame]) -> DataFrame:
     """The newest ledger row of a published version."""
     ledger = tables["load_ledger"]

@@ -57,6 +57,10 @@ class Attempt:
         df.write.mode("errorifexists").parquet(path)
         return self.store.spark.read.parquet(path)
 
+    def read(self, names) -> dict[str, DataFrame]:
+        """Tables this attempt has written, read back as they would be published."""
+        return {n: self.store.spark.read.parquet(f"{self.folder}/{n}") for n in names}
+
     def write(self, tables: dict[str, DataFrame]) -> None:
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{self.folder}/{name}")

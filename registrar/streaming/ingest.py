@@ -19,7 +19,7 @@ from registrar.operators.cleaning import clean_records
 from registrar.operators.joins import checkpoint_dir
 from registrar.operators.validation import classify_json
 from registrar.plans.arrivals import arrivals, plan_page_arrivals
-from registrar.plans.loads import plan_feed_load
+from registrar.plans.loads import guard_constraints, plan_feed_load
 from registrar.sources.pages import is_page_file, page_items, parsed_pages
 from registrar.sources.store import DirectoryStore
 
@@ -82,6 +82,8 @@ def run_page_stream(
             attempt = store.begin()
             outcome = plan_page_arrivals(state, good, aliases, attempt.stage)
             attempt.write(outcome.tables)
+            published = attempt.read(("directory", "city_names", "category_names"))
+            guard_constraints(state, published, outcome.written(published["directory"]))
             attempt.commit(batch_id)
         if bad is not None:
             raise StreamStopped(f"page file {bad} cannot be parsed; the stream stops here")
@@ -118,6 +120,8 @@ def run_feed_stream(
         ordered = {k: v for k, v in outcome.tables.items() if k != "load_ledger"}
         ordered["load_ledger"] = outcome.tables["load_ledger"]
         attempt.write(ordered)
+        published = attempt.read(("directory", "city_names", "category_names"))
+        guard_constraints(state, published, outcome.written(published["directory"]))
         attempt.commit(batch_id)
 
     query = (

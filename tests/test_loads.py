@@ -6,6 +6,7 @@ import json
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from registrar import jobs
@@ -145,3 +146,12 @@ def test_arrival_order_equals_one_load_per_file(spark):
     d = {r.id: r for r in bulk.tables["directory"].collect()}
     assert d["c_0000000002"].name == "Бета Поздняя"
     assert d["c_0000000001"].source == "review_csv"
+
+
+def test_guard_blocks_added_violations(spark):
+    state = small_state(spark)
+    good = state["directory"]
+    loads.guard_constraints(state, state, good.limit(0))
+    bad = good.withColumn("rating", F.lit(7).cast("decimal(2,1)")).withColumn("city_id", F.lit(99).cast("long"))
+    with pytest.raises(loads.ConstraintViolation):
+        loads.guard_constraints(state, state, bad)
