@@ -184,10 +184,6 @@ def fixes_for(fields: tuple[str, ...]):
     return F.filter(F.col("fixes"), lambda f: f["field"].isin(*fields))
 
 
-def _cleaned(page_files: DataFrame, feed_files: DataFrame, aliases: DataFrame) -> DataFrame:
-    return clean_records(all_raw_records(page_files, feed_files), aliases)
-
-
 def clean_text(cleaned: DataFrame) -> DataFrame:
     """Cleaned id, name, category and address with their fixes in that order."""
     return cleaned.select(
