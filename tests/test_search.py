@@ -8,6 +8,7 @@ import re
 from registrar import jobs
 from registrar.operators import search
 
+# Search terms below are made up for the tests; the logged requests come from the stored tables.
 WS = re.compile(
     "^[\\t\\n\\x0b\\f\\r \\u00a0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000\\ufeff]+|"
     "[\\t\\n\\x0b\\f\\r \\u00a0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000\\ufeff]+$"

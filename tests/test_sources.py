@@ -9,6 +9,7 @@ import pytest
 
 from registrar.sources import feeds, pages
 
+# File names, bodies and companies in this module are made up for the tests.
 T0 = datetime(2025, 1, 1)
 
 

@@ -11,6 +11,7 @@ from registrar.operators.matching import flag_contact_collisions
 from registrar.operators.validation import classify_feed, classify_json
 from tests.helpers import aliases, raw_records
 
+# Companies and stored rows in this module are made up for the tests.
 GOOD = dict(name="ООО «Альфа»", city="Москва", address="ул. Мира, д. 1", rating="4.5", reviews_count="3")
 
 
