@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,24 +12,28 @@ from pyspark.sql import functions as F
 from registrar.llm.storage import stage
 
 
-def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Groups of rows with equal keys, from batches sorted by these keys."""
-    held: list[pa.RecordBatch] = []
-    current = None
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], keys: list[str]
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables that hold whole groups of rows with equal keys, and the groups' bounds in them.
+
+    The batches come sorted by the keys, which are numbers without nulls. One
+    batch and the group that it ends with are in memory at a time.
+    """
+    held = None
     for batch in batches:
-        columns = [batch.column(batch.schema.get_field_index(k)).to_pylist() for k in keys]
-        start = 0
-        for row, key in enumerate(zip(*columns, strict=True)):
-            if key != current:
-                if row > start:
-                    held.append(batch.slice(start, row - start))
-                if held:
-                    yield pa.Table.from_batches(held)
-                held, start, current = [], row, key
-        if len(batch) > start:
-            held.append(batch.slice(start))
-    if held:
-        yield pa.Table.from_batches(held)
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([held, table]) if held is not None else table
+        if len(table) == 0:
+            continue
+        columns = [table.column(k).to_numpy() for k in keys]
+        changed = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+        bounds = np.concatenate([[0], np.flatnonzero(changed) + 1])
+        if len(bounds) > 1:
+            yield table.slice(0, bounds[-1]), bounds
+        held = table.slice(bounds[-1])
+    if held is not None:
+        yield held, np.array([0, len(held)])
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:

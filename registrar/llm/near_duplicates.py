@@ -4,18 +4,24 @@
    is cut into buckets; a register keeps the smallest hash of its bucket as a
    leading-zero count and ten mantissa bits.
 2. Documents with equal sets form a class, and only one of them goes on.
-3. Four neighbouring registers make a band. Documents that share a band go
-   into one cluster, which is only a superset of the true groups. With 40
-   bands, a pair of similarity 0.8 shares none with a chance of about 1e-9.
-4. Inside a cluster, pairs whose estimated similarity (corrected for chance
-   collisions of registers) comes near the threshold are compared on their
-   full sets, unless they are connected already. A large cluster is cut into
-   blocks, and each pair of blocks is compared in a task of its own.
+3. Four neighbouring registers make a band; documents that share a band are
+   compared by their sketches. Small sets have fewer bands, about one for
+   four shingles: more than the shingles in which two similar sets differ, so
+   one band at least is equal. From 160 shingles on there are 40 bands, and a
+   pair of similarity 0.8 shares none with a chance of about 1e-9.
+4. Links between sketches whose estimated similarity (corrected for chance
+   collisions of registers) comes near the threshold make clusters. Inside a
+   cluster documents are compared on their full sets, unless they are
+   connected already.
+
+Large bands and clusters are cut into blocks, and each pair of blocks is
+compared in a task of its own, so memory stays bounded.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,26 +29,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrar.llm.groups import connected_components, sorted_groups
+from registrar.llm.groups import connected_components, whole_groups
 from registrar.llm.storage import stage
 from registrar.llm.words import mix, shingle_set, word_hashes
 
 BANDS, ROWS = 40, 4
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
-# Documents of a cluster that one side of a comparison task holds at most, on average.
+GROWTH = 1.25
+# The class of all sets of over about 160 shingles, which get all bands.
+LAST_CLASS = int(math.log(REGISTERS, GROWTH)) + 1
+# Documents of a band or cluster that one side of a comparison task holds at most, on average.
 BLOCK = 1024
+KEYS = ["team", "one", "other"]
 # How far an estimate may lie under the threshold and still be checked: over five
 # standard deviations of an estimate from this many registers.
 MARGIN = 0.2
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
+def sketch(shingles: np.ndarray, size: int = REGISTERS) -> np.ndarray:
     """HyperMinHash registers of a sorted hash set; 0 marks an empty bucket."""
-    registers = np.zeros(REGISTERS, dtype=np.uint16)
-    scaled = (shingles >> np.uint64(8)) * np.uint64(REGISTERS)
+    registers = np.zeros(size, dtype=np.uint16)
+    scaled = (shingles >> np.uint64(8)) * np.uint64(size)
     bucket = scaled >> np.uint64(56)
-    first = np.flatnonzero(np.diff(bucket, prepend=np.uint64(REGISTERS)))
+    first = np.flatnonzero(np.diff(bucket, prepend=np.uint64(size)))
     smallest = scaled[first] & np.uint64((1 << 56) - 1)
     mantissa, exponent = np.frexp(np.maximum(smallest, np.uint64(1)).astype(np.float64))
     zeros = 57 - exponent
@@ -51,6 +61,26 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return registers
 
 
+def band_keys(shingles: np.ndarray, registers: np.ndarray) -> np.ndarray:
+    """Keys of a set's non-empty bands.
+
+    Size classes grow by a quarter, the most by which the sizes of two
+    similar sets differ; a set also gets the bands of the next class. Unequal
+    sets of under four shingles are never similar and get none.
+    """
+    if len(shingles) < 4:
+        return np.zeros(0, dtype=np.int64)
+    own = min(int(math.log(len(shingles), GROWTH) + 1e-9), LAST_CLASS)
+    keys = []
+    for size_class in range(own, min(own + 1, LAST_CLASS) + 1):
+        if size_class < LAST_CLASS:
+            registers = sketch(shingles, ROWS * math.ceil(GROWTH ** (size_class + 1) / ROWS))
+        band = registers.view(np.uint64)
+        used = np.flatnonzero(band)
+        keys.append(mix(band[used] + mix(used.astype(np.uint64) + np.uint64(1000 * size_class + 1))))
+    return np.concatenate(keys).view(np.int64)
+
+
 def estimate(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     """Estimated Jaccard similarities of one sketch with many, less chance collisions.
 
@@ -65,27 +95,29 @@ def estimate(one: np.ndarray, many: np.ndarray) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys, bands = [], [], []
+        sizes, keys, sketches, bands = [], [], [], []
         for _, hashes, bounds in word_hashes(batch.column(1)):
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                 shingles = shingle_set(hashes[a:b], words)
                 sizes.append(len(shingles))
                 if len(shingles) == 0:
                     keys.append(None)
+                    sketches.append(None)
                     bands.append(None)
                     continue
                 keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                band = sketch(shingles).view(np.uint64)
-                used = np.flatnonzero(band)
-                bands.append(mix(band[used] + mix(used.astype(np.uint64) + np.uint64(1))).view(np.int64))
+                registers = sketch(shingles)
+                sketches.append(registers.tobytes())
+                bands.append(band_keys(shingles, registers))
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
                 pa.array(sizes, pa.int64()),
                 pa.array(keys, pa.binary()),
+                pa.array(sketches, pa.binary()),
                 pa.array(bands, pa.list_(pa.int64())),
             ],
-            names=["id", "n_shingles", "set_key", "bands"],
+            names=["id", "n_shingles", "set_key", "sketch", "bands"],
         )
 
 
@@ -98,8 +130,8 @@ def _with_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
             ]
             part = batch.slice(row, len(sets))
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(part.schema.get_field_index(c)) for c in ("cluster", "blocks", "id")), pa.array(sets, pa.binary())],
-                names=["cluster", "blocks", "id", "shingles"],
+                [*(part.column(part.schema.get_field_index(c)) for c in ("team", "blocks", "id")), pa.array(sets, pa.binary())],
+                names=["team", "blocks", "id", "shingles"],
             )
 
 
@@ -111,20 +143,38 @@ def _same(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def link_members(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect just the documents which all true links connect."""
-    n, links = len(ids), []
-    if n == 2:
-        return [(ids[0], ids[1])] if _same(sets[0], sets[1], percent) else []
-    label = np.arange(n)
+def _near(label: np.ndarray, sizes: np.ndarray, i: int, percent: int) -> np.ndarray:
+    """Later members of a size near the i-th one's, not yet connected with it."""
+    later = sizes[i + 1 :]
+    near = (label[i + 1 :] != label[i]) & (
+        100 * np.minimum(later, sizes[i]) >= percent * np.maximum(later, sizes[i])
+    )
+    return np.flatnonzero(near) + i + 1
+
+
+def link_sketches(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all members whose sketches come near the threshold."""
+    label, links = np.arange(len(sizes)), []
+    for i in range(len(sizes) - 1):
+        near = _near(label, sizes, i, percent)
+        if len(near):
+            near = near[estimate(sketches[i], sketches[near]) >= percent / 100 - MARGIN]
+            for j in near:
+                if label[j] != label[i]:
+                    label[label == label[j]] = label[i]
+                    links.append((i, int(j)))
+    return links
+
+
+def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links of similar sets that connect just the members which all such links connect."""
+    if len(sets) == 2:
+        return [(0, 1)] if _same(sets[0], sets[1], percent) else []
+    label, links = np.arange(len(sets)), []
     sizes = np.array([len(s) for s in sets])
     sketches = np.stack([sketch(s) for s in sets])
-    for i in range(n - 1):
-        near = np.flatnonzero(
-            (label[i + 1 :] != label[i])
-            & (100 * np.minimum(sizes[i + 1 :], sizes[i]) >= percent * np.maximum(sizes[i + 1 :], sizes[i]))
-        )
-        near += i + 1
+    for i in range(len(sets) - 1):
+        near = _near(label, sizes, i, percent)
         if len(near) == 0:
             continue
         likely = estimate(sketches[i], sketches[near])
@@ -132,19 +182,50 @@ def link_members(ids: list[int], sets: list[np.ndarray], percent: int) -> list[t
         for j in near[order[likely[order] >= percent / 100 - MARGIN]]:
             if label[j] != label[i] and _same(sets[i], sets[j], percent):
                 label[label == label[j]] = label[i]
-                links.append((ids[i], ids[int(j)]))
+                links.append((i, int(j)))
     return links
 
 
+def _pairs(ids: np.ndarray, links: list[tuple[int, int]]) -> pa.RecordBatch:
+    at = np.array(links, dtype=np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([pa.array(ids[at[:, k]]) for k in (0, 1)], names=["a", "b"])
+
+
+def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Candidate links of each band, by sketches."""
+    for table, bounds in whole_groups(batches, KEYS):
+        ids, sizes = table.column("id").to_numpy(), table.column("n_shingles").to_numpy()
+        sketches = b"".join(table.column("sketch").to_pylist())
+        sketches = np.frombuffer(sketches, dtype=np.uint16).reshape(-1, REGISTERS)
+        links = []
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            if b - a > 1:
+                found = link_sketches(sizes[a:b], sketches[a:b], percent)
+                links += [(a + i, a + j) for i, j in found]
+        yield _pairs(ids, links)
+
+
 def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    links: list[tuple[int, int]] = []
-    for group in sorted_groups(batches, ["cluster", "one", "other"]):
-        sets = [np.frombuffer(s, dtype=np.uint64) for s in group.column("shingles").to_pylist()]
-        if len(sets) > 1:
-            links += link_members(group.column("id").to_pylist(), sets, percent)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"]
+    """Links of each cluster, by full sets."""
+    for table, bounds in whole_groups(batches, KEYS):
+        ids, links = table.column("id").to_numpy(), []
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            if b - a > 1:
+                sets = table.column("shingles").slice(a, b - a).to_pylist()
+                found = link_sets([np.frombuffer(s, dtype=np.uint64) for s in sets], percent)
+                links += [(a + i, a + j) for i, j in found]
+        yield _pairs(ids, links)
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Deal rows of ``team, blocks, id, ...`` to one task for each pair of a team's blocks."""
+    rows = (
+        rows.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("peer", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"one": F.least("own", "peer"), "other": F.greatest("own", "peer")})
+        .drop("own", "peer", "blocks")
     )
+    return rows.repartition(*KEYS).sortWithinPartitions(*KEYS, "id")
 
 
 def near_duplicates(
@@ -172,52 +253,37 @@ def near_duplicates(
     described = stage(
         texts.mapInArrow(
             lambda batches: _describe(batches, words),
-            "id long, n_shingles long, set_key binary, bands array<long>",
+            "id long, n_shingles long, set_key binary, sketch binary, bands array<long>",
         ),
         "sketches",
     )
     classes = (
         described.filter("set_key is not null and id is not null")
         .groupBy("set_key")
-        .agg(F.min(F.struct("id", "bands")).alias("first"), F.count("*").alias("copies"))
-        .select("set_key", "copies", "first.id", "first.bands")
+        .agg(
+            F.min(F.struct("id", "n_shingles", "sketch", "bands")).alias("first"),
+            F.count("*").alias("copies"),
+        )
+        .select("set_key", "copies", "first.*")
     )
     classes = stage(classes, "classes")
-    entries = classes.select("id", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n"))
-    near = entries.join(shared.filter("n > 1").select("band", "hub"), "band").filter("id <> hub")
-    clusters = stage(connected_components(near, "id", "hub"), "clusters")
-    sizes = clusters.groupBy("component").agg(
-        F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks")
-    )
-    members = clusters.join(sizes, "component").select(
-        F.col("node").alias("id"), F.col("component").alias("cluster"), "blocks"
+    blocks = F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks")
+    entries = classes.select("id", F.explode("bands").alias("team"))
+    shared = entries.groupBy("team").agg(blocks, F.count("*").alias("n")).filter("n > 1").drop("n")
+    banded = entries.join(shared, "team").join(classes.select("id", "n_shingles", "sketch"), "id")
+    near = _in_blocks(banded).mapInArrow(lambda rows: _compare(rows, percent), "a long, b long")
+    clusters = stage(connected_components(near, "a", "b"), "clusters")
+    members = clusters.join(clusters.groupBy("component").agg(blocks), "component").select(
+        F.col("node").alias("id"), F.col("component").alias("team"), "blocks"
     )
     sets = texts.join(members, "id").mapInArrow(
-        lambda batches: _with_sets(batches, words),
-        "cluster long, blocks int, id long, shingles binary",
-    )
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    tasks = (
-        sets.withColumn("own", own)
-        .withColumn("peer", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "cluster",
-            F.least("own", "peer").alias("one"),
-            F.greatest("own", "peer").alias("other"),
-            "id",
-            "shingles",
-        )
-    )
-    links = (
-        tasks.repartition("cluster", "one", "other")
-        .sortWithinPartitions("cluster", "one", "other", "id")
-        .mapInArrow(lambda batches: _confirm(batches, percent), "a long, b long")
+        lambda batches: _with_sets(batches, words), "team long, blocks int, id long, shingles binary"
     )
+    links = _in_blocks(sets).mapInArrow(lambda rows: _confirm(rows, percent), "a long, b long")
     groups = connected_components(links, "a", "b")
     copied = classes.filter("copies > 1").select("set_key", F.col("id").alias("first_id"))
     result = (
-        described.drop("bands")
+        described.drop("sketch", "bands")
         .join(copied, "set_key", "left")
         .withColumn("node", F.coalesce("first_id", "id"))
         .join(groups, "node", "left")
