@@ -55,11 +55,11 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         lowest = both.groupBy("u").agg(F.min("v").alias("m"))
         lowest = lowest.select("u", F.least("u", "m").alias("m"))
         large = (
-            both.join(lowest, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+            both.join(lowest.hint("merge"), "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         )
         large = stage(large.filter("u <> v").distinct(), "links")
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(lowest, "u")
+        small = large.join(lowest.hint("merge"), "u")
         small = small.select(F.col("v").alias("u"), F.col("m").alias("v")).union(lowest)
         pairs = stage(small.filter("u <> v").distinct(), "links")
         total = pairs.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()

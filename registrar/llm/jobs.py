@@ -2,13 +2,33 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from registrar.llm import near_duplicates as copies
+from registrar.llm import packing
+from registrar.llm import token_files as files
 from registrar.sources.tables import read_table
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
     return copies.near_duplicates(read_table(spark, tables_dir, "documents"), words=3, percent=85)
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in training sequences of 4,096 ids, similar ones together."""
+    docs = read_table(spark, tables_dir, "documents")
+    return packing.pack_documents(docs, tokenizer_file(), end=2, with_ids=False).drop("ids")
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents written as Arrow token files, and where they are found in them."""
+    docs = read_table(spark, tables_dir, "documents")
+    return files.read_documents(files.write_token_files(docs, tokenizer_file(), end=1))

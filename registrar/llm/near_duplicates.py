@@ -270,13 +270,15 @@ def near_duplicates(
     blocks = F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks")
     entries = classes.select("id", F.explode("bands").alias("team"))
     shared = entries.groupBy("team").agg(blocks, F.count("*").alias("n")).filter("n > 1").drop("n")
-    banded = entries.join(shared, "team").join(classes.select("id", "n_shingles", "sketch"), "id")
+    banded = entries.join(shared.hint("merge"), "team").join(
+        classes.select("id", "n_shingles", "sketch").hint("merge"), "id"
+    )
     near = _in_blocks(banded).mapInArrow(lambda rows: _compare(rows, percent), "a long, b long")
     clusters = stage(connected_components(near, "a", "b"), "clusters")
     members = clusters.join(clusters.groupBy("component").agg(blocks), "component").select(
         F.col("node").alias("id"), F.col("component").alias("team"), "blocks"
     )
-    sets = texts.join(members, "id").mapInArrow(
+    sets = texts.join(members.hint("merge"), "id").mapInArrow(
         lambda batches: _with_sets(batches, words), "team long, blocks int, id long, shingles binary"
     )
     links = _in_blocks(sets).mapInArrow(lambda rows: _confirm(rows, percent), "a long, b long")
@@ -284,9 +286,9 @@ def near_duplicates(
     copied = classes.filter("copies > 1").select("set_key", F.col("id").alias("first_id"))
     result = (
         described.drop("sketch", "bands")
-        .join(copied, "set_key", "left")
+        .join(copied.hint("merge"), "set_key", "left")
         .withColumn("node", F.coalesce("first_id", "id"))
-        .join(groups, "node", "left")
+        .join(groups.hint("merge"), "node", "left")
     )
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "node"))
     return result.select(
