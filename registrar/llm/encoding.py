@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # Words remembered by a task's process; beyond that it starts anew.
-MAX_WORDS = 500_000
+MAX_WORDS = 900_000
 # Letters and then marks, which such tokenizers encode apart. An apostrophe may
 # belong to the letters before it.
 LETTERS_MARKS = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
@@ -30,25 +31,40 @@ class _Words(dict):
     """Ids of each word as little-endian bytes, encoded when first asked for."""
 
     def __init__(self, tokenizer: Tokenizer, dtype: str):
-        self.encode, self.model, self.dtype = tokenizer.encode, tokenizer.model, dtype
+        self.encode, self.model = tokenizer.encode, tokenizer.model
+        self.code = np.dtype(dtype).char
         split = tokenizer.pre_tokenizer.pre_tokenize_str
         letters = (chr(c) for c in range(ord("a"), 0x100) if LETTERS_MARKS.fullmatch(chr(c)))
         self.spelled = {ord(c): split(c)[0][0] for c in letters if c.isalpha()}
 
     def __missing__(self, word: str) -> bytes:
-        parts = LETTERS_MARKS.fullmatch(word.lower())
-        if parts:
-            ids = [t.id for t in self.model.tokenize(parts[1].translate(self.spelled))]
-            found = np.array(ids, dtype=self.dtype).tobytes()
-            found += self[parts[2]] if parts[2] else b""
+        lower = word.lower()
+        if word == lower:
+            if word.isascii() and word.isalpha():
+                found = self.pack(word)
+            elif parts := LETTERS_MARKS.fullmatch(word):
+                marks = parts[2]
+                found = self[parts[1]] + self[marks] if marks else self.pack(word.translate(self.spelled))
+            else:
+                found = self.whole(word)
+        elif LETTERS_MARKS.fullmatch(lower):
+            found = self[lower]
         else:
-            ids = self.encode(word, add_special_tokens=False).ids
-            found = np.array(ids, dtype=self.dtype).tobytes()
+            found = self.whole(word)
         if len(self) >= MAX_WORDS:
             self.clear()
         self[word] = found
         return found
 
+    def pack(self, spelled: str) -> bytes:
+        """Ids of a word of letters, as the tokenizer's model spells them."""
+        ids = [t.id for t in self.model.tokenize(spelled)]
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
+
+    def whole(self, word: str) -> bytes:
+        ids = self.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
+
 
 class TextEncoder:
     """Encodes texts to the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.

@@ -43,6 +43,13 @@ PIECES = pa.schema(
 )
 
 
+def term_counts(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ids in order and how often each occurs."""
+    ordered = np.sort(ids, kind="stable")  # a radix sort for small integers
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    return ordered[first], np.diff(first, append=len(ids))
+
+
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end: int) -> Iterator[pa.RecordBatch]:
     """Documents as ids; last, a row with the task's document count of every token."""
     encode = encoder(tokenizer)
@@ -51,7 +58,7 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end: int) -> Iter
         ids, routes = [], []
         for text in batch.column(1):
             found = encode.encode(text.as_py(), end)
-            terms, times = np.unique(found, return_counts=True)
+            terms, times = term_counts(found)
             counts[terms] += 1
             # Vocabularies number their tokens from common to rare.
             routes.append(int(terms[np.argmax(np.log1p(times) * rarity[terms])]))
@@ -74,7 +81,7 @@ class Shard:
     """An inverted BM25 index over some documents, from which used ones are struck."""
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        found = [np.unique(d, return_counts=True) for d in docs]
+        found = [term_counts(d) for d in docs]
         self.terms = [t for t, _ in found]
         sizes = np.array([len(t) for t in self.terms])
         owner = np.repeat(np.arange(len(docs)), sizes)
