@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from registrar.llm import near_duplicates as copies
-from registrar.llm import packing
+from registrar.llm import language, packing, toxicity
 from registrar.llm import token_files as files
 from registrar.sources.tables import read_table
 
@@ -32,3 +33,21 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents written as Arrow token files, and where they are found in them."""
     docs = read_table(spark, tables_dir, "documents")
     return files.read_documents(files.write_token_files(docs, tokenizer_file(), end=1))
+
+
+def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of the labelled ones.
+
+    A quarter of all ids, by their checksum, is held out to measure accuracy.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    net = language.fit(docs, ~held_out)
+    found = language.predict(docs, net)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How severe the toxic language of every document is expected to be."""
+    docs = read_table(spark, tables_dir, "documents")
+    return toxicity.score(docs, toxicity.fit(docs, read_table(spark, tables_dir, "labels")))
