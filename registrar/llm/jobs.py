@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.llm import near_duplicates as copies
-from registrar.llm import language, packing, toxicity
+from registrar.llm import language, packing, top_k, toxicity, warc
 from registrar.llm import token_files as files
 from registrar.sources.tables import read_table
 
@@ -51,3 +51,15 @@ def toxicity_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How severe the toxic language of every document is expected to be."""
     docs = read_table(spark, tables_dir, "documents")
     return toxicity.score(docs, toxicity.fit(docs, read_table(spark, tables_dir, "labels")))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All web pages written to WARC archives, and what the archives hold."""
+    found = warc.read_archives(warc.write_archives(read_table(spark, tables_dir, "pages")))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one, by exact integer scores."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return top_k.top_k(vectors, F.col("vec_id") % 100 == 0)
