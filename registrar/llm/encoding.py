@@ -23,7 +23,14 @@ PROBE = "The cat, sat!\n ÉTÉ it's  (dé-jà) vu?..\tX9y a&b"
 
 
 def split_words(text: str) -> list[str]:
-    """Split at spaces and line feeds only: Python's own white space includes other characters."""
+    """Words in lower case, where that cannot change what a tokenizer makes of them.
+
+    Splits at spaces and line feeds only: Python's own white space includes
+    other characters. Two capitals have lower-case forms that depend on what
+    stands beside them.
+    """
+    if "\u03a3" not in text and "\u0130" not in text:
+        text = text.lower()
     return text.replace("\n", " ").split(" ")
 
 

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.llm import near_duplicates as copies
-from registrar.llm import language, packing, top_k, toxicity, warc
+from registrar.llm import contamination, language, packing, surrogates, top_k, toxicity, warc
 from registrar.llm import token_files as files
 from registrar.sources.tables import read_table
 
+# Key of the surrogates for personal data. Set your own, so that nobody can recompute them.
+SECRET = os.environ.get("SURROGATE_SECRET", "registrar")
+
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
@@ -63,3 +66,15 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth one, by exact integer scores."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return top_k.top_k(vectors, F.col("vec_id") % 100 == 0)
+
+
+def replace_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data replaced by surrogates."""
+    docs = read_table(spark, tables_dir, "documents")
+    return surrogates.replace_personal_data(docs, SECRET).select("doc_id", "text")
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the items they hold."""
+    docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return contamination.find_overlaps(docs, items).drop("row_key")

@@ -297,3 +297,19 @@ def near_duplicates(
         component.alias("component_id"),
         (F.col("id").isNull() | (F.col("id") == component)).alias("kept"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of every group, with all its columns: the one with the smallest ``doc_id``.
+
+    Of rows that share an id, one stays. Rows without an id all stay.
+    """
+    ids = near_duplicates(docs, words, percent).filter("doc_id is not null").groupBy("doc_id")
+    marked = ids.agg(F.min("kept").alias("stays"), F.count("*").alias("times"))
+    marked = stage(marked.filter("not stays or times > 1"), "dropped").withColumnRenamed("doc_id", "marked id")
+    joined = docs.join(marked.hint("merge"), docs.doc_id == F.col("marked id"), "left")
+    kept = joined.filter("`marked id` is null").select(docs.columns)
+    repeated = marked.filter("stays and times > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(joined.filter("stays and times > 1").dropDuplicates(["doc_id"]).select(docs.columns))
