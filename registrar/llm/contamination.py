@@ -68,13 +68,15 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     item_words = items.select("item_key", "item_id", F.expr(words("text")).alias("b"))
     pairs = hits.join(broadcast_if_small(item_words), "item_key")
-    pairs = texts.join(pairs.hint("merge"), "row_key").withColumn("a", F.expr(words("text")))
+    pairs = texts.join(pairs.hint("merge"), "row_key")
     # Windows of the item that hold a found seed, each with the number of its words that are equal.
     size = f"least(size(b), {OVERLAP})"
     first = f"greatest(0, least(s, size(b) - {size}) - {OVERLAP - SPAN})"
     starts = f"array_distinct(flatten(transform(found_at, s -> sequence({first}, least(s, size(b) - {size})))))"
     equal = f"size(filter(sequence(0, {size} - 1), k -> get(a, x + k + shift) = b[x + k]))"
-    best = pairs.withColumn("equal_words", F.expr(f"array_max(transform({starts}, x -> {equal}))"))
+    # As in the seeds, the text's words are a lambda variable.
+    most = f"transform(array({words('text')}), a -> array_max(transform({starts}, x -> {equal})))[0]"
+    best = pairs.withColumn("equal_words", F.expr(most))
     best = best.withColumn("overlap_words", F.expr(size))
     best = best.filter(F.col("equal_words") * 100 >= F.col("overlap_words") * EQUAL)
     return best.groupBy("row_key", "doc_id", "item_id").agg(
