@@ -437,27 +437,43 @@ def load_review_feed(spark, folder, run_ts=None, end_ts=None, store_root=None):
     return loads.last_ledger_row(published)
 
 
-def _full_load(t: Tables, store: DirectoryStore, state, run_ts):
+def _full_load(t: Tables, store: DirectoryStore, state, run_ts, end_ts=None, feed_run_ts=None, feed_end_ts=None):
     _, after_pages = loads.run_load(
-        store, state, loads.plan_page_load, t["page_files"], t["city_aliases"], run_ts
+        store, state, loads.plan_page_load, t["page_files"], t["city_aliases"], run_ts, end_ts
     )
     _, after_feed = loads.run_load(
         store, loads.initial_state(after_pages), loads.plan_feed_load, t["feed_files"],
-        t["city_aliases"], run_ts,
+        t["city_aliases"], feed_run_ts or run_ts, feed_end_ts,
     )
     return after_feed
 
 
-def full_directory_load(spark, folder, run_ts=None, store_root=None):
-    """Load the pages, then the feeds against the result; return both ledger rows."""
+def full_directory_load(
+    spark, folder, run_ts=None, end_ts=None, feed_run_ts=None, feed_end_ts=None, store_root=None
+):
+    """Load the pages, then the feeds against the result; return both ledger rows.
+
+    ``run_ts`` and ``end_ts`` are the page load's times and ``feed_run_ts`` and
+    ``feed_end_ts`` the feed load's, which starts at ``run_ts`` by default.
+    """
     t = _tables(spark, folder)
     store = DirectoryStore(spark, store_root)
     before = t["load_ledger"].agg(F.max("id").alias("m"))
-    published = _full_load(t, store, t.state(), run_ts or t.default_run_ts())
+    published = _full_load(
+        t, store, t.state(), run_ts or t.default_run_ts(), end_ts, feed_run_ts, feed_end_ts
+    )
     ledger = published["load_ledger"]
     return attach_row(ledger, before).filter(F.col("id") > F.coalesce(F.col("m"), F.lit(0))).drop("m").orderBy("id")
 
 
+def directory_versions(spark, folder, run_ts=None, store_root=None):
+    """Load pages and feeds into a store, and list what each of its versions published."""
+    t = _tables(spark, folder)
+    store = DirectoryStore(spark, store_root)
+    _full_load(t, store, t.state(), run_ts or t.default_run_ts())
+    return store.versions()
+
+
 def restart_interrupted_load(spark, folder, run_ts=None, end_ts=None, store_root=None):
     """Rerun a page load whose first attempt stopped before publishing.
 
@@ -520,6 +536,12 @@ def search_match_totals(spark, folder):
     return search.search_match_totals(t.full(), t["search_requests"])
 
 
+def search_request_stats(spark, folder):
+    """How often each search was asked, and how many companies it finds."""
+    t = _tables(spark, folder)
+    return search.search_request_stats(t.full(), t["search_requests"])
+
+
 def search_request_batch(spark, folder):
     t = _tables(spark, folder)
     return search.search_request_batch(t.full(), t["search_requests"])

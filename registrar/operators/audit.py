@@ -53,17 +53,19 @@ def _for_file(journal: DataFrame, file: str | None) -> DataFrame:
     return journal if file is None else journal.filter(F.col("source_file") == file)
 
 
-def fix_summary(fix_log: DataFrame, file: str | None = None) -> DataFrame:
-    """Fixes per code and field, with the smallest old and new values as examples."""
+def fix_summary(
+    fix_log: DataFrame, file: str | None = None, by: tuple[str, ...] = ("fix_code", "field")
+) -> DataFrame:
+    """Fixes per code and field, or per ``by``, with the smallest old and new values as examples."""
     return (
         _for_file(fix_log, file)
-        .groupBy("fix_code", "field")
+        .groupBy(*by)
         .agg(
             F.count(F.lit(1)).cast("long").alias("n"),
             F.min("old_value").alias("old_example"),
             F.min("new_value").alias("new_example"),
         )
-        .orderBy(F.col("n").desc(), "fix_code", "field")
+        .orderBy(F.col("n").desc(), *by)
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrar import rules
+from registrar.functions.text import trim_whitespace
 from registrar.operators.joins import broadcast_if_small
 from registrar.operators.numbering import number_rows
 
@@ -343,6 +344,26 @@ def search_match_totals(full: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def search_request_stats(full: DataFrame, requests: DataFrame) -> DataFrame:
+    """Requests and results of every distinct search, to spot those that find nothing.
+
+    Searches are equal if their terms are, but for case and outer white space,
+    and their city and category are exactly. A request logged twice counts once.
+    """
+    term = F.lower(trim_whitespace(F.col("search")))
+    filters = requests.select(
+        "request_id",
+        F.nullif(term, F.lit("")).alias("search"),
+        F.nullif("city", F.lit("")).alias("city"),
+        F.nullif("category", F.lit("")).alias("category"),
+    ).distinct()
+    totals = search_match_totals(full, requests).select("request_id", "total").distinct()
+    stats = filters.join(totals, "request_id").groupBy("search", "city", "category").agg(
+        F.countDistinct("request_id").alias("requests"), F.max("total").cast("long").alias("results")
+    )
+    return stats.withColumn("finds_nothing", F.col("results") == 0)
+
+
 def search_request_batch(full: DataFrame, requests: DataFrame) -> DataFrame:
     """Every logged request answered with its page of companies.
 

@@ -17,20 +17,21 @@ from registrar import rules
 from registrar.functions.text import trim_whitespace
 from registrar.sources.tables import spread_files
 
-_QUOTED = '"(?:[^"]|"")*"'
+# Repetitions are possessive: they never look back, so a field or a record may be
+# of any length without deepening the matcher's stack.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = "(?:" + _QUOTED + "(?=[,\\r\\n]|\\z)|[^,\\r\\n]*+)"
 # One record: fields separated by commas, ended by CR LF, LF, CR or the end.
 # A final line break leaves one empty match at the end, which is dropped.
-RECORD_PATTERN = (
-    "((?:" + _QUOTED + "|[^,\\r\\n]*)(?:,(?:" + _QUOTED + "|[^,\\r\\n]*))*)(?:\\r\\n|\\n|\\r|\\z)"
-)
+RECORD_PATTERN = "(" + _FIELD + "(?:," + _FIELD + ")*+)(?:\\r\\n|\\n|\\r|\\z)"
 # One field of a record prefixed with a comma: every match consumes its comma,
 # so empty fields are never skipped.
-FIELD_PATTERN = ",(" + _QUOTED + "(?=,|\\z)|[^,]*)"
+FIELD_PATTERN = ",(" + _QUOTED + "(?=,|\\z)|[^,]*+)"
 
 
 def json_string(c: Column) -> Column:
     """A string as a JSON literal (quoted and escaped), or ``null``."""
-    return F.regexp_extract(F.to_json(F.array(c)), "^\\[(.*)\\]\\z", 1)
+    return F.regexp_extract(F.to_json(F.array(c)), "^(?s)\\[(.*)\\]\\z", 1)
 
 
 def unquote(c: Column) -> Column:

@@ -67,6 +67,11 @@ def variant_text(v: Column) -> Column:
     )
 
 
+def accept_repeated_members(page_files: DataFrame) -> None:
+    """Let the session's JSON parser take repeated member names, of which the last counts."""
+    page_files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parsed_pages(page_files: DataFrame) -> DataFrame:
     """Matching page files with their parsed document; a malformed body fails the job.
 
@@ -77,6 +82,7 @@ def parsed_pages(page_files: DataFrame) -> DataFrame:
     # reorder filters (for example from the explode of items), and a stray
     # file must never reach the strict parser.
     matching = is_page_file(F.col("file_name"))
+    accept_repeated_members(page_files)
     docs = spread_files(page_files.filter(matching)).select(
         F.col("file_name"), F.when(matching, F.parse_json(F.col("body"))).alias("doc")
     )
@@ -141,6 +147,7 @@ def page_file_validation(page_files: DataFrame) -> DataFrame:
     declared_total (a JSON number only), page and per_page (integral numbers).
     blocks_load: a page-named file that does not parse, which stops a load.
     """
+    accept_repeated_members(page_files)
     doc = F.try_parse_json(F.col("body"))
     staged = page_files.select(
         "file_name", is_page_file(F.col("file_name")).alias("name_ok"), doc.alias("doc")

@@ -39,6 +39,10 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 
+class StaleAttemptError(RuntimeError):
+    """Another load was committed after this attempt had read its tables."""
+
+
 class Attempt:
     """One load attempt: a private folder that becomes a version when committed."""
 
@@ -46,6 +50,7 @@ class Attempt:
         self.store = store
         self.folder = f"{store.root}/versions/{uuid.uuid4().hex}"
         self.written: list[str] = []
+        self.base = store.latest_version()
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write an intermediate table of the attempt and continue from the written copy.
@@ -70,13 +75,18 @@ class Attempt:
         """Publish the attempt as the next version; the commit record is written last.
 
         ``batch_id`` records which stream micro-batch the version came from, so
-        a replayed micro-batch can see that it was already published.
+        a replayed micro-batch can see that it was already published. Fails if
+        another load has committed since this attempt began, because its tables
+        would be missing from this version.
         """
-        version = self.store.latest_version() + 1
+        version = self.base + 1
+        if self.store.latest_version() != self.base:
+            raise StaleAttemptError(f"version {version} was committed by another load")
         record = self.store.spark.createDataFrame(
             [(version, self.folder, list(self.written), datetime.now(), batch_id)], COMMIT_SCHEMA
         )
-        name = f"{version:012d}-{uuid.uuid4().hex}"
+        # The name is the version alone, so a second commit of it finds the folder taken.
+        name = f"{version:012d}"
         record.coalesce(1).write.mode("errorifexists").json(f"{self.store.root}/commits/{name}")
         return version
 
@@ -93,7 +103,9 @@ class DirectoryStore:
     def commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits/*")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def latest_commit(self):
@@ -102,6 +114,33 @@ class DirectoryStore:
             return None
         return commits.orderBy(F.col("version").desc(), F.col("folder").desc()).first()
 
+    def versions(self) -> DataFrame | None:
+        """What each committed version published, one row per version; None before the first.
+
+        Gives the ledger row that the version added and its number of
+        companies. Opens two tables of every version.
+        """
+        commits = self.commits()
+        found = None
+        for commit in commits.collect() if commits is not None else []:
+            ledger = self.spark.read.parquet(f"{commit['folder']}/load_ledger")
+            latest = ledger.orderBy(F.col("id").desc()).limit(1)
+            size = self.spark.read.parquet(f"{commit['folder']}/directory").count()
+            row = latest.select(
+                F.lit(commit["version"]).cast("long").alias("version"),
+                F.col("id").alias("ledger_id"),
+                "source",
+                "started_at",
+                "finished_at",
+                F.lit(commit["committed_at"]).alias("committed_at"),
+                F.lit(size).cast("long").alias("companies"),
+                "rows_inserted",
+                "rows_updated",
+                "rows_rejected",
+            )
+            found = row if found is None else found.union(row)
+        return found
+
     def latest_version(self) -> int:
         c = self.latest_commit()
         return 0 if c is None else int(c["version"])

@@ -22,6 +22,7 @@ from registrar.plans.arrivals import arrivals, plan_page_arrivals
 from registrar.plans.loads import guard_constraints, plan_feed_load
 from registrar.sources.pages import is_page_file, page_items, parsed_pages
 from registrar.sources.store import DirectoryStore
+from registrar.sources.tables import table_path
 
 LANDING_SCHEMA = "file_name string, body string, arrived_at timestamp"
 
@@ -31,13 +32,18 @@ class StreamStopped(RuntimeError):
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The landing table ``<folder>/<table>.parquet`` as a stream of landed files."""
-    return (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-    )
+    """The landing table ``<folder>/<table>.parquet`` as a stream of landed files.
+
+    A table that is a folder of part files is watched itself, so parts added
+    later are picked up. A table of a single file is picked out of its folder.
+    """
+    stream = spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", 1)
+    path = table_path(folder, table)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(hadoop_path).isDirectory():
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 def _split_at_first_bad_page(batch: DataFrame) -> tuple[DataFrame, str | None]:

@@ -12,7 +12,7 @@ RAW_SCHEMA = T.StructType(
     + [T.StructField("raw", T.StringType())]
 )
 
-# A small alias table in the shape of city_aliases (names are made up for the tests).
+# A small alias table in the shape of city_aliases; most entries are real short forms.
 ALIASES = [
     ("москва", "Москва"),
     ("moscow", "Москва"),

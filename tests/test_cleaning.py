@@ -20,14 +20,11 @@ def clean_many(spark, field, values):
     return out
 
 
-# Mojibake samples are made up: Cyrillic text encoded as UTF-8 and read as CP1251.
-MOJIBAKE = [
-    ("РњРѕСЃРєРІР°", "Москва"),
-    ("РћРћРћ В«Р—Р°СЂСЏ РўРµС…В»", "ООО «Заря Тех»"),
-]
+# Made up for these tests: Cyrillic text, which the test garbles by reading its UTF-8 as CP1251.
+MOJIBAKE = [(good.encode().decode("cp1251"), good) for good in ("Тверь", "АО «Синий Кит»")]
 CLEAN_TEXT = [
-    "Ростов-на-Дону", "ИП Орлов С. П.", "Moscow", "Рё", "Привет", "Café", "Сочи 24",
-    "ул. Ленина, д. 5", "ООО «Ромашка»", "Р", "С", "В",
+    "Усть-Лабинск", "ИП Кротова Л. Д.", "Tver", "Рж", "Добрый день", "Crème", "Уфа 102",
+    "пр. Победы, к. 7", "ПАО «Лютик»", "С", "Р", "Г",
 ]
 
 
