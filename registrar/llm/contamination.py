@@ -34,8 +34,10 @@ def seeds(text: str) -> Column:
     )
     each = f"transform(sequence(0, size(w) - {SPAN}), i -> struct(i AS at, array({reads}) AS seeds))"
     none = "array_repeat(struct(0 AS at, array(0L) AS seeds), 0)"
-    # The inner array makes the words a lambda variable, so that they are split once.
-    return F.expr(f"flatten(transform(array({words(text)}), w -> if(size(w) >= {SPAN}, {each}, {none})))")
+    # The inner array makes the words a lambda variable, so that they are split and
+    # hashed once.
+    hashed = f"transform({words(text)}, x -> xxhash64(x))"
+    return F.expr(f"flatten(transform(array({hashed}), w -> if(size(w) >= {SPAN}, {each}, {none})))")
 
 
 def _seed_rows(rows: DataFrame, *keep: str) -> DataFrame:
