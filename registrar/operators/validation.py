@@ -131,24 +131,30 @@ def feed_record_reason() -> Column:
     )
 
 
-def feed_base(directory: DataFrame) -> DataFrame:
-    """Stored companies the feed is checked against: every source but the feed's own."""
-    return directory.filter(
-        F.col("source").isNull() | (F.col("source") != rules.SOURCE_FEED)
-    )
+def of_feed() -> Column:
+    """Whether a stored company came from the feed source."""
+    return F.coalesce(F.col("source") == rules.SOURCE_FEED, F.lit(False))
+
+
+def feed_base(directory: DataFrame, replaced: Column | None = None) -> DataFrame:
+    """Stored companies the feed is checked against: all but those it replaces.
+
+    Unless ``replaced`` says otherwise, a feed load replaces its whole source.
+    """
+    return directory.filter(~(of_feed() if replaced is None else replaced))
 
 
-def classify_feed(cleaned: DataFrame, directory: DataFrame) -> DataFrame:
+def classify_feed(cleaned: DataFrame, directory: DataFrame, replaced: Column | None = None) -> DataFrame:
     """Attach reason_code and twin_id to cleaned feed records (feed loader order).
 
     1 EMPTY_ROW, 2 MISSING_ID, 3 BAD_ID, 4 DUPLICATE_ID_IN_FILE (an earlier
     record with the id passed 1-3, whatever happened to it later),
     5 MISSING_NAME, 6 COLUMN_SHIFT, 7 BAD_RATING, 8 BAD_REVIEWS_COUNT,
-    9 ALREADY_IN_DB (the id is stored by another source), 10 DUPLICATE_COMPANY
+    9 ALREADY_IN_DB (a stored company that stays has the id), 10 DUPLICATE_COMPANY
     (the match key equals a stored key, twin = smallest stored id, or an
     earlier accepted record's key, twin = that record's id).
     """
-    base_rows = feed_base(directory)
+    base_rows = feed_base(directory, replaced)
     base_ids = base_rows.filter(F.col("id").isNotNull()).groupBy("id").agg(
         F.min("source").alias("stored_source")
     )

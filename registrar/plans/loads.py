@@ -27,10 +27,10 @@ from registrar.operators.journals import (
     quarantine_rows,
     replace_journals,
 )
-from registrar.operators.joins import attach_row
+from registrar.operators.joins import attach_row, broadcast_if_small, left_join_nullable
 from registrar.operators.matching import flag_contact_collisions
 from registrar.operators.merge import directory_rows, replace_source, upsert_companies
-from registrar.operators.validation import check_constraints, classify_feed, classify_json
+from registrar.operators.validation import check_constraints, classify_feed, classify_json, of_feed
 from registrar.sources.feeds import check_feed_columns, feed_records
 from registrar.sources.pages import is_page_file, read_json_pages, reconcile_declared_total
 from registrar.sources.store import STATE_TABLES, DirectoryStore
@@ -126,21 +126,30 @@ def plan_feed_load(
     run_ts: datetime,
     end_ts: datetime,
     stage: Stage,
+    by_file: bool = False,
 ) -> LoadOutcome:
-    """Plan a CSV feed load on ``state``; replaces the feed source's companies."""
+    """Plan a CSV feed load on ``state``; replaces the feed source's companies.
+
+    With ``by_file`` it replaces only those that files of the same names
+    loaded before; companies of other feed files stay, and count as stored.
+    """
     raw = feed_records(feed_files)
-    directory = state["directory"]
+    directory, replaced = state["directory"], of_feed()
+    loaded = feed_files.select(F.col("file_name").alias("source_file"))
+    if by_file:
+        landed = loaded.distinct().withColumn("landed", F.lit(True))
+        directory = left_join_nullable(directory, broadcast_if_small(landed), "source_file")
+        replaced = of_feed() & F.col("landed").isNotNull()
     cleaned = stage(clean_records(raw, aliases), "cleaned")
-    classified = stage(classify_feed(cleaned, directory), "classified")
+    classified = stage(classify_feed(cleaned, directory, replaced), "classified")
     accepted = classified.filter(F.col("reason_code").isNull())
     names = _accepted_names(accepted)
     cities = stage(extend_dimension(state["city_names"], names, "city"), "city_names")
     categories = stage(extend_dimension(state["category_names"], names, "category"), "category_names")
     batch = directory_rows(accepted, cities, categories)
-    merged = stage(replace_source(directory, batch, run_ts), "merged")
-    warnings = load_warnings(classified, flag_contact_collisions(accepted, directory))
+    merged = stage(replace_source(directory, batch, run_ts, replaced=replaced), "merged")
+    warnings = load_warnings(classified, flag_contact_collisions(accepted, directory, replaced))
     headers = check_feed_columns(feed_files)
-    loaded = feed_files.select(F.col("file_name").alias("source_file"))
     reject_log = replace_journals(state["reject_log"], quarantine_rows(classified, run_ts), loaded)
     fix_log = replace_journals(state["fix_log"], fix_journal(classified, run_ts), loaded)
     counts = attach_row(
@@ -171,7 +180,7 @@ def plan_feed_load(
         "feed_headers": headers,
     }
     return LoadOutcome(
-        tables, row, classified, merged, lambda d: d.filter(F.col("source") == rules.SOURCE_FEED)
+        tables, row, classified, merged, lambda d: d.join(accepted.select("id"), "id", "left_semi")
     )
 
 

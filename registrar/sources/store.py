@@ -11,6 +11,7 @@ attempt's folder is simply never committed.
 from __future__ import annotations
 
 import uuid
+from dataclasses import astuple, dataclass
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -34,7 +35,10 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("folder", T.StringType()),
         T.StructField("tables", T.ArrayType(T.StringType())),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("stream", T.StringType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("stopped_at", T.LongType()),
+        T.StructField("stopped_file", T.StringType()),
     ]
 )
 
@@ -43,6 +47,21 @@ class StaleAttemptError(RuntimeError):
     """Another load was committed after this attempt had read its tables."""
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The micro-batch a version came from, and where loading it stopped, if it did.
+
+    ``stream`` is the stream's checkpoint folder, which tells streams on one
+    store apart. ``stopped_at`` (microseconds) and ``stopped_file`` name the
+    first file that is not loaded yet.
+    """
+
+    stream: str
+    batch_id: int
+    stopped_at: int | None = None
+    stopped_file: str | None = None
+
+
 class Attempt:
     """One load attempt: a private folder that becomes a version when committed."""
 
@@ -71,19 +90,20 @@ class Attempt:
             df.write.mode("errorifexists").parquet(f"{self.folder}/{name}")
             self.written.append(name)
 
-    def commit(self, batch_id: int | None = None) -> int:
+    def commit(self, batch: Batch | None = None) -> int:
         """Publish the attempt as the next version; the commit record is written last.
 
-        ``batch_id`` records which stream micro-batch the version came from, so
-        a replayed micro-batch can see that it was already published. Fails if
+        ``batch`` records which stream micro-batch the version came from, so a
+        replayed micro-batch can see what was already published. Fails if
         another load has committed since this attempt began, because its tables
         would be missing from this version.
         """
         version = self.base + 1
         if self.store.latest_version() != self.base:
             raise StaleAttemptError(f"version {version} was committed by another load")
+        source = astuple(batch) if batch else (None,) * 4
         record = self.store.spark.createDataFrame(
-            [(version, self.folder, list(self.written), datetime.now(), batch_id)], COMMIT_SCHEMA
+            [(version, self.folder, list(self.written), datetime.now(), *source)], COMMIT_SCHEMA
         )
         # The name is the version alone, so a second commit of it finds the folder taken.
         name = f"{version:012d}"
@@ -145,9 +165,14 @@ class DirectoryStore:
         c = self.latest_commit()
         return 0 if c is None else int(c["version"])
 
-    def has_batch(self, batch_id: int) -> bool:
+    def published_batch(self, stream: str, batch_id: int) -> Batch | None:
+        """What was last published of a stream's micro-batch; None if nothing was."""
         commits = self.commits()
-        return commits is not None and not commits.filter(F.col("batch_id") == batch_id).isEmpty()
+        if commits is None:
+            return None
+        own = commits.filter((F.col("stream") == stream) & (F.col("batch_id") == batch_id))
+        last = own.orderBy(F.col("version").desc()).first()
+        return last and Batch(stream, batch_id, last["stopped_at"], last["stopped_file"])
 
     def begin(self) -> Attempt:
         return Attempt(self)

@@ -20,6 +20,11 @@ from tests.test_loads import small_state
 def landing(files) -> str:
     """A landing folder holding page_files.parquet with the given (name, body, time) rows."""
     folder = tempfile.mkdtemp(prefix="run-landing-")
+    land(files, os.path.join(folder, "page_files.parquet"))
+    return folder
+
+
+def land(files, path) -> None:
     table = pa.table(
         {
             "file_name": [f[0] for f in files],
@@ -27,8 +32,7 @@ def landing(files) -> str:
             "arrived_at": pa.array([f[2] for f in files], pa.timestamp("us")),
         }
     )
-    pq.write_table(table, os.path.join(folder, "page_files.parquet"))
-    return folder
+    pq.write_table(table, path)
 
 
 # Made-up page exports for the tests.
@@ -86,3 +90,52 @@ def test_page_stream_restart_and_bad_file(spark):
     stopped = store2.read()
     ids = {r.id for r in stopped["directory"].collect()}
     assert "c_0000000003" in ids and "c_0000000009" not in ids
+
+def ids(store):
+    return {r.id for r in store.read()["directory"].collect()}
+
+
+def test_restart_goes_on_from_the_bad_page_once_it_is_mended(spark):
+    aliases = spark.createDataFrame(ALIASES, "alias_key string, city string")
+    late = ("page_4.json", page(item(9, "Поздняя")), datetime(2026, 1, 4))
+    folder = landing([*FILES, ("page_3.json", "{\"items\": [", datetime(2026, 1, 3, 0, 0, 0, 123456)), late])
+    store = DirectoryStore(spark, tempfile.mkdtemp(prefix="run-store-"))
+    ckpt = tempfile.mkdtemp(prefix="run-ckpt-")
+    for _ in range(2):
+        with pytest.raises(Exception, match="page_3.json"):
+            ingest.run_page_stream(spark, folder, store, small_state(spark), aliases, ckpt)
+        assert store.latest_version() == 1 and "c_0000000009" not in ids(store)
+
+    mended = ("page_3.json", page(item(8, "Восьмая")), datetime(2026, 1, 3, 0, 0, 0, 123456))
+    land([*FILES, mended, late], os.path.join(folder, "page_files.parquet"))
+    ingest.run_page_stream(spark, folder, store, small_state(spark), aliases, ckpt)
+    assert {"c_0000000003", "c_0000000008", "c_0000000009"} <= ids(store)
+    # One run for each file: none was loaded twice.
+    assert store.read()["load_ledger"].count() == small_state(spark)["load_ledger"].count() + 4
+
+
+def test_feeds_add_up_and_share_a_store_with_pages(spark):
+    aliases = spark.createDataFrame(ALIASES, "alias_key string, city string")
+    store = DirectoryStore(spark, tempfile.mkdtemp(prefix="run-store-"))
+    state = small_state(spark)
+    ingest.run_page_stream(spark, landing(FILES), store, state, aliases, tempfile.mkdtemp(prefix="run-ckpt-"))
+
+    # Made-up feeds; the second repeats a company of the first.
+    header = "id,name,category,city,address,rating,reviews_count,site,phone\n"
+    row = "c_{:010d},{},Кафе,Москва,ул. Мира,4.5,3,,\n".format
+    folder, ckpt = tempfile.mkdtemp(prefix="run-landing-"), tempfile.mkdtemp(prefix="run-ckpt-")
+    table = os.path.join(folder, "feed_files.parquet")
+    os.mkdir(table)
+    landings = [
+        ("a.csv", header + row(21, "Липа") + row(22, "Клён"), {21, 22}),
+        ("b.csv", header + row(21, "Ольха") + row(23, "Ясень"), {21, 22, 23}),
+        ("a.csv", header + row(24, "Рябина"), {23, 24}),
+    ]
+    for day, (name, body, expected) in enumerate(landings, 1):
+        land([(name, body, datetime(2026, 2, day))], os.path.join(table, f"part-{day}.parquet"))
+        ingest.run_feed_stream(spark, folder, store, state, aliases, ckpt)
+        found = {int(i[2:]) for i in ids(store)}
+        assert {i for i in found if i > 20} == expected
+        assert {1, 2, 3} <= found
+    rejected = store.read()["reject_log"].filter("source_file = 'b.csv'").collect()
+    assert [(r.external_id, r.reason_code) for r in rejected] == [("c_0000000021", "ALREADY_IN_DB")]
