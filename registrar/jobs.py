@@ -126,7 +126,7 @@ def check_constraints(spark, folder):
 
 
 def shared_contact_clusters(spark, folder):
-    return matching.shared_contact_clusters(_tables(spark, folder)["directory"], stage=validation.stage)
+    return matching.shared_contact_clusters(_tables(spark, folder)["directory"])
 
 
 def search_companies(spark, folder, search_term=None, city=None, category=None, page=None, per_page=None):

@@ -17,6 +17,7 @@ from registrar import rules
 from registrar.functions.text import trim_whitespace
 from registrar.operators.joins import broadcast_if_small
 from registrar.operators.numbering import number_rows
+from registrar.operators.validation import stage
 
 # The white-space class of the cleaning rules, for trimming search terms.
 _PY_WS_CLASS = "[\\t\\n\\x0b\\f\\r \\u00a0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000\\ufeff]"
@@ -24,6 +25,8 @@ _PY_WHITESPACE = re.compile("^" + _PY_WS_CLASS + "+|" + _PY_WS_CLASS + "+$")
 # Largest page that is cut with a top-k sort; deeper pages are numbered with a
 # distributed sort instead, so no task ever holds more than a bounded top-k.
 TOP_K_LIMIT = 10_000
+# Places in the order of all companies that one task ranks at most for one search.
+BLOCK = 100_000
 PAGE_COLUMNS = (
     "id", "name", "category", "city", "address", "rating", "reviews_count", "site", "phone",
 )
@@ -220,121 +223,80 @@ def _grams_sql(text: str, k: int) -> str:
     return f"array_distinct(regexp_extract_all({text}, r'(?s)(?=(.{{{k}}}))', 1))"
 
 
-def query_matches(full: DataFrame, queries: DataFrame) -> DataFrame:
-    """(qkey, company page columns) for every distinct filter combination and match.
+def _filter_key(city: Column, category: Column) -> Column:
+    """Names a combination of filters; a NULL is left out, which means no filter."""
+    return F.to_json(F.struct(city.alias("city"), category.alias("category")))
 
-    Without a name filter a company joins the four combinations of its city
-    and category (each present or absent). With one, candidates come from an
-    index of name substrings of the term's length (capped at three), keeping
-    only substrings some term contains: each term looks up its least
-    frequent substring, and candidates are then checked with the exact
-    containment test. No pair is formed that a join key does not justify.
-    """
-    companies = full.select(*PAGE_COLUMNS, F.lower(F.col("name")).alias("lname"))
-    q = queries.select("qkey", "term", "q_city", "q_category").distinct()
-    filters_ok = (F.col("q_city").isNull() | (F.col("city") == F.col("q_city"))) & (
-        F.col("q_category").isNull() | (F.col("category") == F.col("q_category"))
-    )
-    out_cols = ["qkey", *PAGE_COLUMNS]
 
-    # No name filter: equi-join on the filter combination.
-    none = F.array(F.lit(None).cast("string"))
-    with_city = companies.select(
-        *PAGE_COLUMNS,
-        F.explode(
-            F.when(F.col("city").isNull(), none).otherwise(F.array(F.lit(None).cast("string"), F.col("city")))
-        ).alias("q_city"),
-    )
-    combos = with_city.select(
-        *PAGE_COLUMNS, "q_city",
-        F.explode(
-            F.when(F.col("category").isNull(), none).otherwise(
-                F.array(F.lit(None).cast("string"), F.col("category"))
-            )
-        ).alias("q_category"),
-    ).withColumn("qkey", F.to_json(F.struct(F.lit("").alias("term"), "q_city", "q_category")))
-    plain = combos.join(q.filter(F.col("term") == "").select("qkey"), "qkey").select(*out_cols)
-
-    # Name filter: an index of name substrings of the term's length, keyed by
-    # the filter combination too, over a narrow projection; page columns are
-    # joined back only for verified matches.
-    narrow = companies.select("id", "name", "city", "category", "lname").distinct()
-    named = q.filter(F.col("term") != "").select(
-        "qkey", "term", "q_city", "q_category",
-        F.least(F.length("term"), F.lit(3)).alias("k"),
-        F.to_json(F.struct("q_city", "q_category")).alias("fkey"),
-    )
-    filter_combos = narrow.select(
-        "id", "lname",
-        F.explode(F.when(F.col("city").isNull(), none).otherwise(F.array(F.lit(None).cast("string"), F.col("city")))).alias("q_city"),
-        "category",
-    ).select(
-        "id", "lname", "q_city",
-        F.explode(
-            F.when(F.col("category").isNull(), none).otherwise(F.array(F.lit(None).cast("string"), F.col("category")))
-        ).alias("q_category"),
-    ).select("id", "lname", F.to_json(F.struct("q_city", "q_category")).alias("fkey"))
+def _filter_keys() -> Column:
+    """The up to four filter combinations that a company's city and category satisfy."""
+    none = F.lit(None).cast("string")
+    pairs = [(x, y) for x in (none, F.col("city")) for y in (none, F.col("category"))]
+    return F.array_distinct(F.array(*[_filter_key(*pair) for pair in pairs]))
+
+
+def unnamed_matches(companies: DataFrame, queries: DataFrame) -> DataFrame:
+    """(qkey, place) of every match of the searches without a name filter."""
+    asked_filters = _filter_key(F.col("q_city"), F.col("q_category")).alias("fkey")
+    asked = queries.filter(F.col("term") == "").select("qkey", asked_filters).distinct()
+    combos = companies.select("place", F.explode(_filter_keys()).alias("fkey"))
+    return combos.join(broadcast_if_small(asked), "fkey").select("qkey", "place")
+
+
+def named_matches(companies: DataFrame, queries: DataFrame) -> DataFrame:
+    """(qkey, place) of every match of the searches with a name filter.
+
+    Candidates come from an index of name substrings of the term's length
+    (capped at three), keyed by the filter combination too and keeping only
+    substrings that some term contains. Each term looks up its least frequent
+    substring, and candidates are then checked with the exact containment
+    test. No pair is formed that a join key does not justify.
+    """
+    asked_filters = _filter_key(F.col("q_city"), F.col("q_category")).alias("fkey")
+    named = queries.filter(F.col("term") != "").select("qkey", "term", asked_filters).distinct()
+    names = companies.select("place", F.lower("name").alias("lname"), _filter_keys().alias("fkeys"))
     term_grams = None
     index = None
     for k in (1, 2, 3):
-        tg = named.filter(F.col("k") == k).select(
-            "qkey", "fkey", F.lit(k).alias("k"), F.explode(F.expr(_grams_sql("term", k))).alias("gram")
-        )
-        ix = filter_combos.select(
-            "id", "lname", "fkey", F.lit(k).alias("k"),
-            F.explode(F.expr(_grams_sql("lname", k))).alias("gram"),
+        tg = named.filter(F.least(F.length("term"), F.lit(3)) == k).select(
+            "*", F.explode(F.expr(_grams_sql("term", k))).alias("gram")
         )
+        ix = names.select("*", F.explode(F.expr(_grams_sql("lname", k))).alias("gram"))
         term_grams = tg if term_grams is None else term_grams.unionByName(tg)
         index = ix if index is None else index.unionByName(ix)
-    keys = ["k", "gram", "fkey"]
-    needed = broadcast_if_small(term_grams.select(*keys).distinct())
-    index = index.join(needed, keys, "left_semi")
+    keys = ["gram", "fkey"]
+    term_grams = stage(term_grams)
+    index = index.join(broadcast_if_small(term_grams.select("gram").distinct()), "gram", "left_semi")
+    index = index.select("place", "lname", "gram", F.explode("fkeys").alias("fkey"))
+    index = stage(index.join(broadcast_if_small(term_grams.select(*keys).distinct()), keys, "left_semi"))
     freq = index.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    rarest = term_grams.join(freq, keys).groupBy("qkey", "k", "fkey").agg(
-        F.min_by("gram", "n").alias("gram")
-    )
-    candidates = rarest.join(index, keys).select("qkey", "id", "lname")
-    verified = (
-        candidates.join(named.select("qkey", "term", "q_city", "q_category"), "qkey")
-        .filter(F.contains(F.col("lname"), F.col("term")))
-        .join(narrow.drop("lname"), "id")
-        .filter(filters_ok)
-        .select(
-            "qkey",
-            F.col("id").alias("m_id"),
-            F.col("name").alias("m_name"),
-            F.col("city").alias("m_city"),
-            F.col("category").alias("m_category"),
-        )
-    )
-    same = (
-        (F.col("id") == F.col("m_id"))
-        & (F.col("name") == F.col("m_name"))
-        & F.col("city").eqNullSafe(F.col("m_city"))
-        & F.col("category").eqNullSafe(F.col("m_category"))
+    # A substring that no company has ranks first: its term finds nothing.
+    rarest = (
+        term_grams.join(freq, keys, "left")
+        .groupBy("qkey", "term", "fkey")
+        .agg(F.min_by("gram", F.struct(F.coalesce("n", F.lit(0)), "gram")).alias("gram"))
     )
-    named_rows = verified.join(companies.drop("lname"), same).select("qkey", *PAGE_COLUMNS)
-    return plain.unionByName(named_rows)
+    return rarest.join(index, keys).filter(F.contains("lname", "term")).select("qkey", "place")
 
 
-def _answered(full: DataFrame, requests: DataFrame):
-    parsed = parse_requests(requests)
-    matches = query_matches(full, parsed)
-    totals = matches.groupBy("qkey").agg(F.count(F.lit(1)).alias("total"))
+def _answered(parsed: DataFrame, totals: DataFrame) -> DataFrame:
+    """Requests with their number of matches and clamped page."""
     with_totals = parsed.join(totals, "qkey", "left").withColumn(
         "total", F.coalesce(F.col("total"), F.lit(0)).cast("long")
     )
-    pp = F.col("per_page")
-    total_pages = F.greatest(F.lit(1), F.ceil(F.col("total") / pp)).cast("long")
-    with_totals = with_totals.withColumn("total_pages", total_pages).withColumn(
+    pages = F.greatest(F.lit(1), F.ceil(F.col("total") / F.col("per_page"))).cast("long")
+    return with_totals.withColumn("total_pages", pages).withColumn(
         "page", _trunc_clamp(F.col("page_value"), 1, F.col("total_pages"))
     )
-    return with_totals, matches
 
 
 def search_match_totals(full: DataFrame, requests: DataFrame) -> DataFrame:
     """For every logged request: matches, and the page and page size it would get."""
-    answered, _ = _answered(full, requests)
+    parsed = stage(parse_requests(requests))
+    # Only counted, so the companies need no order.
+    companies = full.select("name", "city", "category", F.lit(0).alias("place"))
+    matches = unnamed_matches(companies, parsed).unionByName(named_matches(companies, parsed))
+    answered = _answered(parsed, matches.groupBy("qkey").agg(F.count(F.lit(1)).alias("total")))
     return answered.select(
         "request_id",
         "total",
@@ -367,31 +329,55 @@ def search_request_stats(full: DataFrame, requests: DataFrame) -> DataFrame:
 def search_request_batch(full: DataFrame, requests: DataFrame) -> DataFrame:
     """Every logged request answered with its page of companies.
 
-    Matches are ranked within their filter combination by a distributed sort
-    (no combination is gathered into one task), and each request fetches its
-    page by joining on (combination, rank) for the positions it needs.
+    All searches share one order, so companies are sorted and numbered once.
+    A match is then just a search and a company's place in that order.
+    Matches are counted by search and block of places; only blocks that a
+    requested page touches are ranked, and page columns are joined last.
     """
-    answered, matches = _answered(full, requests)
+    parsed = stage(parse_requests(requests))
     # Ties beyond (reviews, name, id) only occur for repeated stored rows; the
-    # remaining columns make the order total so a rank always names one row.
-    ranked = number_rows(
-        matches.withColumn("__desc", -F.col("reviews_count").cast("long")),
-        ["qkey", "__desc", "name", "id", "category", "city", "address", "rating", "site", "phone"],
-        1,
-        "seq",
+    # remaining columns make the order total.
+    companies = number_rows(
+        full.select(*PAGE_COLUMNS, (-F.col("reviews_count").cast("long")).alias("__desc")),
+        ["__desc", "name", "id", "category", "city", "address", "rating", "site", "phone"],
+        0,
+        "place",
     ).drop("__desc")
-    firsts = ranked.groupBy("qkey").agg(F.min("seq").alias("first_seq"))
-    ranked = ranked.join(firsts, "qkey").withColumn("rank", F.col("seq") - F.col("first_seq") + 1)
-    lo = (F.col("page") - 1) * F.col("per_page") + 1
-    hi = F.least(F.col("page") * F.col("per_page"), F.col("total"))
-    wanted = answered.filter(F.col("total") > 0).select(
-        "request_id", "qkey", "total", "page", "per_page", "total_pages",
-        lo.alias("lo"), F.explode(F.sequence(lo, hi)).alias("rank"),
+    matches = unnamed_matches(companies, parsed).unionByName(stage(named_matches(companies, parsed)))
+    matches = matches.withColumn("block", F.floor(F.col("place") / BLOCK))
+    earlier = Window.partitionBy("qkey").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = stage(
+        matches.groupBy("qkey", "block")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     )
-    rows = wanted.join(ranked.select("qkey", "rank", *PAGE_COLUMNS), ["qkey", "rank"])
-    return rows.select(
+    answered = _answered(parsed, blocks.groupBy("qkey").agg(F.sum("n").alias("total")))
+    answered = answered.filter(F.col("total") > 0)
+    page_key = ["qkey", "page", "per_page"]
+    pages = answered.select(
+        *page_key,
+        ((F.col("page") - 1) * F.col("per_page") + 1).alias("lo"),
+        F.least(F.col("page") * F.col("per_page"), F.col("total")).alias("hi"),
+    ).distinct()
+    touched = (
+        pages.join(blocks, "qkey")
+        .filter((F.col("before") < F.col("hi")) & (F.col("before") + F.col("n") >= F.col("lo")))
+        .select("qkey", "block", "before")
+        .distinct()
+    )
+    in_block = Window.partitionBy("qkey", "block").orderBy("place")
+    ranked = matches.join(touched, ["qkey", "block"]).select(
+        "qkey", "place", (F.col("before") + F.row_number().over(in_block)).alias("rank")
+    )
+    rows = (
+        pages.select(*page_key, "lo", F.explode(F.sequence("lo", "hi")).alias("rank"))
+        .join(ranked, ["qkey", "rank"])
+        .select(*page_key, "place", (F.col("rank") - F.col("lo") + 1).cast("int").alias("position"))
+        .join(companies, "place")
+    )
+    return answered.join(rows, page_key).select(
         "request_id",
-        (F.col("rank") - F.col("lo") + 1).cast("int").alias("position"),
+        "position",
         *PAGE_COLUMNS,
         "total",
         F.col("page").cast("int"),
