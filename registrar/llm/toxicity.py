@@ -45,9 +45,15 @@ class OrdinalModel:
         return _sigmoid(total[:, None] - self.thresholds)
 
 
-def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and ordered thresholds of greatest likelihood, less a penalty on large weights."""
+def fit_ordinal(
+    x: np.ndarray, grades: np.ndarray, counts: np.ndarray | None = None, steps: int = 400
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and ordered thresholds of greatest likelihood, less a penalty on large weights.
+
+    ``counts`` says how many texts each row stands for (one by default).
+    """
     n, width = x.shape
+    part = np.full(n, 1 / n) if counts is None else counts / counts.sum()
     levels = GRADES - 1
     # The last values are the first threshold and the logs of the steps between thresholds.
     values = np.concatenate([np.zeros(width), [1.0], np.zeros(levels - 1)])
@@ -58,10 +64,10 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, steps: int = 400) -> tuple[np
         total = x @ values[:width]
         upper, lower = _sigmoid(bounds[grades + 1] - total), _sigmoid(bounds[grades] - total)
         chance = np.maximum(upper - lower, 1e-9)
-        at_upper, at_lower = upper * (1 - upper) / chance, lower * (1 - lower) / chance
+        at_upper, at_lower = part * upper * (1 - upper) / chance, part * lower * (1 - lower) / chance
         by_bound = np.bincount(grades, -at_upper, GRADES)[:levels] + np.bincount(grades, at_lower, GRADES)[1:]
         later = np.cumsum(by_bound[::-1])[::-1]
-        slope = np.concatenate([x.T @ (at_upper - at_lower), later[:1], later[1:] * gaps]) / n
+        slope = np.concatenate([x.T @ (at_upper - at_lower), later[:1], later[1:] * gaps])
         slope[:width] += PENALTY * values[:width]
         moment = 0.9 * moment + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
@@ -114,7 +120,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
 
     The labels only say whether a text is toxic. Toxic texts are graded by how
     often they use features that stand out: the third with the fewest uses
-    gets grade 1, the next 2, the last 3.
+    gets grade 1, the next 2, the last 3. Sampled texts count for all labelled
+    ones of their kind, so the odds of toxic texts are the same at every size.
     """
     chosen = labelled_sample(
         labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")),
@@ -124,9 +131,12 @@ def fit(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("text is not null")
     # The sample's size is bounded; copies of a text count once.
-    sample = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-    sample = stage(sample.dropDuplicates(["text"]), "labelled")
-    sizes = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("text")
+    sample = sample.agg(F.first("toxic").alias("toxic"), F.sum("stands_for").alias("stands_for"))
+    sample = stage(sample.select("toxic", "text", "stands_for"), "labelled")
+    sizes = sample.groupBy("toxic").agg(F.count("*").alias("n"), F.sum("stands_for").alias("labelled")).collect()
+    counts = {r.toxic: r.labelled / r.n for r in sizes}
+    sizes = {r.toxic: r.n for r in sizes}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     if not bad or not good:
         return OrdinalModel(np.zeros(0, np.uint64), np.zeros(0), np.arange(1.0, GRADES) * 20)
@@ -153,7 +163,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
     toxic = np.array([r.toxic for r in rows], dtype=bool)
     cuts = np.quantile(uses[toxic], [1 / 3, 2 / 3])
     grades = np.where(toxic, 1 + np.searchsorted(cuts, uses), 0)
-    return OrdinalModel(features, *fit_ordinal(x, grades))
+    return OrdinalModel(features, *fit_ordinal(x, grades, np.where(toxic, counts[1], counts[0])))
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: OrdinalModel) -> Iterator[pa.RecordBatch]:

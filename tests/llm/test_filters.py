@@ -85,6 +85,19 @@ def test_ordinal_model_orders_grades():
     assert (np.diff(thresholds) > 0).all() and weights[:3].min() > 2 and abs(weights[3:]).max() < 0.7
 
 
+def test_toxic_decision_does_not_depend_on_the_sample_size(spark, monkeypatch):
+    # Made-up texts: "weak" stands in 40% of the toxic ones and 10% of the others, "strong" in toxic ones only.
+    rows = [(k, f"text{k} " + ("weak" if k % 5 < 2 else "strong"), 1) for k in range(500)]
+    rows += [(k, f"text{k} " + ("weak" if k % 10 == 0 else "plain"), 0) for k in range(500, 5500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    new = spark.createDataFrame([(1, "weak"), (2, "strong"), (3, "plain")], "doc_id long, text string")
+    for size in (10_000, 500):
+        monkeypatch.setattr(toxicity, "SAMPLE", size)
+        found = toxicity.score(new, toxicity.fit(docs, docs.drop("text"))).collect()
+        assert [r.toxic for r in sorted(found)] == [False, True, False]
+        assert abs(min(found).toxic_probability - 200 / 700) < 0.1
+
+
 def test_toxic_documents_are_found(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     learn = F.pmod(F.xxhash64("doc_id"), F.lit(4)) != 0
