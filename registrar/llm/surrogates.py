@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates of the same kind.
 
 Mail addresses, phone and card numbers, network addresses, access tokens and
-names after a title are found by patterns. Each distinct entity gets one
+names after a title are found by patterns. Phone numbers may be international
+or national ones, and a name runs over all capitalised words. Each distinct entity gets one
 keyed surrogate, the same in all documents, so references to one person stay
 references to one person. Surrogates keep the entity's format (and a card
 number its check sum), and those of names its gender and script. Surrogates
@@ -16,17 +17,48 @@ from pyspark.sql import functions as F
 from registrar.llm.storage import stage
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-TITLES = r"(?:Mrs?|Ms|Herr|Frau|Mme|Monsieur|Madame|Señora?|Г-н|Г-жа|Господин|Госпожа)"
+TITLES = (
+    r"(?:Mrs?|Ms|Miss|Mx|Sir|Dr|Prof|Professor|Doctor|Herrn?|Frau|Fräulein|Professorin|Doktor"
+    r"|M(?=\. )|Mme|Mlle|[Mm]onsieur|[Mm]adame|[Mm]ademoiselle|[Dd]octeure?|[Pp]rofesseure?"
+    r"|[Ss]eñor(?:a|ita)?|Sra?|Srta|Dra|[Dd]on|[Dd]oña|[Dd]octora|[Pp]rofesora?"
+    r"|[Гг]-н|[Гг]-жа|[Гг]осподин|[Гг]оспожа|[Дд]октор|[Пп]рофессор)"
+)
+# One or more titles, as in "Frau Prof. Dr.".
+TITLED = rf"(?:{TITLES}(?:\. ?| ))++"
+# A capitalised word, also with inner capitals, apostrophes and hyphens, or initials.
+WORD = r"\p{Lu}(?:['’]\p{L})?[\p{L}\p{M}]++(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+"
+NAME = rf"(?:(?:\p{{Lu}}\.)*+{WORD}|(?:\p{{Lu}}\.)++)"
+PARTICLES = r"(?:(?:von|van|vom|zu|zum|zur|de|del|della|der|den|des|di|da|dos|du|la|las|le|los|ten|ter|bin|ibn|al|el) )*+"
+# International numbers have 8 to 15 digits, and those of some countries a fixed number.
+GAP = r"[ \u00a0\u202f.()/-]{0,3}"
+PHONES = [
+    rf"(?:\+|(?<!\d[.,])00)(?:[17](?:{GAP}\d){{10}}|3[34](?:{GAP}\d){{9}}|[1-9](?:{GAP}\d){{7,14}})",
+    # 555-010-1234, (495) 010-12-34
+    r"(?:8[ -]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-](?:\d{4}|\d\d[ .-]\d\d)",
+    # 06 12 34 56 78
+    r"(?<!\d[.,])0[1-9](?<pair>[ .-]?)\d\d(?:\k<pair>\d\d){3}",
+    # 030 1234567, (0171) 123 45 67, 089/12 34 56
+    r"(?<!\d[.,])(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?/ ?| ?- ?| ))"
+    r"(?:\d{3,4}[ -]\d{3,4}|\d{3}[ -]\d\d[ -]\d\d|\d\d(?:[ -]\d\d){2,3}|\d{5,8})",
+    # 01711234567
+    r"(?<!\d[.,])01[5-7]\d{8,9}",
+    # 612 345 678, 612 34 56 78, 91 234 56 78; round and longer numbers are amounts
+    r"(?<!\d[ .,])(?:[6-9]\d\d(?<triple>[ -])\d{3}\k<triple>(?!000)\d{3}(?![ .,]\d{3})"
+    r"|[6-9]\d\d \d\d \d\d \d\d|[89]\d \d{3} \d\d \d\d)",
+]
 PATTERNS = {
     "mail": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "address": rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)",
     "card": r"(?<![\p{L}\d])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\p{L}\d])",
-    "phone": r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "phone": rf"(?<![\p{{L}}\d])(?:{'|'.join(PHONES)})(?!\d)",
     "token": r"(?<![\p{L}\d])(?:[0-9a-f]{32,128}|AKIA[0-9A-Z]{16})(?![\p{L}\d])",
-    "name": rf"(?<!\p{{L}}){TITLES}\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?<!\p{{L}}){TITLED}{PARTICLES}{NAME}(?: {PARTICLES}{NAME})*+",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-WOMAN = r"^(?:Mrs|Ms|Frau|Mme|Madame|Señora|Г-жа|Госпожа)"
+WOMAN = (
+    r"^(?:Mrs|Ms|Miss|Frau|Fräulein|Professorin|Mme|Mlle|[Mm]adame|[Mm]ademoiselle|[Dd]octeure|[Pp]rofesseure"
+    r"|[Ss]eñor(?:a|ita)|Sra|Srta|Dra|[Dd]oña|[Dd]octora|[Pp]rofesora|[Гг]-жа|[Гг]оспожа)(?!\p{L})"
+)
 GIVEN = {
     ("latin", "woman"): "Anna Clara Elena Julia Laura Maria Nora Sofia",
     ("latin", "man"): "Adam Bruno David Felix Jonas Leon Martin Oscar",
@@ -78,7 +110,7 @@ def _pick(options: str, at: str) -> str:
 
 
 def _name() -> str:
-    """A given name by gender and script, for two words, and a made-up family name.
+    """A given name by gender and script, if there are several words, and a made-up family name.
 
     Family names depend on the original family name alone, so a person named
     in full and by the family name later is still one person.
@@ -98,8 +130,9 @@ def _name() -> str:
     ))
     surname = f"transform(array({_stream(f'kind, {family}')}), h -> {surname})[0]"
     given = f"transform(array({_stream('kind, canonical')}), h -> {given})[0]"
-    title = r"regexp_extract(canonical, '^\\S+', 0)"
-    return f"concat_ws(' ', {title}, if(size(split(canonical, ' ')) > 2, {given}, NULL), {surname})"
+    title = f"regexp_extract(canonical, {_sql('^' + TITLED)}, 0)"
+    several = f"substr(canonical, length({title}) + 1) LIKE '% %'"
+    return f"concat({title}, if({several}, concat({given}, ' '), ''), {surname})"
 
 
 def surrogate() -> Column:
@@ -112,7 +145,7 @@ def surrogate() -> Column:
         f"CASE kind WHEN 'address' THEN concat_ws('.', {octets}) "
         f"WHEN 'mail' THEN concat({_like(local)}, '@', {domain}) "
         f"WHEN 'card' THEN transform(array({card}), c -> concat(substr(c, 1, 15), {last}))[0] "
-        f"WHEN 'phone' THEN concat(substr(canonical, 1, 1), substr({_like('canonical')}, 2)) "
+        f"WHEN 'phone' THEN concat(substr(canonical, 1, 2), substr({_like('canonical')}, 3)) "
         f"WHEN 'name' THEN {_name()} ELSE {_like('canonical')} END"
     )
 

@@ -77,6 +77,27 @@ def test_surrogates_are_consistent_distinct_and_formatted(spark):
     assert sorted(map(str, again)) == sorted(map(str, surrogates.replace_personal_data(table.repartition(3), "secret").collect()))
 
 
+# Invented numbers and names.
+PHONES = ["+49 30 1234567", "+33 6 12 34 56 78", "+34 612 345 678", "+1 (017) 555-7713", "0049 171 1234567", "06 12 34 56 78", "030 1234567",
+          "0171/1234567", "612 345 678", "91 234 56 78", "+7 (912) 345-67-89", "8 (912) 345-67-89", "+44 20 7946 0958", "(030) 123 45 67"]
+NAMES = ["Señora María García López", "Mr. McDonald", "Mrs. O'Brien", "Dr. Jean-Luc Picard", "Frau Prof. Dr. Ute von der Heide", "Mr. J. R. R. Tolkin",
+         "M. Dupont", "Г-жа Наталья Петрова", "Prof. Smith", "señora Ruiz"]
+OTHER = ["01.02.2024 12:30", "2024-01-15 10:30:00", "750 000 000", "12 612 345 678", "3.0612345678", "1,234,567,890", "Ms means milliseconds", "10 000 000"]
+
+
+def test_personal_data_of_many_countries_is_replaced(spark):
+    rows = [f"x {e}, y" for e in PHONES + NAMES + OTHER] + ["Mr. Smith's car"]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = [r.text for r in sorted(surrogates.replace_personal_data(table, "secret").collect())]
+    for old, new in zip(PHONES, found, strict=False):
+        assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"x {old}, y") and new != f"x {old}, y"
+    for old, new in zip(NAMES, found[len(PHONES) :], strict=False):
+        words = re.findall(r"[^\W\d_]{3,}", old)[-1 if old.count(" ") < 2 else -2 :]
+        assert new.startswith("x ") and new.endswith(", y") and not any(w in new for w in words), (old, new)
+    assert found[-len(OTHER) - 1 : -1] == rows[-len(OTHER) - 1 : -1]
+    assert re.fullmatch(r"Mr\. [A-Z][a-z]+'s car", found[-1]) and "Smith" not in found[-1]
+
+
 def test_ordinal_model_orders_grades():
     rng = np.random.default_rng(2)
     x = (rng.random((600, 5)) < 0.3).astype(float)
