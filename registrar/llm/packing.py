@@ -26,8 +26,6 @@ from registrar.llm.storage import stage
 WINDOW = 4096
 # Ids of one shard: the reach of a search, and what a task holds in memory.
 SHARD_TOKENS = 1 << 20
-# Terms of a seed that make its query: those that stand in the fewest documents.
-QUERY_TERMS = 32
 K1, B = 1.2, 0.75
 PIECES = pa.schema(
     [
@@ -91,14 +89,12 @@ class Shard:
         order = np.argsort(terms, kind="stable")
         self.owner, self.weight = owner[order], weight[order].astype(np.float32)
         self.bounds = np.searchsorted(terms[order], np.arange(len(idf) + 1))
-        self.idf, self.free = idf, np.ones(len(docs), dtype=bool)
+        self.free = np.ones(len(docs), dtype=bool)
 
     def neighbours(self, seed: int) -> np.ndarray:
         """Unused documents, from the most to the least similar; ties and others in order."""
         terms = self.terms[seed]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-self.idf[terms], QUERY_TERMS)[:QUERY_TERMS]]
-        spans = [slice(self.bounds[t], self.bounds[t + 1]) for t in terms.tolist()]
+        spans = [slice(a, b) for a, b in zip(self.bounds[terms].tolist(), self.bounds[terms + 1].tolist(), strict=True)]
         owners = np.concatenate([self.owner[s] for s in spans])
         weights = np.concatenate([self.weight[s] for s in spans])
         scores = np.bincount(owners, weights, len(self.free))

@@ -96,3 +96,10 @@ def test_neighbours_share_words():
     idf = np.ones(100)
     for pieces in fill_windows(topics, idf, 16.0, window=64):
         assert len({doc % 4 for doc, _, _ in pieces}) == 1
+
+
+def test_neighbours_share_any_words_of_long_documents():
+    # Only the seed has the rarest words; the last document shares its other ones.
+    docs = [np.arange(100, dtype=np.uint16), np.arange(200, 300, dtype=np.uint16), np.arange(40, 140, dtype=np.uint16)]
+    idf = np.where(np.arange(300) < 40, 5.0, 1.0)
+    assert [doc for doc, _, _ in next(fill_windows(docs, idf, 100.0, window=200))] == [0, 2]
