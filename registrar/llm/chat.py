@@ -2,14 +2,14 @@
 
 A conversation is written once, turn by turn. The example of a reply is the
 prefix of that text which ends with the reply, and only the reply's own text
-is trained on. So an example is a row of positions, and a conversation of n
-turns takes room for n turns, not for all its prefixes.
+is trained on. ``examples`` writes these prefixes out, part by part.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import tempfile
 from collections.abc import Iterator
 from urllib.parse import quote, unquote
 
@@ -24,6 +24,10 @@ _CONTROL = r"(?=\||/?s>|/?INST\]|/?SYS>)"
 ESCAPE = re.compile(r"([<\[])(\\*)" + _CONTROL)
 UNESCAPE = re.compile(r"([<\[])\\(\\*)" + _CONTROL)
 TRAINED_ROLE = "assistant"
+# Characters of one part of an example, unless a turn is longer.
+PART = 1 << 20
+# Bytes of a conversation that are held in memory.
+HELD = 16 << 20
 
 
 def escape(text: str) -> str:
@@ -83,64 +87,115 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     )
 
 
+def _example_rows(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[tuple]:
+    text, current, lengths, waiting = None, None, [], None
+
+    def example(position: int, start: int | None, stop: int | None) -> Iterator[tuple]:
+        text.seek(0)
+        for k, length in enumerate(lengths):
+            yield current, position, k, text.read(length), start, stop
+        text.seek(0, 2)
+
+    names = ("conv_id", "position", "formatted", "loss_start", "loss_stop")
+    for batch in batches:
+        for conv_id, position, formatted, a, b in zip(*(batch.column(c).to_pylist() for c in names), strict=True):
+            if text is None or conv_id != current:
+                if waiting is not None:
+                    yield from example(waiting, None, None)
+                if text is not None:
+                    text.close()
+                # Long conversations go to a temporary file.
+                text = tempfile.SpooledTemporaryFile(HELD, "w+", encoding="utf-8", newline="")
+                current, lengths = conv_id, []
+            text.write(formatted)
+            if lengths and lengths[-1] + len(formatted) <= part:
+                lengths[-1] += len(formatted)
+            else:
+                lengths.append(len(formatted))
+            waiting = position
+            if a is not None:
+                yield from example(position, a, b)
+                waiting = None
+    if waiting is not None:
+        yield from example(waiting, None, None)
+
+
+def _expand(batches: Iterator[pa.RecordBatch], part: int = PART) -> Iterator[pa.RecordBatch]:
+    rows, held = [], 0
+
+    def batch() -> pa.RecordBatch:
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
+        columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+        return pa.RecordBatch.from_arrays(columns, names=["conv_id", "example", "part", "text", "loss_start", "loss_stop"])
+
+    for row in _example_rows(batches, part):
+        rows.append(row)
+        held += len(row[3])
+        if held >= part:
+            yield batch()
+            rows, held = [], 0
+    if rows:
+        yield batch()
+
+
 def examples(formatted: DataFrame) -> DataFrame:
-    """Examples with their whole text: ``conv_id, example, text, loss_start, loss_stop``.
+    """Examples with their whole text: ``conv_id, example, part, text, loss_start, loss_stop``.
 
-    For conversations of ordinary length, whose prefixes may be written out.
+    Long examples come in parts of whole turns; the loss mask counts from the
+    start of the first part. Turns after the last reply make a last row set
+    without a loss mask, which holds the whole conversation. The rows of a
+    conversation are together and in order.
     """
-    rows = formatted.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("position", "formatted", "loss_start", "loss_stop"))).alias("turns")
-    )
-    each = rows.select("conv_id", "turns", F.explode("turns").alias("reply")).filter("reply.loss_start is not null")
-    before = F.slice("turns", F.lit(1), F.col("reply.position").cast("int") + 1)
-    return each.select(
-        "conv_id",
-        F.col("reply.position").alias("example"),
-        F.array_join(F.transform(before, lambda t: t["formatted"]), "").alias("text"),
-        "reply.loss_start",
-        "reply.loss_stop",
+    return (
+        formatted.repartition("conv_id")
+        .sortWithinPartitions("conv_id", "position")
+        .mapInArrow(
+            lambda batches: _expand(batches),
+            "conv_id long, example long, part long, text string, loss_start long, loss_stop long",
+        )
     )
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, current, state = [], object(), None
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    rows, current, loss = [], None, None
+    turns, n_turns, at, loss_chars, chars = None, 0, 0, 0, 0
 
     def finish() -> None:
-        if state is not None:
-            rows.append((current, state[0], state[1].hexdigest(), state[2], state[3].hexdigest(), state[4]))
+        if loss is not None:
+            rows.append((current, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars))
 
     for batch in batches:
-        names = ("conv_id", "formatted", "start", "loss_start", "loss_stop")
-        for conv_id, formatted, start, a, b in zip(*(batch.column(c).to_pylist() for c in names), strict=True):
-            if state is None or conv_id != current:
+        columns = ("conv_id", "part", "text", "loss_start", "loss_stop")
+        for conv_id, part, text, a, b in zip(*(batch.column(c).to_pylist() for c in columns), strict=True):
+            if loss is None or conv_id != current:
                 finish()
-                current, state = conv_id, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-            role, text = TURN.fullmatch(formatted).groups()
-            state[0] += 1
-            state[1].update(f"{unquote(role)}\n{unescape(text)}\n".encode())
+                current, loss, loss_chars, chars = conv_id, hashlib.sha256(), 0, 0
+            if part == 0:  # the last example holds all turns
+                turns, n_turns, at = hashlib.sha256(), 0, 0
+            for role, body in TURN.findall(text):
+                turns.update(f"{unquote(role)}\n{unescape(body)}\n".encode())
+                n_turns += 1
             if a is not None:
-                trained = unescape(formatted[a - start : b - start])
-                state[2] += len(trained)
-                state[3].update(trained.encode())
-            state[4] += len(formatted)
+                trained = unescape(text[max(a - at, 0) : max(b - at, 0)])
+                loss_chars += len(trained)
+                loss.update(trained.encode())
+                chars += len(text)
+            at += len(text)
     finish()
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
-    columns = list(zip(*rows, strict=True)) or [[]] * 6
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+    arrays = [pa.array(c, k) for c, k in zip(list(zip(*rows, strict=True)) or [[]] * 6, kinds, strict=True)]
+    yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """What each conversation holds, read back from its formatted turns.
+    """What each conversation holds, read back from its examples.
 
     ``turns_sha256`` covers role and text of every turn, each followed by a
-    line feed; ``loss_sha256`` covers all text under the loss masks.
+    line feed; ``loss_sha256`` covers all text under the loss masks, and
+    ``formatted_chars`` counts the text of all examples of replies.
     """
-    return (
-        formatted.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "position")
-        .mapInArrow(
-            _digest,
-            "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
-        )
+    return examples(formatted).mapInArrow(
+        _digest,
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
     )

@@ -8,6 +8,7 @@ import io
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from registrar.llm import chat, warc
@@ -106,3 +107,16 @@ def test_examples_train_on_each_reply_once(spark):
     whole = sorted(chat.examples(formatted).filter("conv_id = 1").collect(), key=lambda r: r.example)
     assert [chat.unescape(e.text[e.loss_start : e.loss_stop]) for e in whole] == ["", "plain"]
     assert whole[1].text.startswith(whole[0].text)
+    assert digests[1].formatted_chars == sum(len(e.text) for e in whole)
+
+
+def test_long_examples_come_in_parts():
+    # A made-up conversation that ends without a reply.
+    turns = [("user", "é" * 9), ("assistant", "one"), ("user", "</s>"), ("assistant", "two\r\n"), ("user", "end")]
+    batch = pa.RecordBatch.from_pylist([{"conv_id": 1, "role": r, "text": t} for r, t in turns])
+    formatted = list(chat._format(iter([batch])))
+    found = [[r for b in chat._expand(iter(formatted), part) for r in b.to_pylist()] for part in (30, 1 << 20)]
+    texts = [["".join(r["text"] for r in rows if r["example"] == k) for k in (1, 3, 4)] for rows in found]
+    assert texts[0] == texts[1] and len(found[0]) > len(found[1]) == 3
+    digests = [next(chat._digest(chat._expand(iter(formatted), part))).to_pylist() for part in (30, 1 << 20)]
+    assert digests[0] == digests[1] and digests[0][0]["n_turns"] == 5 and digests[0][0]["loss_chars"] == 8
