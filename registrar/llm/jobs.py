@@ -29,7 +29,8 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in training sequences of 4,096 ids, similar ones together."""
     docs = read_table(spark, tables_dir, "documents")
-    return packing.pack_documents(docs, tokenizer_file(), end=2, with_ids=False).drop("ids")
+    packed = packing.pack_documents(docs, tokenizer_file(), end=2)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from registrar.llm import jobs, packing
 from registrar.llm.encoding import TextEncoder
 from registrar.llm.packing import fill_windows, pack_documents
 from registrar.llm.token_files import SequenceFile, read_documents, write_token_files
@@ -103,3 +104,11 @@ def test_neighbours_share_any_words_of_long_documents():
     docs = [np.arange(100, dtype=np.uint16), np.arange(200, 300, dtype=np.uint16), np.arange(40, 140, dtype=np.uint16)]
     idf = np.where(np.arange(300) < 40, 5.0, 1.0)
     assert [doc for doc, _, _ in next(fill_windows(docs, idf, 100.0, window=200))] == [0, 2]
+
+
+def test_packing_job_reads_checksums_from_the_ids(spark, sf0001, monkeypatch):
+    made = []
+    monkeypatch.setattr(packing, "pack_documents", lambda *a, **k: made.append(pack_documents(*a, **k)) or made[0])
+    found = jobs.pack_documents(spark, sf0001).select("doc_id", "start", "ids_crc32").collect()
+    expected = [(r.doc_id, r.start, zlib.crc32(r.ids)) for r in made[0].collect()]
+    assert sorted(map(tuple, found)) == sorted(expected)
