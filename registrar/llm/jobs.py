@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.llm import near_duplicates as copies
-from registrar.llm import contamination, language, packing, surrogates, top_k, toxicity, warc
+from registrar.llm import contamination, language, packing, repeated_passages, surrogates, top_k, toxicity, warc
 from registrar.llm import token_files as files
 from registrar.sources.tables import read_table
 
@@ -79,3 +79,12 @@ def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the items they hold."""
     docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     return contamination.find_overlaps(docs, items).drop("row_key")
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a checksum of the words that stay."""
+    found = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, part: n + part["end"] - part["start"])
+    return found.select(
+        "doc_id", "n_words", lost.alias("n_removed"), F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+    )
