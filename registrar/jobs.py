@@ -23,11 +23,12 @@ from registrar.operators import (
     merge,
     profiling,
     search,
+    upkeep,
     validation,
 )
 from registrar.operators.joins import attach_row
-from registrar.plans import loads
-from registrar.sources import feeds, pages
+from registrar.plans import loads, retries
+from registrar.sources import deliveries, feeds, pages
 from registrar.sources.store import STATE_TABLES, DirectoryStore
 from registrar.sources.tables import read_table
 
@@ -45,6 +46,19 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
+    def classified_pages(self) -> DataFrame:
+        """All page records with their verdicts, cleaned and judged once."""
+        if "classified pages" not in self._cache:
+            self._cache["classified pages"] = validation.stage(validation.classify_json(_cleaned_pages(self)))
+        return self._cache["classified pages"]
+
+    def classified_feed(self) -> DataFrame:
+        """All feed records with their verdicts, cleaned and judged once."""
+        if "classified feed" not in self._cache:
+            judged = validation.classify_feed(_cleaned_feed(self), self["directory"])
+            self._cache["classified feed"] = validation.stage(judged)
+        return self._cache["classified feed"]
+
     def state(self) -> dict[str, DataFrame]:
         return {name: self[name] for name in STATE_TABLES}
 
@@ -150,6 +164,10 @@ def fix_summary(spark, folder, file: str | None = None):
     return audit.fix_summary(_tables(spark, folder)["fix_log"], file)
 
 
+def file_fix_counts(spark, folder):
+    return audit.file_fix_counts(_tables(spark, folder)["fix_log"])
+
+
 def fix_affected_ids(spark, folder, file: str | None = None):
     return audit.fix_affected_ids(_tables(spark, folder)["fix_log"], file)
 
@@ -191,6 +209,17 @@ def check_feed_columns(spark, folder):
     return feeds.check_feed_columns(_tables(spark, folder)["feed_files"])
 
 
+def land_deliveries(spark, folder, store_root=None):
+    """Sort delivered files into landing tables and broken ones; return a verdict for each.
+
+    Publishes the landed ``page_files`` and ``feed_files``, which the loads can
+    read, together with the ``broken_files`` and the verdicts.
+    """
+    found = _tables(spark, folder)["deliveries"]
+    store = DirectoryStore(spark, store_root)
+    return _publish(store, lambda stage: deliveries.sort_deliveries(found, stage))["deliveries"]
+
+
 # ---------------------------------------------------------------- cleaning
 
 
@@ -274,20 +303,12 @@ def feed_base_overlap(spark, folder):
 # ---------------------------------------------------------------- validation and matching
 
 
-def _classified_pages(t: Tables) -> DataFrame:
-    return validation.stage(validation.classify_json(_cleaned_pages(t)))
-
-
-def _classified_feed(t: Tables) -> DataFrame:
-    return validation.stage(validation.classify_feed(_cleaned_feed(t), t["directory"]))
-
-
 def validate_json_records(spark, folder):
-    return validation.validation_view(_classified_pages(_tables(spark, folder)))
+    return validation.validation_view(_tables(spark, folder).classified_pages())
 
 
 def validate_feed_records(spark, folder):
-    return validation.validation_view(_classified_feed(_tables(spark, folder)))
+    return validation.validation_view(_tables(spark, folder).classified_feed())
 
 
 def detect_column_shift(spark, folder):
@@ -322,34 +343,34 @@ def _accepted(classified: DataFrame) -> DataFrame:
 
 def flag_contact_collisions(spark, folder):
     t = _tables(spark, folder)
-    return matching.flag_contact_collisions(_accepted(_classified_feed(t)), t["directory"])
+    return matching.flag_contact_collisions(_accepted(t.classified_feed()), t["directory"])
 
 
 def load_warnings(spark, folder):
     t = _tables(spark, folder)
-    classified = _classified_feed(t)
+    classified = t.classified_feed()
     collisions = matching.flag_contact_collisions(_accepted(classified), t["directory"])
     return journals.load_warnings(classified, collisions)
 
 
 def quarantine_json_rows(spark, folder, run_ts: datetime | None = None):
     t = _tables(spark, folder)
-    return journals.quarantine_rows(_classified_pages(t), run_ts or t.default_run_ts())
+    return journals.quarantine_rows(t.classified_pages(), run_ts or t.default_run_ts())
 
 
 def quarantine_feed_rows(spark, folder, run_ts: datetime | None = None):
     t = _tables(spark, folder)
-    return journals.quarantine_rows(_classified_feed(t), run_ts or t.default_run_ts())
+    return journals.quarantine_rows(t.classified_feed(), run_ts or t.default_run_ts())
 
 
 def json_fix_journal(spark, folder, run_ts: datetime | None = None):
     t = _tables(spark, folder)
-    return journals.fix_journal(_classified_pages(t), run_ts or t.default_run_ts())
+    return journals.fix_journal(t.classified_pages(), run_ts or t.default_run_ts())
 
 
 def feed_fix_journal(spark, folder, run_ts: datetime | None = None):
     t = _tables(spark, folder)
-    return journals.fix_journal(_classified_feed(t), run_ts or t.default_run_ts())
+    return journals.fix_journal(t.classified_feed(), run_ts or t.default_run_ts())
 
 
 # ---------------------------------------------------------------- dimensions and merges
@@ -357,8 +378,8 @@ def feed_fix_journal(spark, folder, run_ts: datetime | None = None):
 
 def _accepted_names(t: Tables) -> DataFrame:
     cols = ["source_file", "row_number", "city", "category"]
-    json_names = _accepted(_classified_pages(t)).select(F.lit(0).alias("load_order"), *cols)
-    feed_names = _accepted(_classified_feed(t)).select(F.lit(1).alias("load_order"), *cols)
+    json_names = _accepted(t.classified_pages()).select(F.lit(0).alias("load_order"), *cols)
+    feed_names = _accepted(t.classified_feed()).select(F.lit(1).alias("load_order"), *cols)
     return json_names.unionByName(feed_names)
 
 
@@ -379,27 +400,98 @@ def _extended_dims(t: Tables) -> tuple[DataFrame, DataFrame]:
     return cities, categories
 
 
-def upsert_companies(spark, folder, run_ts: datetime | None = None):
-    t = _tables(spark, folder)
+def _publish(store: DirectoryStore, plan) -> dict[str, DataFrame]:
+    """Publish the tables that ``plan`` makes with a staging function, all as one version."""
+    attempt = store.begin()
+    attempt.write(plan(attempt.stage))
+    attempt.commit()
+    return attempt.read(attempt.written)
+
+
+def _upserted(t: Tables, run_ts: datetime) -> dict[str, DataFrame]:
+    """The directory after a page load, and the dimensions it refers to."""
     cities, categories = _extended_dims(t)
-    batch = merge.directory_rows(_accepted(_classified_pages(t)), cities, categories)
-    return merge.upsert_companies(t["directory"], batch, run_ts or t.default_run_ts())
+    batch = merge.directory_rows(_accepted(t.classified_pages()), cities, categories)
+    merged = merge.upsert_companies(t["directory"], batch, run_ts)
+    return {"directory": merged, "city_names": cities, "category_names": categories}
+
+
+def upsert_companies(spark, folder, run_ts: datetime | None = None, store_root=None):
+    """Merge accepted page records into the directory and publish it; ``action`` says what happened to each row."""
+    t = _tables(spark, folder)
+    tables = _upserted(t, run_ts or t.default_run_ts())
+    return _publish(DirectoryStore(spark, store_root), lambda stage: tables)["directory"]
 
 
-def replace_source(spark, folder, run_ts: datetime | None = None):
+def replace_source(spark, folder, run_ts: datetime | None = None, store_root=None):
+    """Replace the companies of the feed source by the newly accepted ones and publish the directory."""
     t = _tables(spark, folder)
     cities, categories = _extended_dims(t)
-    batch = merge.directory_rows(_accepted(_classified_feed(t)), cities, categories)
-    return merge.replace_source(t["directory"], batch, run_ts or t.default_run_ts())
+    batch = merge.directory_rows(_accepted(t.classified_feed()), cities, categories)
+    merged = merge.replace_source(t["directory"], batch, run_ts or t.default_run_ts())
+    tables = {"directory": merged, "city_names": cities, "category_names": categories}
+    return _publish(DirectoryStore(spark, store_root), lambda stage: tables)["directory"]
+
+
+def replace_journals(spark, folder, run_ts: datetime | None = None, store_root=None):
+    """The quarantine journal after a page load, which publishes both journals with the directory."""
+    t = _tables(spark, folder)
+    _, published = loads.run_load(
+        DirectoryStore(spark, store_root), t.state(), loads.plan_page_load, t["page_files"], t["city_aliases"],
+        run_ts or t.default_run_ts(),
+    )
+    return published["reject_log"]
+
 
+# ---------------------------------------------------------------- upkeep
 
-def replace_journals(spark, folder, run_ts: datetime | None = None):
+
+def merge_twin_companies(spark, folder, run_ts: datetime | None = None, store_root=None):
+    """Merge companies stored under several ids after a page load, and publish the directory.
+
+    The table ``merged_companies`` keeps which id each removed one went into.
+    """
     t = _tables(spark, folder)
-    new_rows = journals.quarantine_rows(_classified_pages(t), run_ts or t.default_run_ts())
-    loaded = t["page_files"].filter(pages.is_page_file(F.col("file_name"))).select(
-        F.col("file_name").alias("source_file")
+    run_ts = run_ts or t.default_run_ts()
+
+    def plan(stage):
+        tables = _upserted(t, run_ts)
+        return tables | upkeep.merge_twins(tables["directory"], run_ts, stage)
+
+    return _publish(DirectoryStore(spark, store_root), plan)["directory"]
+
+
+def page_load_overwrites(spark, folder):
+    """Stored values that the landed pages replace or erase."""
+    t = _tables(spark, folder)
+    return upkeep.overwritten_values(_accepted(t.classified_pages()), t.full())
+
+
+def reclean_directory(spark, folder, run_ts: datetime | None = None, store_root=None):
+    """Clean every stored company by today's rules and publish directory, dimensions and fix journal."""
+    t = _tables(spark, folder)
+    run_ts = run_ts or t.default_run_ts()
+    published = _publish(
+        DirectoryStore(spark, store_root), lambda stage: upkeep.reclean(t.state(), t["city_aliases"], run_ts, stage)
     )
-    return journals.replace_journals(t["reject_log"], new_rows, loaded)
+    return published["directory"]
+
+
+def retry_rejected_records(spark, folder, run_ts=None, end_ts=None, store_root=None):
+    """Load the quarantined records that pass today's rules; return the verdict on each record."""
+    t = _tables(spark, folder)
+    store = DirectoryStore(spark, store_root)
+    state = loads.initial_state(t.state() | (store.read() or {}))
+    _, published = loads.run_load(
+        store, state, retries.plan_retry, state["reject_log"], t["city_aliases"], run_ts or t.default_run_ts(), end_ts
+    )
+    return published["retried_records"]
+
+
+def outreach_contacts(spark, folder):
+    """Companies that have a site or phone of their own, with only those contacts."""
+    t = _tables(spark, folder)
+    return analytics.outreach_contacts(t["directory"], t.full())
 
 
 def append_run_ledger(spark, folder, run_ts: datetime | None = None, end_ts: datetime | None = None):
@@ -475,24 +567,18 @@ def directory_versions(spark, folder, run_ts=None, store_root=None):
 
 
 def restart_interrupted_load(spark, folder, run_ts=None, end_ts=None, store_root=None):
-    """Rerun a page load whose first attempt stopped before publishing.
+    """Run a page load again after an attempt that stopped before it was published.
 
-    The stopped attempt writes part of its output into its private folder and
-    never commits; readers keep seeing the previous tables. The restart runs
-    from the start on those same tables and publishes one complete version.
+    What a stopped attempt has written lies in a folder of its own that no
+    commit names, so the restart begins from the tables that readers see and
+    publishes one complete version.
     """
     t = _tables(spark, folder)
     store = DirectoryStore(spark, store_root)
-    run_ts = run_ts or t.default_run_ts()
-    stopped = store.begin()
-    partial = loads.plan_page_load(
-        t.state(), t["page_files"], t["city_aliases"], run_ts, F.current_timestamp(), stopped.stage
-    )
-    stopped.write({"directory": partial.tables["directory"]})
-    visible = store.read() or t.state()
+    visible = t.state() | (store.read() or {})
     _, published = loads.run_load(
         store, loads.initial_state(visible), loads.plan_page_load, t["page_files"],
-        t["city_aliases"], run_ts, end_ts,
+        t["city_aliases"], run_ts or t.default_run_ts(), end_ts,
     )
     return published["directory"]
 

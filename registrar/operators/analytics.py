@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrar import rules
+from registrar.functions.text import trim_whitespace
 from registrar.operators.joins import attach_row
 from registrar.operators.lists import ordered_joins
 
@@ -224,6 +225,42 @@ ORDER BY companies DESC, phone_norm
 """
 
 
+def outreach_contacts(directory: DataFrame, full: DataFrame) -> DataFrame:
+    """Companies with a site or phone that no other company has, and only those contacts.
+
+    Sites are compared without case, phones by their digits. ``full`` has the
+    companies with their category and city names.
+    """
+    sites = directory.filter(trim_whitespace(F.col("site")) != "").groupBy(F.lower("site"))
+    phones = directory.filter(F.col("phone_norm").isNotNull()).groupBy("phone_norm")
+    own = [
+        groups.agg(F.count("*").alias("n"), F.min("id").alias("id"), F.min(c).alias(c)).filter("n = 1").select("id", c)
+        for groups, c in ((sites, "site"), (phones, "phone"))
+    ]
+    contacts = own[0].join(own[1], "id", "full")
+    return full.select("id", "name", "category", "city").join(contacts, "id").select(
+        "id", "name", "category", "city", "site", "phone"
+    )
+
+
+OUTREACH_CONTACTS_SQL = """
+WITH s AS (
+  SELECT min(id) AS id, min(site) AS site FROM directory WHERE trim(site) <> '' GROUP BY lower(site) HAVING count(*) = 1
+),
+p AS (
+  SELECT min(id) AS id, min(phone) AS phone FROM directory
+  WHERE phone_norm IS NOT NULL GROUP BY phone_norm HAVING count(*) = 1
+)
+SELECT d.id, d.name, c.name AS category, ci.name AS city, s.site, p.phone
+FROM directory d
+LEFT JOIN s ON s.id = d.id
+LEFT JOIN p ON p.id = d.id
+LEFT JOIN (SELECT id, min(name) AS name FROM category_names GROUP BY id) c ON c.id = d.category_id
+LEFT JOIN (SELECT id, min(name) AS name FROM city_names GROUP BY id) ci ON ci.id = d.city_id
+WHERE s.id IS NOT NULL OR p.id IS NOT NULL
+"""
+
+
 def directory_totals(directory: DataFrame, cities: DataFrame, categories: DataFrame) -> DataFrame:
     """Companies overall and per source, and the size of each dimension: one row."""
     d = directory.agg(

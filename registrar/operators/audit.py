@@ -75,6 +75,18 @@ FROM fix_log GROUP BY fix_code, field ORDER BY n DESC, fix_code, field
 """
 
 
+def file_fix_counts(fix_log: DataFrame) -> DataFrame:
+    """Fixes of each loaded file per code, whatever the field; the most frequent first."""
+    counts = fix_log.groupBy("source_file", "fix_code").agg(F.count("*").alias("fixes"))
+    return counts.orderBy("source_file", F.desc("fixes"), "fix_code")
+
+
+FILE_FIX_COUNTS_SQL = """
+SELECT source_file, fix_code, count(*) AS fixes
+FROM fix_log GROUP BY source_file, fix_code ORDER BY source_file, fixes DESC, fix_code
+"""
+
+
 def fix_affected_ids(fix_log: DataFrame, file: str | None = None) -> DataFrame:
     """Per code and field: the number of fixes and the sorted distinct ids they touched."""
     rows = _for_file(fix_log, file)

@@ -59,7 +59,8 @@ def clean_records(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Clean every field of raw records and stage the results as columns.
 
     Input: source_file, row_number, the nine raw fields as text, raw, and
-    optionally reviews_is_number and all_blank. Output keeps those (raw
+    optionally reviews_is_number, all_blank and origin (anything to carry along).
+    Output keeps those (raw
     fields renamed ``raw_<field>``) and adds cleaned id, name, category,
     address, city, rating, reviews_count, site, phone, phone_norm, dedup_key,
     rating_error, reviews_error, site_warning, phone_warning, shifted
@@ -67,7 +68,7 @@ def clean_records(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     fix in journal field order. Each stage is one projection written as SQL
     text; the only other operators are two broadcast lookups of the alias table.
     """
-    keep = [c for c in ("reviews_is_number", "all_blank") if c in raw.columns]
+    keep = [c for c in ("reviews_is_number", "all_blank", "origin") if c in raw.columns]
     df = raw.select(
         "source_file",
         "row_number",

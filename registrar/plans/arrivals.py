@@ -29,7 +29,7 @@ from registrar.operators.merge import DIRECTORY_COLUMNS, VALUE_COLUMNS, director
 from registrar.operators.numbering import number_rows
 from registrar.operators.validation import classify_json
 from registrar.plans.loads import LoadOutcome, Stage
-from registrar.sources.pages import is_page_file, page_items, parsed_pages, variant_is_number
+from registrar.sources.pages import is_page_file, items_and_totals, parsed_pages
 
 ORDER = ("arrived_at", "source_file")
 
@@ -58,8 +58,9 @@ def plan_page_arrivals(
     file in that order.
     """
     files = arrivals(page_files)
-    pages = parsed_pages(page_files)
-    cleaned = stage(clean_records(page_items(pages), aliases), "cleaned")
+    rows = stage(clean_records(items_and_totals(parsed_pages(page_files)), aliases), "cleaned")
+    totals = rows.filter("origin is not null").select("source_file", F.col("origin").alias("declared_total"))
+    cleaned = rows.filter("row_number is not null").drop("origin")
     when = broadcast_if_small(files)
     classified = stage(
         classify_json(cleaned, scope=("source_file",)).join(when, "source_file"), "classified"
@@ -90,7 +91,7 @@ def plan_page_arrivals(
         F.when(was_stored, F.col("created_at")).otherwise(F.col("first.arrived_at")).alias("created_at"),
         F.when(in_batch, F.col("last.arrived_at")).otherwise(F.col("updated_at")).alias("updated_at"),
     ]
-    directory = stage(merged.select(*cols).select(*DIRECTORY_COLUMNS), "merged")
+    directory = merged.select(*cols).select(*DIRECTORY_COLUMNS)
 
     # Ledger: one run per file, inserted when the id was new to that run.
     firsts = per_id.select("id", F.col("first.source_file").alias("first_file"))
@@ -109,12 +110,6 @@ def plan_page_arrivals(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("reason_code").isNotNull()).alias("rows_rejected"),
     )
-    totals = pages.select(
-        F.col("file_name").alias("source_file"),
-        F.when(variant_is_number(F.col("total")), F.try_variant_get(F.col("total"), "$", "bigint")).alias(
-            "declared_total"
-        ),
-    )
     next_id = state["load_ledger"].agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"] + 1
     runs = (
         files.join(per_file_all, "source_file", "left")
@@ -152,6 +147,4 @@ def plan_page_arrivals(
         "load_ledger": append_run_ledger(state["load_ledger"], ledger_rows),
     }
     batch_ids = per_id.select("id")
-    return LoadOutcome(
-        tables, ledger_rows, classified, directory, lambda d: d.join(batch_ids, "id", "left_semi")
-    )
+    return LoadOutcome(tables, lambda d: d.join(batch_ids, "id", "left_semi"))

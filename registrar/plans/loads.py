@@ -31,8 +31,8 @@ from registrar.operators.joins import attach_row, broadcast_if_small, left_join_
 from registrar.operators.matching import flag_contact_collisions
 from registrar.operators.merge import directory_rows, replace_source, upsert_companies
 from registrar.operators.validation import check_constraints, classify_feed, classify_json, of_feed
-from registrar.sources.feeds import check_feed_columns, feed_records
-from registrar.sources.pages import is_page_file, read_json_pages, reconcile_declared_total
+from registrar.sources.feeds import header_verdicts, records_and_headers
+from registrar.sources.pages import first_total, is_page_file, items_and_totals, parsed_pages, require_page_files
 from registrar.sources.store import STATE_TABLES, DirectoryStore
 
 Stage = Callable[[DataFrame, str], DataFrame]
@@ -40,19 +40,14 @@ Stage = Callable[[DataFrame, str], DataFrame]
 
 @dataclass
 class LoadOutcome:
-    """The tables a load would publish, its ledger row and its classified records."""
+    """The tables a load would publish, and how to pick the directory rows that it writes."""
 
     tables: dict[str, DataFrame]
-    ledger_row: DataFrame
-    classified: DataFrame
-    merged: DataFrame
     written: Callable[[DataFrame], DataFrame]
 
 
-def _accepted_names(accepted: DataFrame) -> DataFrame:
-    return accepted.select(
-        F.lit(0).alias("load_order"), "source_file", "row_number", "city", "category"
-    )
+def accepted_names(accepted: DataFrame) -> DataFrame:
+    return accepted.select(F.lit(0).alias("load_order"), "source_file", "row_number", "city", "category")
 
 
 def plan_page_load(
@@ -63,60 +58,53 @@ def plan_page_load(
     end_ts: datetime,
     stage: Stage,
 ) -> LoadOutcome:
-    """Plan a JSON page load on ``state``; upserts accepted records by id."""
-    raw = read_json_pages(page_files)
-    cleaned = stage(clean_records(raw, aliases), "cleaned")
-    classified = stage(classify_json(cleaned), "classified")
+    """Plan a JSON page load on ``state``; upserts accepted records by id.
+
+    Every page is parsed once: the staged records carry the declared totals.
+    The directory is written once, because its counts come from ids alone.
+    """
+    require_page_files(page_files)
+    cleaned = stage(clean_records(items_and_totals(parsed_pages(page_files)), aliases), "cleaned")
+    records = cleaned.filter("row_number is not null").drop("origin")
+    classified = stage(classify_json(records), "classified")
     accepted = classified.filter(F.col("reason_code").isNull())
-    names = _accepted_names(accepted)
+    names = accepted_names(accepted)
     cities = stage(extend_dimension(state["city_names"], names, "city"), "city_names")
     categories = stage(extend_dimension(state["category_names"], names, "category"), "category_names")
     batch = directory_rows(accepted, cities, categories)
-    merged = stage(upsert_companies(state["directory"], batch, run_ts), "merged")
-    loaded = page_files.filter(is_page_file(F.col("file_name"))).select(
-        F.col("file_name").alias("source_file")
-    )
-    reject_log = replace_journals(state["reject_log"], quarantine_rows(classified, run_ts), loaded)
-    fix_log = replace_journals(state["fix_log"], fix_journal(classified, run_ts), loaded)
-    counts = (
+    loaded = page_files.filter(is_page_file(F.col("file_name"))).select(F.col("file_name").alias("source_file"))
+    known = accepted.select("id").join(state["directory"].select("id"), "id", "left_semi")
+    counts = attach_row(
         attach_row(
-            attach_row(
-                classified.agg(
-                    F.count(F.lit(1)).alias("rows_read"),
-                    F.count_if(F.col("reason_code").isNotNull()).alias("rows_rejected"),
-                ),
-                merged.agg(
-                    F.count_if(F.col("action") == "inserted").alias("rows_inserted"),
-                    F.count_if(F.col("action") == "updated").alias("rows_updated"),
-                ),
-            ),
-            reconcile_declared_total(page_files).select("declared_total", "declared_in"),
-        )
+            classified.agg(F.count_if(F.col("reason_code").isNotNull()).alias("rows_rejected")),
+            known.agg(F.count("*").alias("rows_updated")),
+        ),
+        first_total(cleaned),
     )
-    notes = F.when(
-        F.col("declared_total").isNotNull(),
-        F.concat(
-            F.lit("declared total "),
-            F.col("declared_total").cast("string"),
-            F.lit(" in "),
-            F.col("declared_in"),
-            F.lit("; items read "),
-            F.col("rows_read").cast("string"),
+    counts = counts.withColumns(
+        {
+            "rows_read": F.col("items_read"),
+            "rows_inserted": F.col("items_read") - F.col("rows_rejected") - F.col("rows_updated"),
+        }
+    )
+    notes = F.concat(
+        F.coalesce(
+            F.concat(F.lit("declared total "), F.col("declared_total").cast("string"), F.lit(" in "), F.col("declared_in")),
+            F.lit("no declared total"),
         ),
-    ).otherwise(F.concat(F.lit("no declared total; items read "), F.col("rows_read").cast("string")))
+        F.lit("; items read "),
+        F.col("rows_read").cast("string"),
+    )
     row = ledger_row(state["load_ledger"], counts, rules.SOURCE_PAGES, run_ts, end_ts, notes)
     tables = {
-        "directory": merged.drop("action"),
+        "directory": upsert_companies(state["directory"], batch, run_ts).drop("action"),
         "city_names": cities,
         "category_names": categories,
-        "reject_log": reject_log,
-        "fix_log": fix_log,
+        "reject_log": replace_journals(state["reject_log"], quarantine_rows(classified, run_ts), loaded),
+        "fix_log": replace_journals(state["fix_log"], fix_journal(classified, run_ts), loaded),
         "load_ledger": append_run_ledger(state["load_ledger"], row),
     }
-    batch_ids = accepted.select("id")
-    return LoadOutcome(
-        tables, row, classified, merged, lambda d: d.join(batch_ids, "id", "left_semi")
-    )
+    return LoadOutcome(tables, lambda d: d.join(accepted.select("id"), "id", "left_semi"))
 
 
 def plan_feed_load(
@@ -132,26 +120,26 @@ def plan_feed_load(
 
     With ``by_file`` it replaces only those that files of the same names
     loaded before; companies of other feed files stay, and count as stored.
+    Every feed is parsed once: the staged records include the headers.
     """
-    raw = feed_records(feed_files)
     directory, replaced = state["directory"], of_feed()
     loaded = feed_files.select(F.col("file_name").alias("source_file"))
     if by_file:
         landed = loaded.distinct().withColumn("landed", F.lit(True))
         directory = left_join_nullable(directory, broadcast_if_small(landed), "source_file")
         replaced = of_feed() & F.col("landed").isNotNull()
-    cleaned = stage(clean_records(raw, aliases), "cleaned")
-    classified = stage(classify_feed(cleaned, directory, replaced), "classified")
+    cleaned = stage(clean_records(records_and_headers(feed_files), aliases), "cleaned")
+    headers = cleaned.filter(F.col("origin").isNotNull())
+    headers = stage(
+        header_verdicts(headers.select(F.col("source_file").alias("file_name"), F.col("origin").alias("header"))), "headers"
+    )
+    records = cleaned.filter("row_number > 1").drop("origin")
+    classified = stage(classify_feed(records, directory, replaced), "classified")
     accepted = classified.filter(F.col("reason_code").isNull())
-    names = _accepted_names(accepted)
+    names = accepted_names(accepted)
     cities = stage(extend_dimension(state["city_names"], names, "city"), "city_names")
     categories = stage(extend_dimension(state["category_names"], names, "category"), "category_names")
     batch = directory_rows(accepted, cities, categories)
-    merged = stage(replace_source(directory, batch, run_ts, replaced=replaced), "merged")
-    warnings = load_warnings(classified, flag_contact_collisions(accepted, directory, replaced))
-    headers = check_feed_columns(feed_files)
-    reject_log = replace_journals(state["reject_log"], quarantine_rows(classified, run_ts), loaded)
-    fix_log = replace_journals(state["fix_log"], fix_journal(classified, run_ts), loaded)
     counts = attach_row(
         classified.agg(
             F.count(F.lit(1)).alias("rows_read"),
@@ -170,18 +158,16 @@ def plan_feed_load(
     )
     row = ledger_row(state["load_ledger"], counts, rules.SOURCE_FEED, run_ts, end_ts, notes)
     tables = {
-        "directory": merged,
+        "directory": replace_source(directory, batch, run_ts, replaced=replaced),
         "city_names": cities,
         "category_names": categories,
-        "reject_log": reject_log,
-        "fix_log": fix_log,
+        "reject_log": replace_journals(state["reject_log"], quarantine_rows(classified, run_ts), loaded),
+        "fix_log": replace_journals(state["fix_log"], fix_journal(classified, run_ts), loaded),
         "load_ledger": append_run_ledger(state["load_ledger"], row),
-        "load_warnings": warnings,
+        "load_warnings": load_warnings(classified, flag_contact_collisions(accepted, directory, replaced)),
         "feed_headers": headers,
     }
-    return LoadOutcome(
-        tables, row, classified, merged, lambda d: d.join(accepted.select("id"), "id", "left_semi")
-    )
+    return LoadOutcome(tables, lambda d: d.join(accepted.select("id"), "id", "left_semi"))
 
 
 def initial_state(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

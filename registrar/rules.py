@@ -43,10 +43,19 @@ FEED_COLUMNS = (
 
 # Page export files: page_, one or more ASCII digits, .json.
 PAGE_FILE_PATTERN = "^page_[0-9]+\\.json\\z"
+# Review feed files: review_, one or more ASCII digits, .csv.
+FEED_FILE_PATTERN = "^review_[0-9]+\\.csv\\z"
+
+# Faults of a delivered file that keep it from landing.
+NOT_UTF8 = "NOT_UTF8"
+BAD_PAGE = "BAD_PAGE"
+BAD_QUOTES = "BAD_QUOTES"
 
 # Source labels of stored companies.
 SOURCE_PAGES = "json_pages"
 SOURCE_FEED = "review_csv"
+# Label of the ledger rows of runs that try quarantined records again.
+SOURCE_RETRY = "reject_log"
 
 # Fix codes written to the fix journal.
 MOJIBAKE_FIXED = "MOJIBAKE_FIXED"
@@ -55,6 +64,8 @@ WHITESPACE_TRIMMED = "WHITESPACE_TRIMMED"
 DECIMAL_COMMA_FIXED = "DECIMAL_COMMA_FIXED"
 SITE_SCHEME_FIXED = "SITE_SCHEME_FIXED"
 PLACEHOLDER_TO_NULL = "PLACEHOLDER_TO_NULL"
+# A stored value that changed when stored companies were cleaned again.
+RECLEANED = "RECLEANED"
 
 # Reject codes written to the quarantine journal.
 EMPTY_ROW = "EMPTY_ROW"

@@ -47,18 +47,35 @@ def split_fields(record: Column) -> Column:
     )
 
 
-def feed_file_records(feed_files: DataFrame) -> DataFrame:
-    """Per file: its header names and its data records (each a field array).
+def _without_mark(body: Column) -> Column:
+    return F.regexp_replace(body, "^\\x{FEFF}", "")
+
+
+def split_records(body: Column) -> Column:
+    """All records of a feed, the header first, each as its text.
 
     One leading U+FEFF is dropped. Records end at CR LF, LF or CR outside
     double quotes; a quoted field may hold commas, line breaks and doubled
     quotes.
     """
-    body = F.regexp_replace(F.col("body"), "^\\x{FEFF}", "")
-    records = F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 1)
+    records = F.regexp_extract_all(_without_mark(body), F.lit(RECORD_PATTERN), 1)
     # The regex always ends with one empty match at the end of the body.
-    records = F.slice(records, 1, F.greatest(F.size(records) - 1, F.lit(0)))
-    staged = spread_files(feed_files).select("file_name", records.alias("records"))
+    return F.slice(records, 1, F.greatest(F.size(records) - 1, F.lit(0)))
+
+
+def has_bad_quotes(body: Column) -> Column:
+    """Whether quotes stand anywhere but around a whole field and doubled inside it.
+
+    Sound quoted fields are taken out from left to right. The first unsound one
+    stays, and with it at least one quote.
+    """
+    sound = "(?<![^,\\r\\n])" + _QUOTED + "(?![^,\\r\\n])"
+    return F.contains(F.regexp_replace(_without_mark(body), sound, ""), F.lit('"'))
+
+
+def feed_file_records(feed_files: DataFrame) -> DataFrame:
+    """Per file: its header names and its records (see :func:`split_records`)."""
+    staged = spread_files(feed_files).select("file_name", split_records(F.col("body")).alias("records"))
     return staged.select(
         "file_name",
         F.when(F.size("records") > 0, split_fields(F.col("records")[0]))
@@ -78,34 +95,33 @@ def _raw_json(header: Column, fields: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
 
 
-def feed_records(feed_files: DataFrame) -> DataFrame:
-    """One row per data record with the nine bound fields and extra details.
+def records_and_headers(feed_files: DataFrame) -> DataFrame:
+    """All records of the feeds, each file's header among them.
 
-    Adds ``all_blank`` (every field within the header's width is NULL or white
-    space) to the columns of :func:`read_csv_feed`.
+    Has the columns of :func:`read_csv_feed` and ``all_blank`` (every field
+    within the header's width is NULL or white space). The header is row 1, or
+    has no ``row_number`` if the file is empty, and only there ``origin`` holds
+    the column names.
     """
-    files = feed_file_records(feed_files)
-    exploded = files.select(
-        F.col("file_name").alias("source_file"),
-        "header",
-        F.posexplode(F.slice(F.col("records"), 2, F.greatest(F.size("records"), F.lit(1))))
-        .alias("pos", "record"),
+    exploded = feed_file_records(feed_files).select(
+        F.col("file_name").alias("source_file"), "header", F.posexplode_outer("records").alias("pos", "record")
     )
     exploded = exploded.withColumn("fields", split_fields(F.col("record")))
     header, fields = F.col("header"), F.col("fields")
     width = F.size(header)
     bound = F.slice(fields, 1, F.greatest(width, F.lit(1)))
-    cols = [F.col("source_file"), (F.col("pos") + 2).cast("long").alias("row_number")]
+    cols = [F.col("source_file"), (F.col("pos") + 1).cast("long").alias("row_number")]
     for name in rules.FEED_COLUMNS:
         idx = F.array_position(header, F.lit(name)).cast("int")
         cols.append(F.when(idx > 0, F.try_element_at(fields, idx)).alias(name))
-    cols.append(_raw_json(header, fields).alias("raw"))
-    cols.append(
-        F.forall(bound, lambda x: F.coalesce(trim_whitespace(x) == "", F.lit(True))).alias(
-            "all_blank"
-        )
-    )
-    return exploded.select(*cols)
+    blank = F.forall(bound, lambda x: F.coalesce(trim_whitespace(x) == "", F.lit(True)))
+    origin = F.when(F.coalesce("pos", F.lit(0)) == 0, header)
+    return exploded.select(*cols, _raw_json(header, fields).alias("raw"), blank.alias("all_blank"), origin.alias("origin"))
+
+
+def feed_records(feed_files: DataFrame) -> DataFrame:
+    """One row per data record with the nine bound fields, ``raw`` and ``all_blank``."""
+    return records_and_headers(feed_files).filter("row_number > 1").drop("origin")
 
 
 def read_csv_feed(feed_files: DataFrame) -> DataFrame:
@@ -128,13 +144,17 @@ def check_feed_columns(feed_files: DataFrame, expected=rules.FEED_COLUMNS) -> Da
     repeats; reordered is true for the same set of names in another order.
     Case and white space matter. A wrong header is reported, not fatal.
     """
+    return header_verdicts(feed_file_records(feed_files).select("file_name", "header"), expected)
+
+
+def header_verdicts(headers: DataFrame, expected=rules.FEED_COLUMNS) -> DataFrame:
+    """The verdicts of :func:`check_feed_columns` on rows of ``file_name, header``."""
     exp = F.array(*[F.lit(c) for c in expected])
-    files = feed_file_records(feed_files)
     h = F.col("header")
     ok = h == exp
-    return files.select(
+    return headers.select(
         "file_name",
-        h.alias("header"),
+        "header",
         ok.alias("ok"),
         F.filter(exp, lambda x: ~F.array_contains(h, x)).alias("missing"),
         F.filter(h, lambda x: ~F.array_contains(exp, x)).alias("extra"),

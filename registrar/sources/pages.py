@@ -1,9 +1,10 @@
 """JSON page exports: one envelope per file, ``{page, per_page, total, items}``.
 
 The landing folder arrives as a table of ``(file_name, body, arrived_at)``.
-Bodies are parsed into a VARIANT, so every item member may hold any JSON type
-and unknown members survive for the quarantine journal. The declared envelope
-below fixes how each member is read; nothing is inferred.
+The envelope is declared and nothing is inferred. Each item is a VARIANT, so
+every item member may hold any JSON type, and unknown members survive for the
+quarantine journal. A VARIANT has a size limit; a page beyond it is read item
+by item.
 """
 
 from __future__ import annotations
@@ -14,13 +15,15 @@ from pyspark.sql import functions as F
 from registrar import rules
 from registrar.sources.tables import spread_files
 
-# Declared page envelope: member path -> Spark type it is read as.
+# Members of a page and how each is read.
 PAGE_ENVELOPE = {
     "page": "variant",
     "per_page": "variant",
     "total": "variant",
     "items": "array<variant>",
 }
+# Bytes of the largest body that is parsed as one value; the format ends at 128 MiB.
+MAX_WHOLE_BODY = 120_000_000
 # Declared item members, all read as text.
 ITEM_FIELDS = rules.FEED_COLUMNS
 
@@ -72,8 +75,48 @@ def accept_repeated_members(page_files: DataFrame) -> None:
     page_files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def before_zero(body: Column) -> Column:
+    """A text as the first element of a JSON array whose second element is 0."""
+    return F.concat(F.lit("["), body, F.lit(",0]"))
+
+
+def ends_in_zero(array: Column) -> Column:
+    """Whether a parsed array has just two elements, the second being 0."""
+    second, third = F.try_variant_get(array, "$[1]", "int"), F.try_variant_get(array, "$[2]", "variant")
+    return F.coalesce((second == 0) & third.isNull(), F.lit(False))
+
+
+def with_page(files: DataFrame, wanted: Column) -> DataFrame:
+    """Add ``valid`` and ``doc`` to the wanted rows: is ``body`` one JSON value, and its page members.
+
+    The body is parsed as the first of two array elements. If it ends early or
+    holds more than one value, the second is missing or elsewhere. Members are
+    NULL where they are absent or the body is no object.
+    """
+    accept_repeated_members(files)
+    body = before_zero(F.col("body"))
+    small = F.octet_length("body") <= MAX_WHOLE_BODY
+    members = ", ".join(f"{name}: {kind}" for name, kind in PAGE_ENVELOPE.items())
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = files.select(
+        "*",
+        F.when(wanted & small, F.try_parse_json(body)).alias("__whole"),
+        F.when(
+            wanted & ~small & (F.json_array_length(body) == 2),
+            F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<struct<{members}>>", strict),
+        ).alias("__parts"),
+    )
+    whole, parts = F.col("__whole"), F.col("__parts")
+    fields = [
+        F.coalesce(F.try_variant_get(whole, f"$[0].{name}", kind), F.get(parts, F.lit(0))[name]).alias(name)
+        for name, kind in PAGE_ENVELOPE.items()
+    ]
+    valid = ends_in_zero(whole) | parts.isNotNull()
+    return parsed.select(*files.columns, F.when(wanted, valid).alias("valid"), F.struct(*fields).alias("doc"))
+
+
 def parsed_pages(page_files: DataFrame) -> DataFrame:
-    """Matching page files with their parsed document; a malformed body fails the job.
+    """Matching page files with their parsed members; a malformed body fails the job.
 
     Files not named ``page_<digits>.json`` are left out before parsing, so a
     stray temporary file never stops a load.
@@ -82,13 +125,11 @@ def parsed_pages(page_files: DataFrame) -> DataFrame:
     # reorder filters (for example from the explode of items), and a stray
     # file must never reach the strict parser.
     matching = is_page_file(F.col("file_name"))
-    accept_repeated_members(page_files)
-    docs = spread_files(page_files.filter(matching)).select(
-        F.col("file_name"), F.when(matching, F.parse_json(F.col("body"))).alias("doc")
-    )
-    return docs.select(
-        "file_name",
-        *[F.try_variant_get("doc", "$." + k, t).alias(k) for k, t in PAGE_ENVELOPE.items()],
+    docs = with_page(spread_files(page_files.filter(matching)), matching)
+    broken = F.raise_error(F.concat(F.lit("not valid JSON: page file "), F.col("file_name")))
+    doc = F.when(matching & ~F.col("valid"), broken).otherwise(F.col("doc"))
+    return docs.select("file_name", doc.alias("doc")).select(
+        "file_name", *[F.col("doc")[name].alias(name) for name in PAGE_ENVELOPE]
     )
 
 
@@ -101,23 +142,42 @@ def require_page_files(page_files: DataFrame) -> None:
         raise NoPageFilesError("no file in the landing folder matches page_<digits>.json")
 
 
+def item_fields(item: Column) -> list[Column]:
+    """The nine fields of an item as text; all NULL if it is no object."""
+    return [variant_text(F.variant_get(item, "$." + name, "variant")).alias(name) for name in ITEM_FIELDS]
+
+
 def page_items(pages: DataFrame) -> DataFrame:
     """One row per element of ``items`` with its 1-based position."""
+    return items_and_totals(pages).filter("row_number is not null").drop("origin")
+
+
+def items_and_totals(pages: DataFrame) -> DataFrame:
+    """Items as :func:`page_items` gives them, with each page's declared total in ``origin``.
+
+    The total stands at a page's first row. A page without items has one row
+    that has no ``row_number``.
+    """
+    total = F.when(variant_is_number(F.col("total")), F.try_variant_get("total", "$", "bigint"))
     exploded = pages.select(
-        F.col("file_name").alias("source_file"),
-        F.posexplode(F.col("items")).alias("pos", "item"),
+        F.col("file_name").alias("source_file"), total.alias("declared_total"), F.posexplode_outer("items").alias("pos", "item")
     )
     item = F.col("item")
-    cols = [F.col("source_file"), (F.col("pos") + 1).cast("long").alias("row_number")]
-    for name in ITEM_FIELDS:
-        cols.append(variant_text(F.variant_get(item, "$." + name, "variant")).alias(name))
-    cols.append(
-        variant_is_number(F.variant_get(item, "$.reviews_count", "variant")).alias(
-            "reviews_is_number"
-        )
+    return exploded.select(
+        "source_file",
+        (F.col("pos") + 1).cast("long").alias("row_number"),
+        *item_fields(item),
+        variant_is_number(F.variant_get(item, "$.reviews_count", "variant")).alias("reviews_is_number"),
+        F.to_json(item).alias("raw"),
+        F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("declared_total")).alias("origin"),
     )
-    cols.append(F.to_json(item).alias("raw"))
-    return exploded.select(*cols)
+
+
+def first_total(rows: DataFrame) -> DataFrame:
+    """One row: the number of ``items_read``, and the first declared total in file order and its file."""
+    declared = F.when(F.col("origin").isNotNull(), F.struct(F.col("source_file").alias("file"), F.col("origin").alias("total")))
+    found = rows.agg(F.count("row_number").alias("items_read"), F.min(declared).alias("first"))
+    return found.select("items_read", F.col("first.total").alias("declared_total"), F.col("first.file").alias("declared_in"))
 
 
 def read_json_pages(page_files: DataFrame, check: bool = True) -> DataFrame:
@@ -147,26 +207,22 @@ def page_file_validation(page_files: DataFrame) -> DataFrame:
     declared_total (a JSON number only), page and per_page (integral numbers).
     blocks_load: a page-named file that does not parse, which stops a load.
     """
-    accept_repeated_members(page_files)
-    doc = F.try_parse_json(F.col("body"))
-    staged = page_files.select(
-        "file_name", is_page_file(F.col("file_name")).alias("name_ok"), doc.alias("doc")
+    name_ok = is_page_file(F.col("file_name"))
+    staged = with_page(page_files, F.lit(True)).select(
+        "file_name", name_ok.alias("name_ok"), F.col("valid").alias("parses"), "doc"
     )
-    d = F.col("doc")
-    items = F.try_variant_get(d, "$.items", "array<variant>")
-    total = F.variant_get(d, "$.total", "variant")
+    doc = F.col("doc")
+    total = doc["total"]
     return staged.select(
         "file_name",
         "name_ok",
-        d.isNotNull().alias("parses"),
-        F.coalesce(items.isNotNull(), F.lit(False)).alias("has_items"),
-        F.coalesce(F.size(items), F.lit(0)).cast("long").alias("item_count"),
-        F.when(variant_is_number(total), F.try_variant_get(total, "$", "bigint")).alias(
-            "declared_total"
-        ),
-        _integral(F.variant_get(d, "$.page", "variant")).alias("page"),
-        _integral(F.variant_get(d, "$.per_page", "variant")).alias("per_page"),
-        (F.col("name_ok") & d.isNull()).alias("blocks_load"),
+        "parses",
+        doc["items"].isNotNull().alias("has_items"),
+        F.coalesce(F.size(doc["items"]), F.lit(0)).cast("long").alias("item_count"),
+        F.when(variant_is_number(total), F.try_variant_get(total, "$", "bigint")).alias("declared_total"),
+        _integral(doc["page"]).alias("page"),
+        _integral(doc["per_page"]).alias("per_page"),
+        (F.col("name_ok") & ~F.col("parses")).alias("blocks_load"),
     )
 
 
@@ -178,23 +234,16 @@ def reconcile_declared_total(page_files: DataFrame) -> DataFrame:
     JSON number. A mismatch is reported, not raised.
     """
     pages = parsed_pages(page_files)
-    total_num = variant_is_number(F.col("total"))
-    declared = F.when(
-        total_num,
-        F.struct(
-            F.col("file_name").alias("file"),
-            F.try_variant_get(F.col("total"), "$", "bigint").alias("total"),
-        ),
-    )
-    agg = pages.agg(
-        F.coalesce(F.sum(F.coalesce(F.size(F.col("items")), F.lit(0))), F.lit(0))
-        .cast("long")
-        .alias("items_read"),
-        F.min(declared).alias("first"),
+    sizes = pages.select(
+        F.col("file_name").alias("source_file"),
+        F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n"),
+        F.when(variant_is_number(F.col("total")), F.try_variant_get("total", "$", "bigint")).alias("total"),
     )
-    return agg.select(
+    declared = F.when(F.col("total").isNotNull(), F.struct("source_file", "total"))
+    found = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("items_read"), F.min(declared).alias("first"))
+    return found.select(
         "items_read",
         F.col("first.total").alias("declared_total"),
-        F.col("first.file").alias("declared_in"),
+        F.col("first.source_file").alias("declared_in"),
         (F.col("first.total") == F.col("items_read")).alias("matches"),
     )

@@ -4,16 +4,17 @@ Parquet has no transactions, so a load writes every table of the new version
 into a fresh attempt folder and only then writes a small commit record naming
 that folder. Readers take the committed version with the highest number, so
 a stopped or failed attempt is never visible and the previous version stays
-readable throughout. Nothing is ever overwritten or deleted: an interrupted
-attempt's folder is simply never committed.
+readable throughout. A version may hold some of the tables only; the others
+stay as the latest version that has them. Nothing is ever overwritten or
+deleted: an interrupted attempt's folder is simply never committed.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import astuple, dataclass
-from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("folder", T.StringType()),
         T.StructField("tables", T.ArrayType(T.StringType())),
-        T.StructField("committed_at", T.TimestampType()),
+        T.StructField("ledger_id", T.LongType()),
+        T.StructField("companies", T.LongType()),
         T.StructField("stream", T.StringType()),
         T.StructField("batch_id", T.LongType()),
         T.StructField("stopped_at", T.LongType()),
@@ -101,13 +103,15 @@ class Attempt:
         version = self.base + 1
         if self.store.latest_version() != self.base:
             raise StaleAttemptError(f"version {version} was committed by another load")
+        tables = self.read(self.written)
+        ledger_id = tables["load_ledger"].agg(F.max("id")).first()[0] if "load_ledger" in tables else None
+        companies = tables["directory"].count() if "directory" in tables else None
         source = astuple(batch) if batch else (None,) * 4
         record = self.store.spark.createDataFrame(
-            [(version, self.folder, list(self.written), datetime.now(), *source)], COMMIT_SCHEMA
+            [(version, self.folder, list(self.written), ledger_id, companies, *source)], COMMIT_SCHEMA
         )
-        # The name is the version alone, so a second commit of it finds the folder taken.
-        name = f"{version:012d}"
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.store.root}/commits/{name}")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.folder}/_commit")
+        self.store.move_commit(f"{self.folder}/_commit", version)
         return version
 
 
@@ -120,50 +124,53 @@ class DirectoryStore:
             root = f"{checkpoint_dir(spark).rstrip('/')}/registrar-store-{uuid.uuid4().hex}"
         self.root = root.rstrip("/")
 
+    def move_commit(self, record: str, version: int) -> None:
+        """Make a commit record visible under its version, which no other record may have taken.
+
+        Renaming fails if the target exists, so of two loads that commit at the
+        same moment only one succeeds.
+        """
+        hadoop, gateway = self.spark._jvm.org.apache.hadoop.fs, self.spark._sc._gateway
+        source, target = hadoop.Path(record), hadoop.Path(f"{self.root}/commits/{version:012d}")
+        conf = self.spark._jsc.hadoopConfiguration()
+        target.getFileSystem(conf).mkdirs(target.getParent())
+        files = hadoop.FileContext.getFileContext(source.getFileSystem(conf).getUri(), conf)
+        try:
+            files.rename(source, target, gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" not in str(error.java_exception.getClass()):
+                raise
+            raise StaleAttemptError(f"version {version} was committed by another load") from error
+
     def commits(self) -> DataFrame | None:
+        """All commit records, each with the time when it was written."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits/*")
+            records = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits/*")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None
-
-    def latest_commit(self):
-        commits = self.commits()
-        if commits is None:
-            return None
-        return commits.orderBy(F.col("version").desc(), F.col("folder").desc()).first()
+        return records.select("*", F.col("_metadata.file_modification_time").alias("committed_at"))
 
     def versions(self) -> DataFrame | None:
         """What each committed version published, one row per version; None before the first.
 
-        Gives the ledger row that the version added and its number of
-        companies. Opens two tables of every version.
+        Gives the last ledger row that the version added, if it added any, and
+        its number of companies. The ledger only grows, so its latest state has
+        the rows of all versions.
         """
-        commits = self.commits()
-        found = None
-        for commit in commits.collect() if commits is not None else []:
-            ledger = self.spark.read.parquet(f"{commit['folder']}/load_ledger")
-            latest = ledger.orderBy(F.col("id").desc()).limit(1)
-            size = self.spark.read.parquet(f"{commit['folder']}/directory").count()
-            row = latest.select(
-                F.lit(commit["version"]).cast("long").alias("version"),
-                F.col("id").alias("ledger_id"),
-                "source",
-                "started_at",
-                "finished_at",
-                F.lit(commit["committed_at"]).alias("committed_at"),
-                F.lit(size).cast("long").alias("companies"),
-                "rows_inserted",
-                "rows_updated",
-                "rows_rejected",
-            )
-            found = row if found is None else found.union(row)
-        return found
+        commits, tables = self.commits(), self.read()
+        if tables is None:
+            return None
+        ledger = tables["load_ledger"].withColumnRenamed("id", "ledger_id")
+        return commits.join(ledger, "ledger_id", "left").select(
+            "version", "ledger_id", "source", "started_at", "finished_at", "committed_at", "companies",
+            "rows_inserted", "rows_updated", "rows_rejected",
+        )
 
     def latest_version(self) -> int:
-        c = self.latest_commit()
-        return 0 if c is None else int(c["version"])
+        commits = self.commits()
+        return (commits.agg(F.max("version")).first()[0] or 0) if commits is not None else 0
 
     def published_batch(self, stream: str, batch_id: int) -> Batch | None:
         """What was last published of a stream's micro-batch; None if nothing was."""
@@ -177,13 +184,11 @@ class DirectoryStore:
     def begin(self) -> Attempt:
         return Attempt(self)
 
-    def read(self, version_folder: str | None = None) -> dict[str, DataFrame] | None:
-        """Tables of the latest committed version (or of a given version folder)."""
-        if version_folder is None:
-            c = self.latest_commit()
-            if c is None:
-                return None
-            version_folder, names = c["folder"], c["tables"]
-        else:
-            names = STATE_TABLES
-        return {n: self.spark.read.parquet(f"{version_folder}/{n}") for n in names}
+    def read(self) -> dict[str, DataFrame] | None:
+        """Each table as the latest version that holds it published it; None before the first."""
+        commits = self.commits()
+        if commits is None:
+            return None
+        written = commits.select("version", "folder", F.explode("tables").alias("name"))
+        latest = written.groupBy("name").agg(F.max_by("folder", "version").alias("folder")).collect()
+        return {t["name"]: self.spark.read.parquet(f"{t['folder']}/{t['name']}") for t in latest}

@@ -22,7 +22,7 @@ from registrar.operators.joins import checkpoint_dir
 from registrar.operators.validation import classify_json
 from registrar.plans.arrivals import arrivals, plan_page_arrivals
 from registrar.plans.loads import guard_constraints, plan_feed_load
-from registrar.sources.pages import accept_repeated_members, is_page_file, page_items, parsed_pages
+from registrar.sources.pages import is_page_file, page_items, parsed_pages, with_page
 from registrar.sources.store import Batch, DirectoryStore
 from registrar.sources.tables import table_path
 
@@ -39,7 +39,7 @@ def landing_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     A table that is a folder of part files is watched itself, so parts added
     later are picked up. A table of a single file is picked out of its folder.
     """
-    stream = spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", 1)
+    stream = spark.readStream.schema(LANDING_SCHEMA)
     path = table_path(folder, table)
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -55,9 +55,8 @@ def _position() -> Column:
 
 def _split_at_first_bad_page(batch: DataFrame) -> tuple[DataFrame, Row | None]:
     """Files before the first unparsable page file, and that file's position."""
-    accept_repeated_members(batch)
     pages = batch.filter(is_page_file(F.col("file_name")))
-    bad = pages.filter(F.try_parse_json(F.col("body")).isNull()).agg(F.min(_position()).alias("b")).first()["b"]
+    bad = with_page(pages, F.lit(True)).filter("not valid").agg(F.min(_position()).alias("b")).first()["b"]
     return (batch if bad is None else batch.filter(_position() < _at(bad["at"], bad["name"]))), bad
 
 

@@ -20,6 +20,8 @@ CASES = [
     (jobs.rejects_by_file, audit.REJECTS_BY_FILE_SQL),
     (jobs.reject_reason_summary, audit.REJECT_REASON_SUMMARY_SQL),
     (jobs.fix_summary, audit.FIX_SUMMARY_SQL),
+    (jobs.file_fix_counts, audit.FILE_FIX_COUNTS_SQL),
+    (jobs.outreach_contacts, analytics.OUTREACH_CONTACTS_SQL),
     (jobs.fix_affected_ids, audit.FIX_AFFECTED_IDS_SQL),
     (jobs.reject_listing, audit.REJECT_LISTING_SQL),
     (jobs.fix_listing, audit.FIX_LISTING_SQL),

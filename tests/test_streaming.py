@@ -139,3 +139,17 @@ def test_feeds_add_up_and_share_a_store_with_pages(spark):
         assert {1, 2, 3} <= found
     rejected = store.read()["reject_log"].filter("source_file = 'b.csv'").collect()
     assert [(r.external_id, r.reason_code) for r in rejected] == [("c_0000000021", "ALREADY_IN_DB")]
+
+
+def test_later_arrival_wins_whatever_part_file_holds_it(spark, tmp_path):
+    early, late = datetime(2025, 3, 1), datetime(2025, 3, 9)
+    rows = [("page_1.json", page(item(5, "Поздняя")), late), ("page_2.json", page(item(5, "Ранняя")), early)]
+    for row in rows:
+        files = spark.createDataFrame([row], "file_name string, body string, arrived_at timestamp")
+        files.coalesce(1).write.mode("append").parquet(str(tmp_path / "page_files.parquet"))
+    store = DirectoryStore(spark, str(tmp_path / "store"))
+    aliases = spark.createDataFrame(ALIASES, "alias_key string, city string")
+    ingest.run_page_stream(spark, str(tmp_path), store, small_state(spark), aliases)
+    found = store.read()["directory"].filter("id = 'c_0000000005'").first()
+    assert (found.name, found.updated_at, found.created_at) == ("Поздняя", late, early)
+    assert store.latest_version() == 1
