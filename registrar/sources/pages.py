@@ -91,7 +91,9 @@ def with_page(files: DataFrame, wanted: Column) -> DataFrame:
 
     The body is parsed as the first of two array elements. If it ends early or
     holds more than one value, the second is missing or elsewhere. Members are
-    NULL where they are absent or the body is no object.
+    NULL where they are absent or the body is no object. Of repeated members
+    the last counts; only beyond ``MAX_WHOLE_BODY``, the last ``items`` that is
+    an array does.
     """
     accept_repeated_members(files)
     body = before_zero(F.col("body"))
@@ -111,8 +113,10 @@ def with_page(files: DataFrame, wanted: Column) -> DataFrame:
         F.coalesce(F.try_variant_get(whole, f"$[0].{name}", kind), F.get(parts, F.lit(0))[name]).alias(name)
         for name, kind in PAGE_ENVELOPE.items()
     ]
-    valid = ends_in_zero(whole) | parts.isNotNull()
-    return parsed.select(*files.columns, F.when(wanted, valid).alias("valid"), F.struct(*fields).alias("doc"))
+    no_object = ~small & (F.json_array_length(body) == 2) & F.json_object_keys("body").isNull()
+    valid = ends_in_zero(whole) | parts.isNotNull() | F.coalesce(no_object, F.lit(False))
+    valid = F.when(wanted, valid).alias("valid")
+    return parsed.select(*files.columns, valid, F.struct(*fields).alias("doc")).withColumn("doc", F.when(F.col("valid"), F.col("doc")))
 
 
 def parsed_pages(page_files: DataFrame) -> DataFrame:

@@ -100,13 +100,20 @@ def test_readers_accept_all_that_landed(spark, sf001, tmp_path):
         assert {r.source_file: r["count"] for r in rows.groupBy("source_file").count().collect()} == expected
 
 
-def test_page_of_140_megabytes_is_read(spark):
-    item = '{"id": "c_1", "name": "' + "x" * 1000 + '"}'
-    files = spark.range(1).selectExpr(
-        "'page_1.json' as file_name",
-        f"concat('{{\"total\": 1, \"items\": [', array_join(array_repeat('{item}', 145000), ','), ']}}') as body",
-    )
-    assert files.selectExpr("octet_length(body) > 140 * 1024 * 1024").first()[0]
-    check = page_file_validation(files).first()
-    assert check.parses and check.item_count == 145_000 and check.declared_total == 1
-    assert read_json_pages(files).selectExpr("count(*)", "min(length(name))").first() == (145_000, 1000)
+def test_large_pages_are_read_item_by_item_with_the_same_result(spark, monkeypatch):
+    bodies = [content.decode("utf8") for name, content, fault, _ in FILES if "a" < name < "page_7"]
+    bodies.remove('{"items": [1], "items": {}}')  # the one difference, see with_page
+    bodies += ['{"total": 3, "items": [{"id": 5.0, "name": "a", "reviews_count": 2}, null]}', '{"items": [{"id": "\\u00e9"}]}']
+    rows = [(f"page_{i}.json", body) for i, body in enumerate(bodies)]
+    files = spark.createDataFrame(rows, "file_name string, body string")
+
+    def read():
+        checks = {r.file_name: r for r in page_file_validation(files).collect()}
+        sound = files.filter(files.file_name.isin([name for name, r in checks.items() if r.parses]))
+        return checks, sorted(map(str, read_json_pages(sound).collect()))
+
+    whole = read()
+    monkeypatch.setattr("registrar.sources.pages.MAX_WHOLE_BODY", 0)
+    by_item = read()
+    assert {name: r for name, r in by_item[0].items() if r != whole[0][name]} == {}
+    assert by_item[1] == whole[1]
