@@ -8,7 +8,8 @@
    compared by their sketches. Small sets have fewer bands, about one for
    four shingles: more than the shingles in which two similar sets differ, so
    one band at least is equal. From 160 shingles on there are 40 bands, and a
-   pair of similarity 0.8 shares none with a chance of about 1e-9.
+   pair of similarity 0.8 shares none with a chance of about 1e-9. In a set of
+   few shingles the equal band may be empty, so these are keys as well.
 4. Links between sketches whose estimated similarity (corrected for chance
    collisions of registers) comes near the threshold make clusters. Inside a
    cluster documents are compared on their full sets, unless they are
@@ -42,6 +43,8 @@ LAST_CLASS = int(math.log(REGISTERS, GROWTH)) + 1
 # Documents of a band or cluster that one side of a comparison task holds at most, on average.
 BLOCK = 1024
 KEYS = ["team", "one", "other"]
+# Sets up to this size are also compared if they share any shingle.
+FEW = 15
 # How far an estimate may lie under the threshold and still be checked: over five
 # standard deviations of an estimate from this many registers.
 MARGIN = 0.2
@@ -71,7 +74,7 @@ def band_keys(shingles: np.ndarray, registers: np.ndarray) -> np.ndarray:
     if len(shingles) < 4:
         return np.zeros(0, dtype=np.int64)
     own = min(int(math.log(len(shingles), GROWTH) + 1e-9), LAST_CLASS)
-    keys = []
+    keys = [mix(shingles)] if len(shingles) <= FEW else []
     for size_class in range(own, min(own + 1, LAST_CLASS) + 1):
         if size_class < LAST_CLASS:
             registers = sketch(shingles, ROWS * math.ceil(GROWTH ** (size_class + 1) / ROWS))
@@ -245,8 +248,10 @@ def near_duplicates(
     A text with fewer words counts as one shingle. Null, empty and blank
     texts have no shingle and link with nothing. Repeated ids count as one
     document, and rows without an id link with nothing. Other columns are
-    ignored.
+    ignored. ``percent`` must be 80 or more, which the bands are made for.
     """
+    if percent < 80:
+        raise ValueError("percent must be 80 or more: less similar sets may share no band")
     texts = docs.select(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")
     )

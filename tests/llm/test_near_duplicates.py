@@ -100,3 +100,22 @@ def test_word_hashes_do_not_depend_on_position():
     _, hashes, bounds = next(word_hashes(pa.array(["ab cd", None, "xx AB", "cd", ""])))
     assert bounds.tolist() == [0, 2, 2, 4, 5, 5]
     assert hashes[0] == hashes[3] and hashes[1] == hashes[4] and hashes[0] != hashes[1]
+
+
+def test_short_texts_lose_no_link(spark):
+    """Made-up pairs of short texts of which one has some words more at either end."""
+    rng = random.Random(11)
+    rows = []
+    for k in range(3000):
+        words = [f"v{rng.randrange(10**6)}" for _ in range(rng.randrange(8, 16))]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[rng.randrange(2) : len(words) - rng.randrange(2)]))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    linked = {r.doc_id for r in found if not r.kept}
+    sets = [shingles(text, 5) for _, text in rows]
+    true = {2 * k + 1 for k in range(3000) if 100 * len(sets[2 * k] & sets[2 * k + 1]) >= 80 * len(sets[2 * k] | sets[2 * k + 1])}
+    assert linked == true and len(true) > 1000
+
+
+def test_lower_thresholds_are_refused(spark):
+    with pytest.raises(ValueError):
+        near_duplicates(spark.createDataFrame([], "doc_id long, text string"), percent=79)
