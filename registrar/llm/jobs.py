@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from registrar.llm import contamination, language, packing, repeated_passages, s
 from registrar.llm import token_files as files
 from registrar.sources.tables import read_table
 
-# Key of the surrogates for personal data. Set your own, so that nobody can recompute them.
-SECRET = os.environ.get("SURROGATE_SECRET", "registrar")
+# Key of the surrogates for personal data, drawn anew for each process unless the environment has one.
+SECRET = os.environ.get("SURROGATE_SECRET") or secrets.token_hex(32)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

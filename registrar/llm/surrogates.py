@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrar.llm.storage import stage
+from registrar.operators.joins import left_join_nullable
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 TITLES = (
@@ -55,6 +56,8 @@ PATTERNS = {
     "name": rf"(?<!\p{{L}}){TITLED}{PARTICLES}{NAME}(?: {PARTICLES}{NAME})*+",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# What every entity has: a digit, an @, a title, or a token's letters.
+HINT = rf"[@\d]|{TITLES}|[a-f]{{32}}|AKIA"
 WOMAN = (
     r"^(?:Mrs|Ms|Miss|Frau|Fräulein|Professorin|Mme|Mlle|[Mm]adame|[Mm]ademoiselle|[Dd]octeure|[Pp]rofesseure"
     r"|[Ss]eñor(?:a|ita)|Sra|Srta|Dra|[Dd]oña|[Dd]octora|[Pp]rofesora|[Гг]-жа|[Гг]оспожа)(?!\p{L})"
@@ -109,34 +112,35 @@ def _pick(options: str, at: str) -> str:
     return f"array({', '.join(map(_sql, words))})[int(conv(substr(h, {at}, 2), 16, 10)) % {len(words)}]"
 
 
-def _name() -> str:
-    """A given name by gender and script, if there are several words, and a made-up family name.
+def _by_script(latin: str, cyrillic: str) -> str:
+    return f"if(canonical RLIKE '\\\\p{{IsCyrillic}}$', {cyrillic}, {latin})"
 
-    Family names depend on the original family name alone, so a person named
-    in full and by the family name later is still one person.
-    """
-    family = "element_at(split(canonical, ' '), -1)"
 
-    def by_script(latin: str, cyrillic: str) -> str:
-        return f"if(canonical RLIKE '\\\\p{{IsCyrillic}}$', {cyrillic}, {latin})"
+def _family() -> str:
+    """A made-up family name; each further attempt adds a syllable."""
+    drawn = _by_script(*(_pick(SYLLABLES[s], "k * 2 + 1") for s in ("latin", "cyrillic")))
+    parts = f"transform(sequence(0, 4 + least(attempt, 50)), k -> {drawn})"
+    return f"transform(array({_stream('kind, canonical')}), h -> initcap(array_join({parts}, '')))[0]"
 
-    surname = by_script(*(
-        "initcap(concat(" + ", ".join(_pick(SYLLABLES[s], str(k)) for k in (1, 3, 5, 7, 9)) + "))"
-        for s in ("latin", "cyrillic")
-    ))
-    given = by_script(*(
-        f"if(canonical RLIKE {_sql(WOMAN)}, {_pick(GIVEN[s, 'woman'], '1')}, {_pick(GIVEN[s, 'man'], '1')})"
+
+def _name() -> str:
+    """The title, given names by gender and script if there are several words, and the family's surrogate.
+
+    Each further attempt adds a given name.
+    """
+    drawn = _by_script(*(
+        f"if(canonical RLIKE {_sql(WOMAN)}, {_pick(GIVEN[s, 'woman'], 'k * 2 + 1')}, {_pick(GIVEN[s, 'man'], 'k * 2 + 1')})"
         for s in ("latin", "cyrillic")
     ))
-    surname = f"transform(array({_stream(f'kind, {family}')}), h -> {surname})[0]"
-    given = f"transform(array({_stream('kind, canonical')}), h -> {given})[0]"
+    parts = f"transform(sequence(0, least(attempt, 50)), k -> {drawn})"
+    given = f"transform(array({_stream('kind, canonical')}), h -> array_join({parts}, ' '))[0]"
     title = f"regexp_extract(canonical, {_sql('^' + TITLED)}, 0)"
     several = f"substr(canonical, length({title}) + 1) LIKE '% %'"
-    return f"concat({title}, if({several}, concat({given}, ' '), ''), {surname})"
+    return f"concat({title}, if({several}, concat({given}, ' '), ''), family)"
 
 
 def surrogate() -> Column:
-    """The surrogate of ``kind, canonical`` at an ``attempt`` with a ``secret``."""
+    """The surrogate of ``kind, canonical, family`` at an ``attempt`` with a ``secret``."""
     octets = ", ".join(f"int(conv(substr({_stream('kind, canonical')}, {k}, 4), 16, 10)) % 254 + 1" for k in (1, 5, 9, 13))
     local, domain = "substring_index(canonical, '@', 1)", "substring_index(canonical, '@', -1)"
     card = f"concat(substr(canonical, 1, 1), substr({_like('canonical')}, 2, 14), '0')"
@@ -146,12 +150,12 @@ def surrogate() -> Column:
         f"WHEN 'mail' THEN concat({_like(local)}, '@', {domain}) "
         f"WHEN 'card' THEN transform(array({card}), c -> concat(substr(c, 1, 15), {last}))[0] "
         f"WHEN 'phone' THEN concat(substr(canonical, 1, 2), substr({_like('canonical')}, 3)) "
-        f"WHEN 'name' THEN {_name()} ELSE {_like('canonical')} END"
+        f"WHEN 'name' THEN {_name()} WHEN 'family' THEN {_family()} ELSE {_like('canonical')} END"
     )
 
 
 def _assign(entities: DataFrame, secret: str) -> DataFrame:
-    """One distinct surrogate for every distinct ``kind, canonical``."""
+    """One distinct surrogate for every distinct ``kind, canonical``; names come with their ``family``'s."""
     table = entities.withColumn("attempt", F.lit(0))
     while True:
         named = table.withColumn("secret", F.lit(secret)).withColumn("surrogate", surrogate())
@@ -165,10 +169,22 @@ def _assign(entities: DataFrame, secret: str) -> DataFrame:
             return table.select("kind", "canonical", "surrogate")
         bump = again.withColumn("again", F.lit(1))
         table = table.join(bump, ["kind", "canonical"], "left").select(
-            "kind", "canonical", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt")
+            "kind", "canonical", "family", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt")
         )
 
 
+def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
+    """``kind, canonical, surrogate`` for distinct entities: families first, then the names that hold them."""
+    family = F.when(F.col("kind") == "name", F.element_at(F.split("canonical", " "), -1))
+    entities = entities.select("kind", "canonical", family.alias("original"))
+    families = entities.filter("kind = 'name'").select(F.lit("family"), "original").distinct()
+    others = entities.filter("kind <> 'name'").select("kind", "canonical")
+    table = _assign(others.union(families).withColumn("family", F.lit(None).cast("string")), secret)
+    drawn = table.filter("kind = 'family'").select(F.col("canonical").alias("original"), F.col("surrogate").alias("family"))
+    names = entities.filter("kind = 'name'").join(drawn, "original").select("kind", "canonical", "family")
+    return table.filter("kind <> 'family'").union(_assign(names, secret))
+
+
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """The rows with personal data in ``text`` replaced; all other columns stay.
 
@@ -176,15 +192,15 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     mail addresses. The same secret gives the same surrogates, unless new
     entities collide with known ones.
     """
-    key = F.xxhash64("text")
-    texts = docs.select("text").filter(F.col("text").rlike(r"[@\d]|" + TITLES))
-    found = texts.select(key.alias("key"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found"))
+    # A text's checksum, if it may hold an entity at all.
+    key = F.when(F.col("text").rlike(HINT), F.md5(F.col("text").cast("binary")))
+    found = docs.select("text").filter(key.isNotNull()).select(key.alias("key"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found"))
     found = stage(found.filter(F.size("found") > 0).dropDuplicates(["key"]), "entities")
     seen = found.select("key", F.posexplode("found").alias("at", "entity")).withColumn("kind", F.expr(kind_of("entity")))
     digits = F.regexp_replace("entity", r"\D", "")
     canonical = F.when(F.col("kind").isin("card", "phone"), digits).otherwise(F.col("entity"))
     seen = seen.withColumn("canonical", canonical)
-    table = _assign(seen.select("kind", "canonical").distinct(), secret)
+    table = assign_surrogates(seen.select("kind", "canonical").distinct(), secret)
     # Digits go back into the places where this text has its digits.
     filled = (
         "aggregate(split(entity, ''), struct('' AS done, 1 AS k), (acc, c) -> if(c RLIKE '[0-9]', "
@@ -198,8 +214,9 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("at", written.alias("s")))).alias("new entities"))
         .withColumnRenamed("key", "text key")
     )
-    joined = docs.join(ready.hint("merge"), key == F.col("text key"), "left")
+    keyed = docs.withColumn("text key", key)
+    joined = left_join_nullable(keyed, ready.hint("merge"), "text key")
     between = F.split("text", ANY, -1)
     pieces = F.zip_with(between, F.col("new entities")["s"], lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    text = F.when(F.col("text key").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
+    text = F.when(F.col("new entities").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
     return joined.select(*(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns))

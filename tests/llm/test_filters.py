@@ -25,32 +25,38 @@ def odd_documents(spark):
 
 
 def overlaps(doc, item):
-    """Whether a window of 16 words (or the whole item) is equal in 80% of its places, at any shift."""
+    """Whether a window of 16 words (or the whole item) is equal in 80% of its places, at any shift.
+
+    Items of fewer than eight words must be equal throughout.
+    """
     size = min(16, len(item))
+    needed = 100 if size < 8 else 80
     for shift in range(-len(item), len(doc)):
         equal = [0 <= k + shift < len(doc) and doc[k + shift] == w for k, w in enumerate(item)]
-        if any(sum(equal[a : a + size]) * 100 >= 80 * size for a in range(len(item) - size + 1)):
+        if any(sum(equal[a : a + size]) * 100 >= needed * size for a in range(len(item) - size + 1)):
             return True
     return False
 
 
 def test_overlaps_match_brute_force(spark):
     rng = random.Random(5)
-    items = [[f"b{k}x{rng.randrange(40)}" for _ in range(n)] for k, n in enumerate((8, 12, 16, 30, 45))]
+    sizes = (*range(1, 17), 30, 45)
+    items = [[f"b{k}x{rng.randrange(40)}" for _ in range(n)] for k, n in enumerate(sizes)]
     docs = []
-    for k in range(120):
-        part = list(items[k % 5])
-        if k % 3:
-            part = part[rng.randrange(3) : len(part) - rng.randrange(12)]
-        for at in range(k % 7, len(part), rng.choice((5, 6, 9, 99))):
+    for k in range(540):
+        part = list(items[k % len(items)])
+        if k % 4 == 0:
+            part = part[rng.randrange(3) : max(1, len(part) - rng.randrange(12))]
+        for at in rng.sample(range(len(part)), min(len(part), rng.choice((0, 1, len(part) // 5, len(part) // 5, len(part) // 4)))):
             part[at] = "other"
         docs.append([*["filler"] * rng.randrange(9), *part, *["more"] * rng.randrange(4)])
     table = spark.createDataFrame([(k, ", ".join(d).title()) for k, d in enumerate(docs)], "doc_id long, text string")
-    bench = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)] + [(9, None), (10, "a b")], "item_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)] + [(98, None), (99, " ?! ")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in contamination.find_overlaps(table, bench).collect()}
     true = {(k, i) for k, d in enumerate(docs) for i, item in enumerate(items) if overlaps(d, item)}
-    assert found <= true
-    assert len(found) >= 0.97 * len(true) > 60
+    assert found == true
+    assert {i for _, i in true} == set(range(len(items)))
+    assert contamination.find_overlaps(table, bench.filter("item_id > 90")).isEmpty()
 
 
 def test_stored_passages_are_found(spark, sf001):
@@ -77,6 +83,32 @@ def test_surrogates_are_consistent_distinct_and_formatted(spark):
     assert sorted(map(str, again)) == sorted(map(str, surrogates.replace_personal_data(table.repartition(3), "secret").collect()))
 
 
+def surrogates_of(spark, names):
+    entities = spark.createDataFrame([("name", name) for name in names], "kind string, canonical string")
+    return {r.canonical: r.surrogate for r in surrogates.assign_surrogates(entities, "secret").collect()}
+
+
+def test_families_stay_together(spark, monkeypatch):
+    # Invented people.
+    smiths = [f"Mr. {c}{d} Smith" for c in "BCDFG" for d in ("al", "en", "ir", "or")] + ["Mr. Smith", "Mrs. Smith"]
+    others = [f"Mr. Jo Mc{c}{d}" for c in "BCDFGHKL" for d in ("ab", "ed", "ig", "ol", "up")]
+    found = surrogates_of(spark, smiths + others)
+    families = {found[name].split(" ")[-1] for name in smiths}
+    assert len(families) == 1 and found["Mr. Smith"] == f"Mr. {families.pop()}"
+    assert len(set(found.values())) == len(found)
+    assert len({found[name].split(" ")[-1] for name in others}) == len(others)
+    monkeypatch.setitem(surrogates.SYLLABLES, "latin", "ba be")  # names run out at once and must grow
+    found = surrogates_of(spark, smiths + others)
+    assert len(set(found.values())) == len(smiths + others)
+
+
+def test_letters_only_access_key_is_replaced(spark):
+    text = "key AKIA" + "ABCDEFGHIJKLMNOP"  # made up
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = surrogates.replace_personal_data(table, "secret").first().text
+    assert "ABCDEF" not in found and len(found) == len(text)
+
+
 # Invented numbers and names.
 PHONES = ["+49 30 1234567", "+33 6 12 34 56 78", "+34 612 345 678", "+1 (017) 555-7713", "0049 171 1234567", "06 12 34 56 78", "030 1234567",
           "0171/1234567", "612 345 678", "91 234 56 78", "+7 (912) 345-67-89", "8 (912) 345-67-89", "+44 20 7946 0958", "(030) 123 45 67"]
