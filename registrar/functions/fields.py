@@ -187,14 +187,3 @@ def is_placeholder(c: Column, tokens=rules.PLACEHOLDERS) -> Column:
 
 def well_formed_id(c: Column) -> Column:
     return F.coalesce(c.rlike(rules.ID_PATTERN), F.lit(False))
-
-
-def fold_city_key(c: Column) -> Column:
-    """The alias key of a city name: lower case, ё as е, no white space or dashes."""
-    drop = rules.WHITESPACE_CLASS[:-1] + regex_class_escape(rules.CITY_KEY_DASHES) + "]"
-    return F.regexp_replace(F.replace(F.lower(c), F.lit("ё"), F.lit("е")), drop, "")
-
-
-def match_key(name: str, city: str, address: str) -> Column:
-    """The match key of three columns, given by name."""
-    return F.expr(match_key_sql(f"`{name}`", f"`{city}`", f"`{address}`"))

@@ -209,8 +209,3 @@ def clean_text_fields(df, sources: dict[str, str], prefix: str = ""):
         )
     df = with_sql(df, out)
     return df.drop(*[f"__{f}_{k}" for f in fields for k in ("c", "m", "w")])
-
-
-def clean_text_columns(df, field: str, source: str | None = None, prefix: str = ""):
-    """Add the clean_text stages of one field; see :func:`clean_text_fields`."""
-    return clean_text_fields(df, {field: source or field}, prefix)

@@ -57,11 +57,11 @@ def test_whitespace(spark):
 
 def test_city_rules(spark):
     values = ["москва", "  МОСКВА ", "Moscow", "РњРѕСЃРєРІР°", "Санкат-Петербург",
-              "ул. Тверская, д. 1", "Норильск", "N/A", "москва ", "Пр. Мира 5", "офис 12",
+              "ул. Тверская, д. 1", "Дудинка", "N/A", "москва ", "Пр. Мира 5", "офис 12",
               "Елкино-Северное"]
     out = clean_many(spark, "city", values)
     assert [r["city"] for r in out] == [
-        "Москва", "Москва", "Москва", "Москва", "Санкт-Петербург", None, "Норильск", "N/A",
+        "Москва", "Москва", "Москва", "Москва", "Санкт-Петербург", None, "Дудинка", "N/A",
         "Москва", None, None, "Ёлкино-Северное",
     ]
     assert [f[1] for f in fixes_of(out[8], "city")] == ["WHITESPACE_TRIMMED", "CITY_CANONICALIZED"]
@@ -80,7 +80,7 @@ RATINGS = [
     ("-", None, None, [("rating", "PLACEHOLDER_TO_NULL", "-", None)]),
     ("7.2", None, "BAD_RATING", []),
     ("-3", None, "BAD_RATING", []),
-    ("отлично", None, "BAD_RATING", []),
+    ("превосходно", None, "BAD_RATING", []),
     ("4.55", Decimal("4.6"), None, []),
     ("5.04", None, "BAD_RATING", []),
     ("4,5,6", None, "BAD_RATING", [("rating", "DECIMAL_COMMA_FIXED", "4,5,6", "4.5,6")]),
@@ -100,7 +100,7 @@ def test_ratings(spark):
 
 REVIEWS = [
     ("42", 42, None), ("", 0, None), (None, 0, None), ("45.5", None, "BAD_REVIEWS_COUNT"),
-    ("-10", None, "BAD_REVIEWS_COUNT"), ("много", None, "BAD_REVIEWS_COUNT"), ("007", 7, None),
+    ("-10", None, "BAD_REVIEWS_COUNT"), ("целая куча", None, "BAD_REVIEWS_COUNT"), ("007", 7, None),
     ("-0", 0, None), ("+5", None, "BAD_REVIEWS_COUNT"), ("5.0", None, "BAD_REVIEWS_COUNT"),
     ("N/A", None, "BAD_REVIEWS_COUNT"), ("99999999999", None, "BAD_REVIEWS_COUNT"), (" 3 ", 3, None),
 ]
@@ -134,20 +134,20 @@ def test_sites(spark):
 
 
 def test_phones(spark):
-    values = ["+7 (495) 248-44-40", "8 (925) abc-12-34", "+7", "8 (925) 123-45-6А", "нет", None,
-              "8 (925) 123 45 67", "+7 (495) 248-44-4ё"]
+    values = ["+7 (900) 371-06-52", "8 (911) xyz-70-19", "+7", "8 (911) 730-28-4А", "нет", None,
+              "8 (911) 730 28 46", "+7 (900) 371-06-5ё"]
     out = clean_many(spark, "phone", values)
     assert [(r["phone"], r["phone_norm"], r["phone_warning"]) for r in out] == [
-        ("+7 (495) 248-44-40", "74952484440", None),
-        ("8 (925) abc-12-34", "89251234", "PHONE_DIGITS"),
+        ("+7 (900) 371-06-52", "79003710652", None),
+        ("8 (911) xyz-70-19", "89117019", "PHONE_DIGITS"),
         ("+7", "7", "PHONE_DIGITS"),
-        ("8 (925) 123-45-6А", "8925123456", "PHONE_DIGITS"),
+        ("8 (911) 730-28-4А", "8911730284", "PHONE_DIGITS"),
         (None, None, None),
         (None, None, None),
-        ("8 (925) 123 45 67", "89251234567", None),
-        ("+7 (495) 248-44-4ё", "7495248444", "PHONE_DIGITS"),
+        ("8 (911) 730 28 46", "89117302846", None),
+        ("+7 (900) 371-06-5ё", "7900371065", "PHONE_DIGITS"),
     ]
-    eleven_and_letter = clean_one(spark, phone="+7 (495) 248-44-40 доб")
+    eleven_and_letter = clean_one(spark, phone="+7 (900) 371-06-52 доб")
     assert eleven_and_letter["phone_warning"] == "PHONE_LETTERS"
 
 
