@@ -5,7 +5,8 @@ feed counts them, both of which the quarantine journal needs. Each file body
 is therefore split into records with one quote-aware regular expression and
 into fields with another, all inside native expressions. The header binds
 columns by name, so reordered or extra columns still land in the right place.
-Work is spread across files; one file is one row.
+One file is one row; it is cut into stretches of whole records, which are then
+spread over the cluster, so that several tasks work on one large feed.
 """
 
 from __future__ import annotations
@@ -21,9 +22,13 @@ from registrar.sources.tables import spread_files
 # of any length without deepening the matcher's stack.
 _QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = "(?:" + _QUOTED + "(?=[,\\r\\n]|\\z)|[^,\\r\\n]*+)"
+_FIELDS = _FIELD + "(?:," + _FIELD + ")*+"
+_RECORD_END = "(?:\\r\\n|\\n|\\r|\\z)"
 # One record: fields separated by commas, ended by CR LF, LF, CR or the end.
 # A final line break leaves one empty match at the end, which is dropped.
-RECORD_PATTERN = "(" + _FIELD + "(?:," + _FIELD + ")*+)(?:\\r\\n|\\n|\\r|\\z)"
+RECORD_PATTERN = "(" + _FIELDS + ")" + _RECORD_END
+# Records that one task takes at a time.
+STRETCH = 10_000
 # One field of a record prefixed with a comma: every match consumes its comma,
 # so empty fields are never skipped.
 FIELD_PATTERN = ",(" + _QUOTED + "(?=,|\\z)|[^,]*+)"
@@ -51,6 +56,12 @@ def _without_mark(body: Column) -> Column:
     return F.regexp_replace(body, "^\\x{FEFF}", "")
 
 
+def _records(text: Column) -> Column:
+    records = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 1)
+    # The regex always ends with one empty match at the end of the text.
+    return F.slice(records, 1, F.greatest(F.size(records) - 1, F.lit(0)))
+
+
 def split_records(body: Column) -> Column:
     """All records of a feed, the header first, each as its text.
 
@@ -58,9 +69,7 @@ def split_records(body: Column) -> Column:
     double quotes; a quoted field may hold commas, line breaks and doubled
     quotes.
     """
-    records = F.regexp_extract_all(_without_mark(body), F.lit(RECORD_PATTERN), 1)
-    # The regex always ends with one empty match at the end of the body.
-    return F.slice(records, 1, F.greatest(F.size(records) - 1, F.lit(0)))
+    return _records(_without_mark(body))
 
 
 def has_bad_quotes(body: Column) -> Column:
@@ -73,16 +82,25 @@ def has_bad_quotes(body: Column) -> Column:
     return F.contains(F.regexp_replace(_without_mark(body), sound, ""), F.lit('"'))
 
 
-def feed_file_records(feed_files: DataFrame) -> DataFrame:
-    """Per file: its header names and its records (see :func:`split_records`)."""
-    staged = spread_files(feed_files).select("file_name", split_records(F.col("body")).alias("records"))
-    return staged.select(
-        "file_name",
-        F.when(F.size("records") > 0, split_fields(F.col("records")[0]))
-        .otherwise(F.array().cast("array<string>"))
-        .alias("header"),
-        F.col("records"),
-    )
+def feed_headers(feed_files: DataFrame) -> DataFrame:
+    """Per file: ``file_name``, the column names of its ``header`` (none if it is empty) and its ``body``."""
+    first = F.regexp_extract(_without_mark(F.col("body")), RECORD_PATTERN, 1)
+    empty = F.coalesce(_without_mark(F.col("body")) == "", F.lit(True))
+    header = F.when(empty, F.array().cast("array<string>")).otherwise(split_fields(first))
+    return feed_files.select("file_name", header.alias("header"), "body")
+
+
+def _stretches(feed_files: DataFrame, size: int) -> DataFrame:
+    """Each feed in stretches of ``size`` records: ``file_name, header, stretch, records``.
+
+    Only record ends are looked for before the stretches are dealt to tasks.
+    """
+    pattern = "(?:" + _FIELDS + _RECORD_END + "){1," + str(size) + "}+"
+    found = F.regexp_extract_all(_without_mark(F.col("body")), F.lit(pattern), F.lit(0))
+    # As with records, an empty match ends the list; an empty file has nothing else.
+    found = F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(1)))
+    cut = feed_headers(feed_files).select("file_name", "header", F.posexplode_outer(found).alias("stretch", "text"))
+    return spread_files(cut, "stretch").select("file_name", "header", "stretch", _records(F.col("text")).alias("records"))
 
 
 def _raw_json(header: Column, fields: Column) -> Column:
@@ -95,22 +113,23 @@ def _raw_json(header: Column, fields: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
 
 
-def records_and_headers(feed_files: DataFrame) -> DataFrame:
+def records_and_headers(feed_files: DataFrame, stretch: int = STRETCH) -> DataFrame:
     """All records of the feeds, each file's header among them.
 
     Has the columns of :func:`read_csv_feed` and ``all_blank`` (every field
     within the header's width is NULL or white space). The header is row 1, or
     has no ``row_number`` if the file is empty, and only there ``origin`` holds
-    the column names.
+    the column names. Tasks take ``stretch`` records of a file at a time.
     """
-    exploded = feed_file_records(feed_files).select(
-        F.col("file_name").alias("source_file"), "header", F.posexplode_outer("records").alias("pos", "record")
+    exploded = _stretches(feed_files, stretch).select(
+        F.col("file_name").alias("source_file"), "header", "stretch", F.posexplode_outer("records").alias("at", "record")
     )
-    exploded = exploded.withColumn("fields", split_fields(F.col("record")))
+    position = F.col("stretch").cast("long") * stretch + F.col("at")
+    exploded = exploded.withColumns({"pos": position, "fields": split_fields(F.col("record"))})
     header, fields = F.col("header"), F.col("fields")
     width = F.size(header)
     bound = F.slice(fields, 1, F.greatest(width, F.lit(1)))
-    cols = [F.col("source_file"), (F.col("pos") + 1).cast("long").alias("row_number")]
+    cols = [F.col("source_file"), (F.col("pos") + 1).alias("row_number")]
     for name in rules.FEED_COLUMNS:
         idx = F.array_position(header, F.lit(name)).cast("int")
         cols.append(F.when(idx > 0, F.try_element_at(fields, idx)).alias(name))
@@ -144,7 +163,7 @@ def check_feed_columns(feed_files: DataFrame, expected=rules.FEED_COLUMNS) -> Da
     repeats; reordered is true for the same set of names in another order.
     Case and white space matter. A wrong header is reported, not fatal.
     """
-    return header_verdicts(feed_file_records(feed_files).select("file_name", "header"), expected)
+    return header_verdicts(feed_headers(feed_files), expected)
 
 
 def header_verdicts(headers: DataFrame, expected=rules.FEED_COLUMNS) -> DataFrame:

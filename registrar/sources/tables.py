@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_files(files: DataFrame) -> DataFrame:
+def spread_files(files: DataFrame, *parts: str) -> DataFrame:
     """Spread landing files over the cluster before they are expanded into records.
 
     A landing table is small on disk (a few file bodies per block) but every
@@ -35,7 +35,8 @@ def spread_files(files: DataFrame) -> DataFrame:
     Hashing by file name over an explicit partition count (twice the
     cluster's default parallelism) keeps each file whole in one task while
     every core gets files; an explicit count is not coalesced away by
-    adaptive execution.
+    adaptive execution. Files that are cut already are spread by the columns
+    ``parts`` as well.
     """
     n = max(2 * files.sparkSession.sparkContext.defaultParallelism, 1)
-    return files.repartition(n, "file_name")
+    return files.repartition(n, "file_name", *parts)

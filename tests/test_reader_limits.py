@@ -6,10 +6,11 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from registrar import jobs
 from registrar.operators.search import search_match_totals
-from registrar.sources.feeds import read_csv_feed
+from registrar.sources.feeds import read_csv_feed, records_and_headers
 from registrar.sources.pages import page_file_validation, read_json_pages
 from registrar.sources.store import DirectoryStore, StaleAttemptError
 
@@ -26,6 +27,22 @@ def test_long_quoted_fields_and_line_separators(spark):
     assert second["id"] == "2" and second["name"] == ""
 
 
+def test_tasks_share_one_feed(spark):
+    """Made-up feeds with quoted line breaks, stray quotes, blank lines and all line ends, cut anywhere."""
+    lines = ['id,name', '1,"a\n""b"",\r\nc"', "", '2,stray " quote', "\ufeff3,x", '"', ",,", '4,"open', '5,"y"z', '6,"end"']
+    bodies = [None, "", "\ufeff", "\n", "id", "id\r", *(end.join(lines) + last for end in ("\n", "\r\n", "\r") for last in ("", end))]
+    files = spark.createDataFrame([(f"review_{k}.csv", body) for k, body in enumerate(bodies)], SCHEMA)
+    whole = sorted(map(str, records_and_headers(files).collect()))
+    assert len(whole) > 6 * 8
+    for stretch in (1, 2, 3, 7):
+        assert sorted(map(str, records_and_headers(files, stretch).collect())) == whole
+    many = "id,name\n" + "".join(f"{k},x\n" for k in range(60_000))
+    read = read_csv_feed(spark.createDataFrame([("review_1.csv", many)], SCHEMA))
+    assert all(r.row_number == int(r.id) + 2 for r in read.select("row_number", "id").collect())
+    tasks = read.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 2 and sum(r["count"] for r in tasks) == 60_000
+
+
 def test_repeated_member_names_are_valid(spark):
     body = '{"total": 1, "total": 2, "items": [{"id": "c_1", "name": "a", "name": "b"}]}'
     files = spark.createDataFrame([("page_1.json", body)], SCHEMA)
