@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from registrar.llm.groups import whole_groups
 
 SCALE = 1024
-# Rows of a block and queries of a task, on average.
-BLOCK_ROWS, QUERY_ROWS = 1 << 15, 128
+# Components of a block of rows, and of the queries that a task asks it, at most on average.
+BLOCK_VALUES = 1 << 21
+# Queries for which building a block's index pays.
+FEWEST_QUERIES = 128
 # Bits of a component that the index keeps.
 KEPT_BITS = 6
 
@@ -148,12 +150,19 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str = "v
     or hold a null or non-finite component take no part, nor do rows without
     an id; only vectors of equal length are compared. Rows with the query's
     id are its own. A query row that occurs twice is asked once.
+
+    A task holds one block of rows and one part of the queries. Both are as
+    large as memory allows, so rows are copied and indexed as seldom as
+    possible; only a search too small to busy the cluster has smaller parts.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), quantised(vector).alias("q"), is_query.alias("asked"))
     rows = rows.filter("id is not null and q is not null").withColumn("width", F.size("q"))
     queries = rows.filter("asked").select("id", "q", "width").distinct()
-    n, asked = rows.count(), queries.count()
-    blocks, parts = -(-n // BLOCK_ROWS) or 1, -(-asked // QUERY_ROWS) or 1
+    n, width = rows.agg(F.count("*"), F.max("width")).first()
+    asked, held = queries.count(), max(BLOCK_VALUES // (width or 1), 1)
+    blocks = -(-n // held) or 1
+    idle = -(-vectors.sparkSession.sparkContext.defaultParallelism // blocks)
+    parts = max(-(-asked // held), min(idle, -(-asked // FEWEST_QUERIES)), 1)
     number = F.xxhash64("id", "q")
 
     def spread(count: int) -> Column:
