@@ -15,19 +15,20 @@
    cluster documents are compared on their full sets, unless they are
    connected already.
 
-Large bands and clusters are cut into blocks, and each pair of blocks is
-compared in a task of its own, so memory stays bounded.
+Large bands and clusters are cut into blocks, so memory stays bounded. Blocks
+are first compared within themselves, which connects most of a group of near
+copies; only documents that stay outside then meet the other blocks.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrar.llm.groups import connected_components, whole_groups
@@ -42,7 +43,11 @@ GROWTH = 1.25
 LAST_CLASS = int(math.log(REGISTERS, GROWTH)) + 1
 # Documents of a band or cluster that one side of a comparison task holds at most, on average.
 BLOCK = 1024
+# How often the members of a large band or cluster are dealt to blocks anew.
+DEALS = 2
 KEYS = ["team", "one", "other"]
+# A member of a band or cluster, the pairs of blocks in which it meets others, and its component if known.
+MEMBER = ["team", "id", "meets", "label"]
 # Sets up to this size are also compared if they share any shingle.
 FEW = 15
 # How far an estimate may lie under the threshold and still be checked: over five
@@ -133,8 +138,8 @@ def _with_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
             ]
             part = batch.slice(row, len(sets))
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(part.schema.get_field_index(c)) for c in ("team", "blocks", "id")), pa.array(sets, pa.binary())],
-                names=["team", "blocks", "id", "shingles"],
+                [*(part.column(part.schema.get_field_index(c)) for c in MEMBER), pa.array(sets, pa.binary())],
+                names=[*MEMBER, "shingles"],
             )
 
 
@@ -155,9 +160,15 @@ def _near(label: np.ndarray, sizes: np.ndarray, i: int, percent: int) -> np.ndar
     return np.flatnonzero(near) + i + 1
 
 
-def link_sketches(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def _labels(table: pa.Table, a: int, b: int) -> np.ndarray:
+    """A number for each member of a group, the same for those that are connected already."""
+    known = table.column("label").slice(a, b - a)
+    return np.arange(b - a) if known.null_count else np.unique(known.to_numpy(), return_inverse=True)[1]
+
+
+def link_sketches(sizes: np.ndarray, sketches: np.ndarray, label: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect all members whose sketches come near the threshold."""
-    label, links = np.arange(len(sizes)), []
+    links = []
     for i in range(len(sizes) - 1):
         near = _near(label, sizes, i, percent)
         if len(near):
@@ -169,12 +180,11 @@ def link_sketches(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> list
     return links
 
 
-def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def link_sets(sets: list[np.ndarray], label: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links of similar sets that connect just the members which all such links connect."""
     if len(sets) == 2:
         return [(0, 1)] if _same(sets[0], sets[1], percent) else []
-    label, links = np.arange(len(sets)), []
-    sizes = np.array([len(s) for s in sets])
+    links, sizes = [], np.array([len(s) for s in sets])
     sketches = np.stack([sketch(s) for s in sets])
     for i in range(len(sets) - 1):
         near = _near(label, sizes, i, percent)
@@ -203,7 +213,7 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         links = []
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             if b - a > 1:
-                found = link_sketches(sizes[a:b], sketches[a:b], percent)
+                found = link_sketches(sizes[a:b], sketches[a:b], _labels(table, a, b), percent)
                 links += [(a + i, a + j) for i, j in found]
         yield _pairs(ids, links)
 
@@ -215,20 +225,58 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             if b - a > 1:
                 sets = table.column("shingles").slice(a, b - a).to_pylist()
-                found = link_sets([np.frombuffer(s, dtype=np.uint64) for s in sets], percent)
+                found = link_sets([np.frombuffer(s, dtype=np.uint64) for s in sets], _labels(table, a, b), percent)
                 links += [(a + i, a + j) for i, j in found]
         yield _pairs(ids, links)
 
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
-    """Deal rows of ``team, blocks, id, ...`` to one task for each pair of a team's blocks."""
-    rows = (
-        rows.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("peer", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"one": F.least("own", "peer"), "other": F.greatest("own", "peer")})
-        .drop("own", "peer", "blocks")
-    )
-    return rows.repartition(*KEYS).sortWithinPartitions(*KEYS, "id")
+def _meeting(own: Column, other: Column) -> Column:
+    return F.struct(own.cast("int").alias("one"), other.cast("int").alias("other"))
+
+
+def _components(
+    members: DataFrame,
+    describe: Callable[[DataFrame], DataFrame],
+    compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+) -> DataFrame:
+    """``node, component`` of the members (``team, id``) that links inside their teams connect.
+
+    ``describe`` adds what ``compare`` needs to find links. Teams of several
+    blocks are dealt to blocks anew a few times and compared within them.
+    Then members outside a team's largest component meet all others, and
+    those inside it meet only the ones outside. So a group of near copies is
+    not copied to every pair of its blocks.
+    """
+
+    def links(rows: DataFrame) -> DataFrame:
+        dealt = describe(rows.select(*MEMBER)).select("*", F.inline("meets")).drop("meets")
+        return dealt.repartition(*KEYS).sortWithinPartitions(*KEYS, "id").mapInArrow(compare, "a long, b long")
+
+    sizes = stage(members.groupBy("team").agg(F.count("*").alias("n")).filter("n > 1"), "teams")
+    members = members.join(sizes.hint("merge"), "team")
+    large, blocks = F.col("n") > BLOCK, F.ceil(F.col("n") / BLOCK)
+    deals = F.array(*(_meeting(F.pmod(F.xxhash64("id", "team", F.lit(d)), blocks), F.lit(d)) for d in range(DEALS)))
+    once = F.array(_meeting(F.lit(0), F.lit(0)))
+    meets = F.when(large, deals).otherwise(once)
+    found = connected_components(links(members.withColumns({"meets": meets, "label": F.lit(None).cast("long")})), "a", "b")
+    if sizes.filter(large).isEmpty():
+        return found
+
+    placed = members.filter(large).join(found.hint("merge"), F.col("id") == F.col("node"), "left")
+    placed = placed.select("team", "id", F.coalesce("component", "id").alias("label"))
+    parts = placed.groupBy("team", "label").agg(F.count("*").alias("n")).groupBy("team")
+    parts = parts.agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("total")).filter("main.n < total")
+    parts = stage(parts, "teams")
+    if parts.isEmpty():
+        return found
+    inner = F.ceil(F.col("main.n") / BLOCK).cast("int")
+    outer = F.ceil((F.col("total") - F.col("main.n")) / BLOCK).cast("int")
+    inside, number = F.col("label") == F.col("main.label"), F.xxhash64("id")
+    own = F.when(inside, F.pmod(number, inner)).otherwise(inner + F.pmod(number, outer)).cast("int")
+    peers = F.sequence(F.when(inside, inner).otherwise(0), inner + outer - 1)
+    meets = F.transform(peers, lambda peer: _meeting(F.least(own, peer), F.greatest(own, peer)))
+    more = links(placed.join(parts.hint("merge"), "team").withColumn("meets", meets))
+    return connected_components(found.union(more), "node", "component")
 
 
 def near_duplicates(
@@ -272,22 +320,21 @@ def near_duplicates(
         .select("set_key", "copies", "first.*")
     )
     classes = stage(classes, "classes")
-    blocks = F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks")
-    entries = classes.select("id", F.explode("bands").alias("team"))
-    shared = entries.groupBy("team").agg(blocks, F.count("*").alias("n")).filter("n > 1").drop("n")
-    banded = entries.join(shared.hint("merge"), "team").join(
-        classes.select("id", "n_shingles", "sketch").hint("merge"), "id"
+    sketches = classes.select("id", "n_shingles", "sketch").hint("merge")
+    clusters = _components(
+        classes.select("id", F.explode("bands").alias("team")),
+        lambda rows: rows.join(sketches, "id"),
+        lambda rows: _compare(rows, percent),
     )
-    near = _in_blocks(banded).mapInArrow(lambda rows: _compare(rows, percent), "a long, b long")
-    clusters = stage(connected_components(near, "a", "b"), "clusters")
-    members = clusters.join(clusters.groupBy("component").agg(blocks), "component").select(
-        F.col("node").alias("id"), F.col("component").alias("team"), "blocks"
-    )
-    sets = texts.join(members.hint("merge"), "id").mapInArrow(
-        lambda batches: _with_sets(batches, words), "team long, blocks int, id long, shingles binary"
+    clusters = stage(clusters, "clusters")
+    groups = _components(
+        clusters.select(F.col("node").alias("id"), F.col("component").alias("team")),
+        lambda rows: texts.join(rows.hint("merge"), "id").mapInArrow(
+            lambda batches: _with_sets(batches, words),
+            "team long, id long, meets array<struct<one: int, other: int>>, label long, shingles binary",
+        ),
+        lambda rows: _confirm(rows, percent),
     )
-    links = _in_blocks(sets).mapInArrow(lambda rows: _confirm(rows, percent), "a long, b long")
-    groups = connected_components(links, "a", "b")
     copied = classes.filter("copies > 1").select("set_key", F.col("id").alias("first_id"))
     result = (
         described.drop("sketch", "bands")

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from registrar.llm import near_duplicates as module
 from registrar.llm.groups import connected_components
 from registrar.llm.near_duplicates import estimate, near_duplicates, sketch
 from registrar.llm.words import mix, word_hashes
@@ -67,6 +68,14 @@ def test_groups_match_brute_force(spark, size, percent):
     assert found == {i: (n, c, i == c) for i, (n, c) in expected.items()}
 
 
+@pytest.mark.parametrize("block", [8, 60])
+def test_groups_of_many_blocks_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(module, "BLOCK", block)
+    rows = list(enumerate(edited_copies(2, 700)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, 3, 85)
+
+
 def test_stored_documents_match_brute_force(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
