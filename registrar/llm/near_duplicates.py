@@ -15,9 +15,9 @@
    cluster documents are compared on their full sets, unless they are
    connected already.
 
-Large bands and clusters are cut into blocks, so memory stays bounded. Blocks
-are first compared within themselves, which connects most of a group of near
-copies; only documents that stay outside then meet the other blocks.
+Large bands and clusters are cut into blocks, so memory stays bounded. Where
+there are many blocks, documents are first compared inside each, which connects
+most of a group of near copies; only those that stay outside meet other blocks.
 """
 
 from __future__ import annotations
@@ -43,8 +43,9 @@ GROWTH = 1.25
 LAST_CLASS = int(math.log(REGISTERS, GROWTH)) + 1
 # Documents of a band or cluster that one side of a comparison task holds at most, on average.
 BLOCK = 1024
-# How often the members of a large band or cluster are dealt to blocks anew.
-DEALS = 2
+# Up to this many blocks all meet each other. The members of more blocks are first
+# dealt to blocks anew this often.
+FEW_BLOCKS, DEALS = 8, 2
 KEYS = ["team", "one", "other"]
 # A member of a band or cluster, the pairs of blocks in which it meets others, and its component if known.
 MEMBER = ["team", "id", "meets", "label"]
@@ -234,6 +235,12 @@ def _meeting(own: Column, other: Column) -> Column:
     return F.struct(own.cast("int").alias("one"), other.cast("int").alias("other"))
 
 
+def _all_meetings(own: Column, first: Column, end: Column) -> Column:
+    """The pairs of a member's own block with the blocks from ``first`` to before ``end``."""
+    peers = F.sequence(first, end - 1)
+    return F.transform(peers, lambda peer: _meeting(F.least(own, peer), F.greatest(own, peer)))
+
+
 def _components(
     members: DataFrame,
     describe: Callable[[DataFrame], DataFrame],
@@ -241,8 +248,9 @@ def _components(
 ) -> DataFrame:
     """``node, component`` of the members (``team, id``) that links inside their teams connect.
 
-    ``describe`` adds what ``compare`` needs to find links. Teams of several
-    blocks are dealt to blocks anew a few times and compared within them.
+    ``describe`` adds what ``compare`` needs to find links. In teams of a few
+    blocks, every two blocks meet. Teams of more are dealt to blocks anew a few
+    times and compared within them.
     Then members outside a team's largest component meet all others, and
     those inside it meet only the ones outside. So a group of near copies is
     not copied to every pair of its blocks.
@@ -254,10 +262,9 @@ def _components(
 
     sizes = stage(members.groupBy("team").agg(F.count("*").alias("n")).filter("n > 1"), "teams")
     members = members.join(sizes.hint("merge"), "team")
-    large, blocks = F.col("n") > BLOCK, F.ceil(F.col("n") / BLOCK)
+    large, blocks = F.col("n") > BLOCK * FEW_BLOCKS, F.ceil(F.col("n") / BLOCK).cast("int")
     deals = F.array(*(_meeting(F.pmod(F.xxhash64("id", "team", F.lit(d)), blocks), F.lit(d)) for d in range(DEALS)))
-    once = F.array(_meeting(F.lit(0), F.lit(0)))
-    meets = F.when(large, deals).otherwise(once)
+    meets = F.when(large, deals).otherwise(_all_meetings(F.pmod(F.xxhash64("id"), blocks), F.lit(0), blocks))
     found = connected_components(links(members.withColumns({"meets": meets, "label": F.lit(None).cast("long")})), "a", "b")
     if sizes.filter(large).isEmpty():
         return found
@@ -273,8 +280,7 @@ def _components(
     outer = F.ceil((F.col("total") - F.col("main.n")) / BLOCK).cast("int")
     inside, number = F.col("label") == F.col("main.label"), F.xxhash64("id")
     own = F.when(inside, F.pmod(number, inner)).otherwise(inner + F.pmod(number, outer)).cast("int")
-    peers = F.sequence(F.when(inside, inner).otherwise(0), inner + outer - 1)
-    meets = F.transform(peers, lambda peer: _meeting(F.least(own, peer), F.greatest(own, peer)))
+    meets = _all_meetings(own, F.when(inside, inner).otherwise(0), inner + outer)
     more = links(placed.join(parts.hint("merge"), "team").withColumn("meets", meets))
     return connected_components(found.union(more), "node", "component")
 
