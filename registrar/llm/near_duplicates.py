@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrar.llm.groups import connected_components, whole_groups
+from registrar.llm.memory import returns_memory
 from registrar.llm.storage import stage
 from registrar.llm.words import mix, shingle_set, word_hashes
 
@@ -102,6 +103,7 @@ def estimate(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return (equal / np.maximum(filled, 1) - chance) / (1 - chance)
 
 
+@returns_memory
 def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, keys, sketches, bands = [], [], [], []
@@ -130,6 +132,7 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
         )
 
 
+@returns_memory
 def _with_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, hashes, bounds in word_hashes(batch.column(batch.schema.get_field_index("text"))):
@@ -205,6 +208,7 @@ def _pairs(ids: np.ndarray, links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[at[:, k]]) for k in (0, 1)], names=["a", "b"])
 
 
+@returns_memory
 def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Candidate links of each band, by sketches."""
     for table, bounds in whole_groups(batches, KEYS):
@@ -219,6 +223,7 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield _pairs(ids, links)
 
 
+@returns_memory
 def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links of each cluster, by full sets."""
     for table, bounds in whole_groups(batches, KEYS):

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from registrar.llm.memory import returns_memory
 from registrar.llm.sampling import labelled_sample
 from registrar.llm.storage import stage
 from registrar.llm.words import word_hashes
@@ -166,6 +167,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
     return OrdinalModel(features, *fit_ordinal(x, grades, np.where(toxic, counts[1], counts[0])))
 
 
+@returns_memory
 def _score(batches: Iterator[pa.RecordBatch], model: OrdinalModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, rows, text, feature, _ in _found(batch.column(batch.num_columns - 1), model.features):
@@ -191,6 +193,7 @@ def score(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     )
 
 
+@returns_memory
 def _clean(batches: Iterator[pa.RecordBatch], model: OrdinalModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = [p for scored in _score([batch], model) for p in scored.column("toxic").to_pylist()]
