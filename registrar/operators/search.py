@@ -27,6 +27,10 @@ _PY_WHITESPACE = re.compile("^" + _PY_WS_CLASS + "+|" + _PY_WS_CLASS + "+$")
 TOP_K_LIMIT = 10_000
 # Places in the order of all companies that one task ranks at most for one search.
 BLOCK = 100_000
+# Lengths of the name substrings by which terms are looked up.
+PARTS = (1, 2, 3, 6)
+# What tells searches apart.
+SEARCH = ("term_id", "filter_id")
 PAGE_COLUMNS = (
     "id", "name", "category", "city", "address", "rating", "reviews_count", "site", "phone",
 )
@@ -166,7 +170,6 @@ def js_number(text: Column) -> Column:
     notation is parsed, ``Infinity`` is infinite and anything else is NaN.
     """
     from registrar.functions.fields import DECIMAL_TEXT
-    from registrar.functions.text import trim_whitespace
 
     t = trim_whitespace(text)
     return (
@@ -193,12 +196,9 @@ def _trunc_clamp(x: Column, low, high: Column | int) -> Column:
 def parse_requests(requests: DataFrame) -> DataFrame:
     """One row per request id with its normalised filters and raw paging values.
 
-    term is the trimmed, lower-cased search ('' = no name filter); city and
-    category are NULL when empty (no filter) and kept untrimmed otherwise.
-    qkey identifies the distinct filter combination.
+    term is the trimmed, lower-cased search ('' = no name filter). filter_key
+    names the city and category, untrimmed; empty ones add no filter.
     """
-    from registrar.functions.text import trim_whitespace
-
     once = requests.dropDuplicates(["request_id"])
     term = F.lower(F.coalesce(trim_whitespace(F.col("search")), F.lit("")))
     city = F.when(F.col("city") != "", F.col("city"))
@@ -207,20 +207,13 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         js_number(F.col("per_page"))
     )
     page = F.when(F.col("page").isNull(), F.lit(1.0)).otherwise(js_number(F.col("page")))
-    out = once.select(
+    return once.select(
         "request_id",
         term.alias("term"),
-        city.alias("q_city"),
-        category.alias("q_category"),
+        _filter_key(city, category).alias("filter_key"),
         _trunc_clamp(per_page, 1, rules.MAX_PER_PAGE).alias("per_page"),
         page.alias("page_value"),
     )
-    return out.withColumn("qkey", F.to_json(F.struct("term", "q_city", "q_category")))
-
-
-def _grams_sql(text: str, k: int) -> str:
-    """Distinct overlapping substrings of length k, found by one regular expression."""
-    return f"array_distinct(regexp_extract_all({text}, r'(?s)(?=(.{{{k}}}))', 1))"
 
 
 def _filter_key(city: Column, category: Column) -> Column:
@@ -235,53 +228,62 @@ def _filter_keys() -> Column:
     return F.array_distinct(F.array(*[_filter_key(*pair) for pair in pairs]))
 
 
-def unnamed_matches(companies: DataFrame, queries: DataFrame) -> DataFrame:
-    """(qkey, place) of every match of the searches without a name filter."""
-    asked_filters = _filter_key(F.col("q_city"), F.col("q_category")).alias("fkey")
-    asked = queries.filter(F.col("term") == "").select("qkey", asked_filters).distinct()
-    combos = companies.select("place", F.explode(_filter_keys()).alias("fkey"))
-    return combos.join(broadcast_if_small(asked), "fkey").select("qkey", "place")
+def _numbered(values: DataFrame, name: str) -> DataFrame:
+    """The distinct values, each with a number that stands for it in large joins."""
+    return stage(values.distinct().withColumn(name, F.monotonically_increasing_id()))
 
 
-def named_matches(companies: DataFrame, queries: DataFrame) -> DataFrame:
-    """(qkey, place) of every match of the searches with a name filter.
+def _parts_sql(text: str, lengths) -> str:
+    """Distinct overlapping substrings of the given lengths."""
+    found = [f"regexp_extract_all({text}, r'(?s)(?=(.{{{k}}}))', 1)" for k in lengths]
+    return f"array_distinct(concat({', '.join(found)}))"
 
-    Candidates come from an index of name substrings of the term's length
-    (capped at three), keyed by the filter combination too and keeping only
-    substrings that some term contains. Each term looks up its least frequent
-    substring, and candidates are then checked with the exact containment
-    test. No pair is formed that a join key does not justify.
-    """
-    asked_filters = _filter_key(F.col("q_city"), F.col("q_category")).alias("fkey")
-    named = queries.filter(F.col("term") != "").select("qkey", "term", asked_filters).distinct()
-    names = companies.select("place", F.lower("name").alias("lname"), _filter_keys().alias("fkeys"))
-    term_grams = None
-    index = None
-    for k in (1, 2, 3):
-        tg = named.filter(F.least(F.length("term"), F.lit(3)) == k).select(
-            "*", F.explode(F.expr(_grams_sql("term", k))).alias("gram")
-        )
-        ix = names.select("*", F.explode(F.expr(_grams_sql("lname", k))).alias("gram"))
-        term_grams = tg if term_grams is None else term_grams.unionByName(tg)
-        index = ix if index is None else index.unionByName(ix)
-    keys = ["gram", "fkey"]
-    term_grams = stage(term_grams)
-    index = index.join(broadcast_if_small(term_grams.select("gram").distinct()), "gram", "left_semi")
-    index = index.select("place", "lname", "gram", F.explode("fkeys").alias("fkey"))
-    index = stage(index.join(broadcast_if_small(term_grams.select(*keys).distinct()), keys, "left_semi"))
-    freq = index.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+def _rarest_parts(names: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each term the substring to look it up by: of its longest, the one that fewest names have."""
+    cases = " ".join(f"WHEN length(term) >= {k} THEN {_parts_sql('term', [k])}" for k in PARTS[::-1])
+    longest = F.expr(f"CASE {cases} END")
+    parts = stage(terms.filter("term <> ''").select("term_id", "term", F.explode(longest).alias("part")))
+    asked = broadcast_if_small(parts.select("part").distinct())
+    used = names.select(F.explode(F.expr(_parts_sql("lname", PARTS))).alias("part")).join(asked, "part")
+    counts = used.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     # A substring that no company has ranks first: its term finds nothing.
-    rarest = (
-        term_grams.join(freq, keys, "left")
-        .groupBy("qkey", "term", "fkey")
-        .agg(F.min_by("gram", F.struct(F.coalesce("n", F.lit(0)), "gram")).alias("gram"))
-    )
-    return rarest.join(index, keys).filter(F.contains("lname", "term")).select("qkey", "place")
+    rank = F.struct(F.coalesce("n", F.lit(0)), "part")
+    return stage(parts.join(counts, "part", "left").groupBy("term_id", "term").agg(F.min_by("part", rank).alias("part")))
 
 
-def _answered(parsed: DataFrame, totals: DataFrame) -> DataFrame:
+def term_matches(companies: DataFrame, terms: DataFrame, filters: DataFrame) -> DataFrame:
+    """(term_id, filter_ids, place) for every term and company whose name has it.
+
+    filter_ids are the asked filter combinations that the company satisfies.
+    Terms and filters are sent to the companies, which stay where they are: each
+    name looks up its substrings among those that terms are found by, and
+    candidates are then checked with the exact containment test.
+    """
+    home = _filter_key(F.col("city"), F.col("category")).alias("home")
+    homes = companies.select("city", "category").distinct().select(home, F.explode(_filter_keys()).alias("filter_key"))
+    fitting = homes.join(broadcast_if_small(filters), "filter_key")
+    fitting = stage(fitting.groupBy("home").agg(F.collect_list("filter_id").alias("filter_ids")))
+    names = companies.select("place", F.lower("name").alias("lname"), home).join(broadcast_if_small(fitting), "home")
+    lookup = broadcast_if_small(_rarest_parts(names, terms))
+    named = names.select("*", F.explode(F.expr(_parts_sql("lname", PARTS))).alias("part")).join(lookup, "part")
+    unnamed = names.crossJoin(F.broadcast(terms.filter("term = ''").select("term_id")))
+    columns = ("term_id", "filter_ids", "place")
+    return named.filter(F.contains("lname", "term")).select(*columns).unionByName(unnamed.select(*columns))
+
+
+def _asked(requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Parsed requests by the numbers of their term and filters, and both lists."""
+    parsed = stage(parse_requests(requests))
+    terms = _numbered(parsed.select("term"), "term_id")
+    filters = _numbered(parsed.select("filter_key"), "filter_id")
+    numbered = parsed.join(broadcast_if_small(terms), "term").join(broadcast_if_small(filters), "filter_key")
+    return numbered.drop("term", "filter_key"), terms, filters
+
+
+def _answered(asked: DataFrame, totals: DataFrame) -> DataFrame:
     """Requests with their number of matches and clamped page."""
-    with_totals = parsed.join(totals, "qkey", "left").withColumn(
+    with_totals = asked.join(totals, list(SEARCH), "left").withColumn(
         "total", F.coalesce(F.col("total"), F.lit(0)).cast("long")
     )
     pages = F.greatest(F.lit(1), F.ceil(F.col("total") / F.col("per_page"))).cast("long")
@@ -292,12 +294,13 @@ def _answered(parsed: DataFrame, totals: DataFrame) -> DataFrame:
 
 def search_match_totals(full: DataFrame, requests: DataFrame) -> DataFrame:
     """For every logged request: matches, and the page and page size it would get."""
-    parsed = stage(parse_requests(requests))
+    asked, terms, filters = _asked(requests)
     # Only counted, so the companies need no order.
     companies = full.select("name", "city", "category", F.lit(0).alias("place"))
-    matches = unnamed_matches(companies, parsed).unionByName(named_matches(companies, parsed))
-    answered = _answered(parsed, matches.groupBy("qkey").agg(F.count(F.lit(1)).alias("total")))
-    return answered.select(
+    matches = term_matches(companies, terms, filters).select("term_id", F.explode("filter_ids").alias("filter_id"))
+    # Staged, so that the join goes by the size that the counts really have.
+    totals = stage(matches.groupBy(*SEARCH).agg(F.count(F.lit(1)).alias("total")))
+    return _answered(asked, totals.hint("merge")).select(
         "request_id",
         "total",
         F.col("page").cast("int"),
@@ -334,7 +337,7 @@ def search_request_batch(full: DataFrame, requests: DataFrame) -> DataFrame:
     Matches are counted by search and block of places; only blocks that a
     requested page touches are ranked, and page columns are joined last.
     """
-    parsed = stage(parse_requests(requests))
+    asked, terms, filters = _asked(requests)
     # Ties beyond (reviews, name, id) only occur for repeated stored rows; the
     # remaining columns make the order total.
     companies = number_rows(
@@ -343,39 +346,38 @@ def search_request_batch(full: DataFrame, requests: DataFrame) -> DataFrame:
         0,
         "place",
     ).drop("__desc")
-    matches = unnamed_matches(companies, parsed).unionByName(stage(named_matches(companies, parsed)))
-    matches = matches.withColumn("block", F.floor(F.col("place") / BLOCK))
-    earlier = Window.partitionBy("qkey").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = stage(
-        matches.groupBy("qkey", "block")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    matches = term_matches(companies, terms, filters).select(
+        "term_id", F.explode("filter_ids").alias("filter_id"), "place", F.floor(F.col("place") / BLOCK).alias("block")
     )
-    answered = _answered(parsed, blocks.groupBy("qkey").agg(F.sum("n").alias("total")))
-    answered = answered.filter(F.col("total") > 0)
-    page_key = ["qkey", "page", "per_page"]
+    earlier = Window.partitionBy(*SEARCH).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = matches.groupBy(*SEARCH, "block").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.join(asked.select(*SEARCH).distinct().hint("merge"), list(SEARCH), "left_semi")
+    blocks = stage(counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    answered = _answered(asked, blocks.groupBy(*SEARCH).agg(F.sum("n").alias("total")))
+    answered = stage(answered.filter(F.col("total") > 0))
+    page_key = [*SEARCH, "page", "per_page"]
     pages = answered.select(
         *page_key,
         ((F.col("page") - 1) * F.col("per_page") + 1).alias("lo"),
         F.least(F.col("page") * F.col("per_page"), F.col("total")).alias("hi"),
     ).distinct()
-    touched = (
-        pages.join(blocks, "qkey")
+    touched = stage(
+        pages.join(blocks, list(SEARCH))
         .filter((F.col("before") < F.col("hi")) & (F.col("before") + F.col("n") >= F.col("lo")))
-        .select("qkey", "block", "before")
+        .select(*SEARCH, "block", "before")
         .distinct()
     )
-    in_block = Window.partitionBy("qkey", "block").orderBy("place")
-    ranked = matches.join(touched, ["qkey", "block"]).select(
-        "qkey", "place", (F.col("before") + F.row_number().over(in_block)).alias("rank")
+    in_block = Window.partitionBy(*SEARCH, "block").orderBy("place")
+    ranked = matches.join(broadcast_if_small(touched), [*SEARCH, "block"]).select(
+        *SEARCH, "place", (F.col("before") + F.row_number().over(in_block)).alias("rank")
     )
     rows = (
         pages.select(*page_key, "lo", F.explode(F.sequence("lo", "hi")).alias("rank"))
-        .join(ranked, ["qkey", "rank"])
+        .join(ranked.hint("merge"), [*SEARCH, "rank"])
         .select(*page_key, "place", (F.col("rank") - F.col("lo") + 1).cast("int").alias("position"))
-        .join(companies, "place")
+        .join(companies.hint("merge"), "place")
     )
-    return answered.join(rows, page_key).select(
+    return answered.join(rows.hint("merge"), page_key).select(
         "request_id",
         "position",
         *PAGE_COLUMNS,

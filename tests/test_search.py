@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import re
 
+import pytest
+
 from registrar import jobs
 from registrar.operators import search
 
@@ -78,3 +80,44 @@ def test_single_search_paging(spark, sf001):
     first = search.search_companies(full, search="%", page=0, per_page=-5).collect()
     assert all("%" in r.name for r in first)
     assert len(first) <= 1
+
+
+def joins(spark, job, folder, threshold):
+    """The joins of a job's last plan, if frames up to ``threshold`` may be sent to every task unasked."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        plan = job(spark, folder)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    return re.findall(r"BroadcastHashJoin|SortMergeJoin|BroadcastNestedLoopJoin", plan)
+
+
+@pytest.mark.parametrize("job", [jobs.search_match_totals])
+def test_joins_of_matches_do_not_trust_estimated_sizes(spark, sf0001, job):
+    """Estimates don't see how many substrings or matches a name has, so a large frame could go to the driver."""
+    assert joins(spark, job, sf0001, "10MB") == joins(spark, job, sf0001, "-1")
+
+
+def test_terms_of_every_length(spark):
+    names = ["Ab", "abcdefg", "ABCDEFGH xy", "a\nb", "𝒳𝒴𝒵 abc", "", None]
+    full = spark.createDataFrame(
+        [(str(i), n, "K" if i % 2 else None, "C") for i, n in enumerate(names)], "id string, name string, category string, city string"
+    )
+    terms = ["a", "ab", "abc", "abcd", "bcdefg", "abcdefgh", "H XY", "\n", "𝒴", "𝒳𝒴𝒵", "zz", " ", None]
+    asked = [(t, city, cat) for t in terms for city in (None, "", "C", "c") for cat in (None, "K")]
+    requests = spark.createDataFrame(
+        [(i, *a, None, None) for i, a in enumerate(asked)],
+        "request_id long, search string, city string, category string, page string, per_page string",
+    )
+    rows = [r.asDict() for r in full.collect()]
+    got = {r.request_id: r.total for r in search.search_match_totals(full, requests).collect()}
+    for i, (term, city, category) in enumerate(asked):
+        term = WS.sub("", term or "").lower()
+        want = [
+            r for r in rows
+            if (not term or term in (r["name"] or "").lower())
+            and (not city or r["city"] == city)
+            and (not category or r["category"] == category)
+        ]
+        assert got[i] == len(want), asked[i]
