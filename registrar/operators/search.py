@@ -323,7 +323,7 @@ def search_request_stats(full: DataFrame, requests: DataFrame) -> DataFrame:
         F.nullif("category", F.lit("")).alias("category"),
     ).distinct()
     totals = search_match_totals(full, requests).select("request_id", "total").distinct()
-    stats = filters.join(totals, "request_id").groupBy("search", "city", "category").agg(
+    stats = filters.join(totals.hint("merge"), "request_id").groupBy("search", "city", "category").agg(
         F.countDistinct("request_id").alias("requests"), F.max("total").cast("long").alias("results")
     )
     return stats.withColumn("finds_nothing", F.col("results") == 0)

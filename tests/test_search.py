@@ -93,7 +93,7 @@ def joins(spark, job, folder, threshold):
     return re.findall(r"BroadcastHashJoin|SortMergeJoin|BroadcastNestedLoopJoin", plan)
 
 
-@pytest.mark.parametrize("job", [jobs.search_match_totals])
+@pytest.mark.parametrize("job", [jobs.search_match_totals, jobs.search_request_stats])
 def test_joins_of_matches_do_not_trust_estimated_sizes(spark, sf0001, job):
     """Estimates don't see how many substrings or matches a name has, so a large frame could go to the driver."""
     assert joins(spark, job, sf0001, "10MB") == joins(spark, job, sf0001, "-1")
