@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrar import rules
-from registrar.operators.cleaning import clean_records
+from registrar.operators.cleaning import clean_records, for_load
 from registrar.operators.dimensions import extend_dimension
 from registrar.operators.journals import (
     LEDGER_COLUMNS,
@@ -58,7 +58,7 @@ def plan_page_arrivals(
     file in that order.
     """
     files = arrivals(page_files)
-    rows = stage(clean_records(items_and_totals(parsed_pages(page_files)), aliases), "cleaned")
+    rows = stage(for_load(clean_records(items_and_totals(parsed_pages(page_files)), aliases)), "cleaned")
     totals = rows.filter("origin is not null").select("source_file", F.col("origin").alias("declared_total"))
     cleaned = rows.filter("row_number is not null").drop("origin")
     when = broadcast_if_small(files)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrar import rules
-from registrar.operators.cleaning import clean_records
+from registrar.operators.cleaning import clean_records, for_load
 from registrar.operators.dimensions import extend_dimension
 from registrar.operators.journals import (
     append_run_ledger,
@@ -64,7 +64,7 @@ def plan_page_load(
     The directory is written once, because its counts come from ids alone.
     """
     require_page_files(page_files)
-    cleaned = stage(clean_records(items_and_totals(parsed_pages(page_files)), aliases), "cleaned")
+    cleaned = stage(for_load(clean_records(items_and_totals(parsed_pages(page_files)), aliases)), "cleaned")
     records = cleaned.filter("row_number is not null").drop("origin")
     classified = stage(classify_json(records), "classified")
     accepted = classified.filter(F.col("reason_code").isNull())
@@ -128,7 +128,7 @@ def plan_feed_load(
         landed = loaded.distinct().withColumn("landed", F.lit(True))
         directory = left_join_nullable(directory, broadcast_if_small(landed), "source_file")
         replaced = of_feed() & F.col("landed").isNotNull()
-    cleaned = stage(clean_records(records_and_headers(feed_files), aliases), "cleaned")
+    cleaned = stage(for_load(clean_records(records_and_headers(feed_files), aliases)), "cleaned")
     headers = cleaned.filter(F.col("origin").isNotNull())
     headers = stage(
         header_verdicts(headers.select(F.col("source_file").alias("file_name"), F.col("origin").alias("header"))), "headers"

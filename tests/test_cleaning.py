@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from registrar.operators.cleaning import clean_records
+from registrar.operators.cleaning import clean_records, for_load
 from tests.helpers import aliases, fixes_of, raw_records
 
 
@@ -177,3 +177,10 @@ def test_fix_chain_order(spark):
                     address="ул.  Мира", rating="4,5", site="htp://a.ru", phone="нет")
     fields = [f[0] for f in fixes_of(row)]
     assert fields == ["id", "name", "city", "city", "category", "address", "rating", "site", "phone"]
+
+
+def test_loads_carry_only_the_raw_values_that_reject_reasons_name(spark):
+    cleaned = clean_records(raw_records(spark, [{"name": " A ", "city": "мск"}]), aliases(spark))
+    kept = for_load(cleaned)
+    assert [c for c in kept.columns if c.startswith(("raw_", "text_"))] == ["raw_city", "raw_rating", "raw_reviews_count"]
+    assert kept.first().name == "A"
