@@ -150,12 +150,13 @@ def _layers(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
 
 
 def place_records(rows: DataFrame) -> DataFrame:
-    """Rows of ``tree, doc_id, digest`` with each one's ``place`` in its tree, from 0.
+    """Rows of ``tree, doc_id, digest, received`` with each one's ``place`` in its tree, from 0.
 
     Sorts all rows by ranges and counts each range's rows of a tree, so a tree
-    of any size is spread over many tasks.
+    of any size is spread over many tasks. Of equal records, those received
+    unchanged come first, so that each gets the same proof in every run.
     """
-    order = ["tree", "doc_id", "digest"]
+    order = ["tree", "doc_id", "digest", F.col("received") != F.col("digest"), "received"]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered = stage(
         ordered.select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at")),
@@ -250,8 +251,8 @@ def audit(
 
     Each value of ``group`` has a tree of its own, null included. Rows are
     ordered by id, null ids first, and rows with equal ids by their digests, so
-    repeated rows are leaves of their own. An empty table gives no rows. Other
-    columns are ignored.
+    repeated rows are leaves of their own, those with unchanged copies first. An
+    empty table gives no rows. Other columns are ignored.
     """
     records = docs.select(
         F.coalesce(F.concat(F.lit("="), F.col(group)), F.lit("")).alias("tree"),
